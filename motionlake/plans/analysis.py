@@ -10,6 +10,7 @@ from motionlake.functions.text import epoch_millis_of_timestamp, integer_text, u
 from motionlake.operators import profile
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
+from motionlake.plans.sql_parts import FEED_CTES, SILVER_CTES, durations_cte, integer_of
 from motionlake.schemas import AMBULATORY, CONTINUOUS, CONTINUOUS_FEED, CONTINUOUS_TASK_COLUMNS, COMMON_TASK_FIELDS
 
 
@@ -120,3 +121,88 @@ def approx_distinct_subjects_per_day(spark: SparkSession, tables_dir: str, rsd:
         .groupBy("feed", "day")
         .agg(F.approx_count_distinct("subject_id", rsd).alias("subjects"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# queries with.
+
+CONTINUOUS_TASK_COUNTS_SQL = FEED_CTES + """
+SELECT task_id, count(*) AS n FROM c_tasks WHERE task_id IS NOT NULL GROUP BY task_id ORDER BY n DESC, task_id
+"""
+
+BIRTH_YEAR_COUNTS_SQL = SILVER_CTES + """
+SELECT birth_year, count(*) AS n FROM subjects WHERE birth_year IS NOT NULL GROUP BY birth_year ORDER BY n DESC, birth_year
+"""
+
+DIAGNOSIS_COUNTS_SQL = SILVER_CTES + """
+SELECT diagnosis, count(*) AS n FROM subjects WHERE diagnosis IS NOT NULL GROUP BY diagnosis ORDER BY n DESC, diagnosis
+"""
+
+DESCRIBE_CONTINUOUS_TASKS_SQL = FEED_CTES + """,
+long AS (
+  SELECT col AS "column", val AS value FROM c_tasks
+  UNPIVOT INCLUDE NULLS (val FOR col IN (accelerometer_filename, gyroscope_filename, accelerometer_values,
+                                         gyroscope_values, task_id, task_name, starts_at, ends_at))
+),
+per_value AS (SELECT "column", value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) AS rk FROM per_value
+),
+names AS (
+  SELECT * FROM (VALUES ('accelerometer_filename'), ('gyroscope_filename'), ('accelerometer_values'),
+                        ('gyroscope_values'), ('task_id'), ('task_name'), ('starts_at'), ('ends_at')) v("column")
+)
+SELECT names."column",
+       CAST(coalesce(sum(per_value.n), 0) AS BIGINT) AS count,
+       count(per_value.value) AS unique,
+       max(CASE WHEN rk = 1 THEN ranked.value END) AS top,
+       max(CASE WHEN rk = 1 THEN ranked.n END) AS freq
+FROM names
+LEFT JOIN per_value ON per_value."column" = names."column"
+LEFT JOIN ranked ON ranked."column" = per_value."column" AND ranked.value = per_value.value
+GROUP BY names."column"
+"""
+
+CONTINUOUS_TASK_DURATIONS_SQL = FEED_CTES + durations_cte() + """
+SELECT * FROM durations
+"""
+
+_TIE_ORDER = (
+    "subject_id NULLS FIRST, record_id NULLS FIRST, task_pos NULLS FIRST, record_type NULLS FIRST, "
+    "accelerometer_filename NULLS FIRST, gyroscope_filename NULLS FIRST, accelerometer_values NULLS FIRST, "
+    "gyroscope_values NULLS FIRST, task_id NULLS FIRST, task_name NULLS FIRST, starts_at NULLS FIRST, ends_at NULLS FIRST"
+)
+
+LONGEST_CONTINUOUS_TASK_SQL = FEED_CTES + durations_cte() + f"""
+SELECT * FROM durations WHERE duration_ms IS NOT NULL ORDER BY duration_ms DESC, {_TIE_ORDER} LIMIT 1
+"""
+
+SHORTEST_CONTINUOUS_TASK_SQL = FEED_CTES + durations_cte() + f"""
+SELECT * FROM durations WHERE duration_ms IS NOT NULL ORDER BY duration_ms ASC, {_TIE_ORDER} LIMIT 1
+"""
+
+DURATION_STATS_BY_TASK_SQL = FEED_CTES + durations_cte() + """
+SELECT task_id, count(*) AS n, min(duration_ms) AS min_ms, max(duration_ms) AS max_ms,
+       CAST(sum(duration_ms) AS BIGINT) AS total_ms, sum(duration_ms) / count(*) AS mean_ms
+FROM durations WHERE task_id IS NOT NULL AND duration_ms IS NOT NULL GROUP BY task_id
+"""
+
+SUBJECT_ACTIVITY_PROFILE_SQL = SILVER_CTES + """
+SELECT subject_id, record_type, task_id, count(*) AS n FROM tasks WHERE task_id IS NOT NULL GROUP BY ALL
+"""
+
+RECORDS_PER_DAY_SQL = SILVER_CTES + f""",
+ms AS (SELECT record_type, {integer_of('record_added_on')} AS ms FROM records)
+SELECT record_type, CAST(make_timestamp(ms * 1000) AS DATE) AS day, count(*) AS n
+FROM ms WHERE ms IS NOT NULL GROUP BY ALL
+"""
+
+SUBJECT_SUMMARY_SQL = SILVER_CTES + f"""
+SELECT subject_id,
+       count(*) FILTER (WHERE record_type = 'Ambulatorio') AS ambulatory_records,
+       count(*) FILTER (WHERE record_type = 'Continuo') AS continuous_records,
+       CAST(sum(coalesce(n_tasks, 0)) AS BIGINT) AS tasks,
+       min({integer_of('record_added_on')}) AS first_added_ms,
+       max({integer_of('record_added_on')}) AS last_added_ms
+FROM records GROUP BY subject_id
+"""

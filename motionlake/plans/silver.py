@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.records import task_count
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
+from motionlake.plans.sql_parts import FEED_CTES, SCALARS, SILVER_CTES
 from motionlake.schemas import (
     AMBULATORY_FEED,
     AMBULATORY_TASK_COLUMNS,
@@ -172,3 +173,88 @@ def subject_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def continuous_only(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_type") == CONTINUOUS)
+
+
+# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# queries with.
+_TASK_COLS = (
+    "record_type, subject_id, record_id, task_pos, accelerometer_filename, gyroscope_filename, "
+    "accelerometer_values, gyroscope_values, task_id, task_name"
+)
+
+VALID_RECORDS_SQL = SILVER_CTES + f"""
+SELECT record_type, feed_offset, {SCALARS}, n_tasks FROM valid
+"""
+
+SILVER_RECORDS_SQL = SILVER_CTES + """
+SELECT * FROM records
+"""
+
+SILVER_SUBJECTS_SQL = SILVER_CTES + """
+SELECT * FROM subjects
+"""
+
+SILVER_TASKS_SQL = SILVER_CTES + """
+SELECT * FROM tasks
+"""
+
+AMBULATORY_TASKS_SQL = FEED_CTES + f"""
+SELECT {_TASK_COLS}, trial FROM a_tasks
+"""
+
+CONTINUOUS_TASKS_SQL = FEED_CTES + f"""
+SELECT {_TASK_COLS}, starts_at, ends_at FROM c_tasks
+"""
+
+RECORD_HEADERS_SQL = SILVER_CTES + f"""
+SELECT record_type, {SCALARS} FROM records
+"""
+
+DUAL_MODE_RECORDS_SQL = SILVER_CTES + f"""
+SELECT record_type, {SCALARS} FROM records
+WHERE subject_id IN (SELECT subject_id FROM records GROUP BY subject_id HAVING count(DISTINCT record_type) = 2)
+"""
+
+DISTINCT_SUBJECTS_BY_TYPE_SQL = SILVER_CTES + """
+SELECT DISTINCT record_type, subject_id FROM records
+"""
+
+DISTINCT_RECORDS_BY_TYPE_SQL = SILVER_CTES + """
+SELECT DISTINCT record_type, subject_id, record_id FROM records
+"""
+
+SHARED_RECORD_IDS_ACROSS_TYPES_SQL = SILVER_CTES + """
+SELECT subject_id, record_id FROM records GROUP BY subject_id, record_id HAVING count(DISTINCT record_type) = 2
+"""
+
+SUBJECT_RECORDS_LOOKUP_SQL = SILVER_CTES + f"""
+SELECT * FROM records WHERE subject_id = '{MONITORED_SUBJECT}'
+"""
+
+RECORD_TASKS_LOOKUP_SQL = SILVER_CTES + f"""
+SELECT * FROM tasks WHERE subject_id = '{MONITORED_SUBJECT}' AND record_id = '{CALIBRATION_RECORD}'
+"""
+
+SUBJECTS_PREVIEW_SQL = SILVER_CTES + """
+SELECT * FROM subjects ORDER BY subject_id NULLS FIRST, name NULLS FIRST, diagnosis NULLS FIRST LIMIT 20
+"""
+
+CONFLICTING_RECORD_IDS_SQL = SILVER_CTES + """
+SELECT record_type, subject_id, record_id, count(*) AS n_versions FROM records GROUP BY ALL HAVING count(*) > 1
+"""
+
+RECORD_TASK_COUNTS_SQL = SILVER_CTES + """
+SELECT record_type, subject_id, record_id, count(*) AS n_records, CAST(sum(coalesce(n_tasks, 0)) AS BIGINT) AS n_tasks
+FROM records GROUP BY ALL
+"""
+
+AMBULATORY_LABEL_COVERAGE_SQL = SILVER_CTES + """
+SELECT record_type, count(*) AS tasks, count(task_id) AS labelled FROM tasks GROUP BY record_type
+"""
+
+SUBJECT_ATTRIBUTE_CONFLICTS_SQL = SILVER_CTES + """
+SELECT subject_id, count(DISTINCT name) AS n_names, count(DISTINCT diagnosis) AS n_diagnoses,
+       count(DISTINCT birth_year) AS n_birth_years
+FROM valid GROUP BY subject_id
+HAVING count(DISTINCT name) > 1 OR count(DISTINCT diagnosis) > 1 OR count(DISTINCT birth_year) > 1
+"""
