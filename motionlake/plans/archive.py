@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motionlake.operators import archive as arc
 from motionlake.plans import archive_import
+from motionlake.plans.sql_parts import ARCHIVE_CTES, integer_of, number_of
 from motionlake.schemas import PATH_KEY_FIELDS, SAMPLE_FIELDS
 from motionlake.session import new_work_dir
 from motionlake.sources.archive import read_archive_table, read_import_log
@@ -116,3 +117,94 @@ def archive_inventory_by_subject(spark: SparkSession, tables_dir: str) -> DataFr
 def sensor_pair_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = arc.with_path_keys(arc.csv_files(_files(spark, tables_dir).select("file_path")))
     return arc.sensor_pair_completeness(keyed)
+
+
+# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# queries with.
+ARCHIVE_FILE_LISTING_SQL = ARCHIVE_CTES + """
+SELECT file_path, length FROM listing
+"""
+
+ARCHIVE_PATH_KEYS_SQL = ARCHIVE_CTES + """
+SELECT file_path, source_key, collection, subject, task, sensor, trial FROM keyed
+"""
+
+PENDING_ARCHIVE_FILES_SQL = ARCHIVE_CTES + """
+SELECT file_path, source_key FROM pending
+"""
+
+STALE_IMPORTS_SQL = ARCHIVE_CTES + """
+SELECT l.file_path, l.modified_at, m.last_imported_at
+FROM listing l JOIN (SELECT source_path, max(imported_at) AS last_imported_at FROM import_log GROUP BY 1) m
+  ON m.source_path = l.file_path
+WHERE l.modified_at > m.last_imported_at
+"""
+
+ARCHIVE_HEADER_CHECK_SQL = ARCHIVE_CTES + r""",
+headers AS (
+  SELECT file_path, length, coalesce(regexp_replace(split_part(try(decode(content)), chr(10), 1), '\r$', ''), '') AS header
+  FROM listing
+)
+SELECT file_path, header,
+       CASE WHEN length = 0 THEN 'empty'
+            WHEN list_sort(string_split(header, ',')) = ['timestamp', 'x', 'y', 'z'] THEN 'reordered'
+            WHEN list_has_all(string_split(header, ','), ['x', 'y', 'z', 'timestamp']) THEN 'extra_columns'
+            ELSE 'missing_columns' END AS verdict
+FROM headers WHERE length = 0 OR header <> 'x,y,z,timestamp'
+"""
+
+ARCHIVE_CSV_ROWS_SQL = ARCHIVE_CTES + """
+SELECT source_key, x, y, z, timestamp FROM csv_rows
+"""
+
+SENSOR_SAMPLES_TABLE_SQL = ARCHIVE_CTES + """
+SELECT source_key, collection, subject, task, sensor, trial, x, y, z, timestamp
+FROM csv_rows WHERE file_path IN (SELECT file_path FROM pending)
+"""
+
+IMPORT_SENSOR_ARCHIVE_SQL = ARCHIVE_CTES + """
+SELECT source_key, CASE WHEN file_path IN (SELECT file_path FROM pending) THEN 'processed' ELSE 'skipped' END AS status
+FROM listing
+"""
+
+SENSOR_TRIAL_LOOKUP_SQL = ARCHIVE_CTES + """
+SELECT x, y, z, timestamp FROM csv_rows
+WHERE collection = 'lab_sequences' AND subject = 'lab1' AND task = 'sn' AND sensor = 'accelerometer' AND trial = 3
+"""
+
+SENSOR_TRACE_SQL = ARCHIVE_CTES + f""",
+timed AS (
+  SELECT source_key, collection, subject, task, sensor, trial, {integer_of('timestamp')} AS ts, x, y, z
+  FROM csv_rows WHERE collection IS NOT NULL
+)
+SELECT source_key, collection, subject, task, sensor, trial, ts AS timestamp, 'x' AS axis, {number_of('x')} AS value FROM timed WHERE ts IS NOT NULL
+UNION ALL
+SELECT source_key, collection, subject, task, sensor, trial, ts, 'y', {number_of('y')} FROM timed WHERE ts IS NOT NULL
+UNION ALL
+SELECT source_key, collection, subject, task, sensor, trial, ts, 'z', {number_of('z')} FROM timed WHERE ts IS NOT NULL
+"""
+
+TRIAL_SAMPLE_STATS_SQL = ARCHIVE_CTES + f"""
+SELECT source_key, count(*) AS n, min({integer_of('timestamp')}) AS min_ts, max({integer_of('timestamp')}) AS max_ts,
+       avg({number_of('x')}) AS mean_x, avg({number_of('y')}) AS mean_y, avg({number_of('z')}) AS mean_z
+FROM csv_rows GROUP BY source_key
+"""
+
+TRIAL_MAX_GAP_SQL = ARCHIVE_CTES + f""",
+ts AS (SELECT source_key, {integer_of('timestamp')} AS ts FROM csv_rows),
+gaps AS (
+  SELECT source_key, ts - lag(ts) OVER (PARTITION BY source_key ORDER BY ts) AS gap FROM ts WHERE ts IS NOT NULL
+)
+SELECT source_key, max(gap) AS max_gap_ms FROM gaps GROUP BY source_key
+"""
+
+ARCHIVE_INVENTORY_BY_SUBJECT_SQL = ARCHIVE_CTES + """
+SELECT collection, subject, count(DISTINCT task) AS n_tasks, count(DISTINCT (task, trial)) AS n_trials, count(*) AS n_files
+FROM keyed WHERE collection IS NOT NULL GROUP BY ALL
+"""
+
+SENSOR_PAIR_COMPLETENESS_SQL = ARCHIVE_CTES + """
+SELECT collection, subject, task, trial, min(sensor) AS present_sensor
+FROM keyed WHERE collection IS NOT NULL AND sensor IN ('accelerometer', 'gyroscope')
+GROUP BY ALL HAVING count(DISTINCT sensor) = 1
+"""

@@ -146,3 +146,52 @@ durations AS (
          ({integer_of('ends_at')} - {integer_of('starts_at')}) / 1000.0 AS duration_s
   FROM c_tasks
 )"""
+
+
+ARCHIVE_CTES = r"""WITH
+listing AS (
+  SELECT file_path, length, modified_at, content, regexp_replace(file_path, '\.csv$', '') AS source_key
+  FROM archive_files WHERE ends_with(file_path, '.csv')
+),
+split_paths AS (
+  SELECT *, string_split(file_path, '/') AS parts,
+         regexp_extract(string_split(file_path, '/')[4], '-([a-z]+)-([0-9]+)\.csv$', 1) AS s_sensor,
+         regexp_extract(string_split(file_path, '/')[4], '-([a-z]+)-([0-9]+)\.csv$', 2) AS s_trial
+  FROM listing
+),
+keyed AS (
+  SELECT file_path, source_key, length, modified_at, content,
+         CASE WHEN ok THEN lower(parts[1]) END AS collection,
+         CASE WHEN ok THEN parts[2] END AS subject,
+         CASE WHEN ok THEN parts[3] END AS task,
+         CASE WHEN ok THEN s_sensor END AS sensor,
+         CASE WHEN ok THEN TRY_CAST(s_trial AS INTEGER) END AS trial
+  FROM (SELECT *, coalesce(len(parts) = 4 AND s_sensor <> ''
+                  AND parts[4] = parts[2] || '-' || parts[3] || '-' || s_sensor || '-' || s_trial || '.csv'
+                  AND TRY_CAST(s_trial AS INTEGER) IS NOT NULL, false) AS ok
+        FROM split_paths)
+),
+texts AS (
+  SELECT file_path, source_key, collection, subject, task, sensor, trial, try(decode(content)) AS txt FROM keyed
+),
+lines AS (
+  SELECT file_path, source_key, collection, subject, task, sensor, trial,
+         string_split(regexp_replace(split_part(txt, chr(10), 1), '\r$', ''), ',') AS names,
+         unnest(string_split_regex(txt, '\r?\n')) AS line,
+         generate_subscripts(string_split_regex(txt, '\r?\n'), 1) AS i
+  FROM texts
+),
+csv_rows AS (
+  SELECT file_path, source_key, collection, subject, task, sensor, trial,
+         nullif(string_split(line, ',')[list_position(names, 'x')], '') AS x,
+         nullif(string_split(line, ',')[list_position(names, 'y')], '') AS y,
+         nullif(string_split(line, ',')[list_position(names, 'z')], '') AS z,
+         nullif(string_split(line, ',')[list_position(names, 'timestamp')], '') AS timestamp,
+         i
+  FROM lines
+  WHERE i > 1 AND line <> ''
+    AND list_sort(list_filter(names, lambda h: h IN ('x', 'y', 'z', 'timestamp'))) = ['timestamp', 'x', 'y', 'z']
+),
+pending AS (
+  SELECT * FROM keyed WHERE file_path NOT IN (SELECT source_path FROM import_log)
+)"""
