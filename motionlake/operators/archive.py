@@ -93,10 +93,11 @@ def csv_rows(files: DataFrame, keep: list[str]) -> DataFrame:
 
     Lines are exploded inside the task that read the file; each line is
     bound using the header carried next to it, so no shuffle is needed."""
-    text = decode_utf8(F.col("content"))
-    lines = files.select(
-        *keep, first_line(text).alias("_header"), F.posexplode(text_lines(text)).alias("_i", "_line")
-    )
+    # The header is computed below the explode, once per file, and carried
+    # next to each line; computing it above would re-read the file per line.
+    texts = files.select(*keep, decode_utf8(F.col("content")).alias("_text"))
+    headed = texts.select(*keep, "_text", first_line(F.col("_text")).alias("_header"))
+    lines = headed.select(*keep, "_header", F.posexplode(text_lines(F.col("_text"))).alias("_i", "_line"))
     names = csv_header_names(F.col("_header"))
     data = lines.where((F.col("_i") > 0) & (F.col("_line") != "") & header_binds_samples(names))
     fields = F.split(F.col("_line"), ",", -1)

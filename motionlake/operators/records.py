@@ -30,9 +30,14 @@ FEED_COLUMNS = ("feed_offset", "feed_partition", "feed_ts")
 
 
 def parse_messages(messages: DataFrame, record_type: str, keep: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
-    """One row per message: the ``keep`` columns and the ten record fields."""
-    parsed = parse_record(F.col("value"), record_type).alias("r")
-    return messages.select(*keep, parsed).select(*keep, *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
+    """One row per message: the ``keep`` columns and the ten record fields.
+
+    The parsed struct is spread into columns with ``inline`` over a
+    one-element array.  The generator keeps the JSON parse in one place, so
+    filters on parsed fields (such as the key check) are not pushed below it
+    and the parser runs once per message instead of once per filter."""
+    parsed = parse_record(F.col("value"), record_type)
+    return messages.select(*keep, F.inline(F.array(parsed)))
 
 
 def tag_record_type(df: DataFrame, record_type: str) -> DataFrame:
