@@ -1,15 +1,12 @@
 """Sensor samples held in text: the inline strings of streamed tasks and the
 lines of archived CSV files.  Everything is expressed with Spark's array
-functions, so a file or a sensor string is processed inside the row that
-holds it -- no shuffle and no Python per row."""
+functions: no Python runs per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motionlake.functions.text import finite_number, integer_text
-
 def inline_sample_texts(sensor_string: Column) -> Column:
     """The samples of an inline sensor string: split on single spaces, the
     first element (the header) skipped, empty elements dropped."""
@@ -17,23 +14,6 @@ def inline_sample_texts(sensor_string: Column) -> Column:
     return F.filter(parts, lambda e, i: (i > 0) & (e != ""))
 
 
-def parse_inline_samples(samples: Column) -> Column:
-    """Array of ``x, y, z`` (finite numbers or null) and ``timestamp``
-    (integer text or null) structs, one per comma-separated sample text."""
-
-    def one(e: Column) -> Column:
-        f = F.split(e, ",", -1)
-        fields = [F.get(f, i) for i in range(4)]
-        return F.struct(
-            finite_number(fields[0]).alias("x"),
-            finite_number(fields[1]).alias("y"),
-            finite_number(fields[2]).alias("z"),
-            integer_text(fields[3]).alias("timestamp"),
-        )
-
-    return F.transform(samples, one)
-
-
 def text_lines(text: Column) -> Column:
     """Lines of a text; LF and CRLF both end a line."""
     return F.split(text, "\r?\n", -1)

@@ -39,20 +39,14 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     per_column = per_value.groupBy("column").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), best.alias("best")
     )
-    # The list of profiled columns is fixed by the caller, a handful of rows.
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, ord int")
-    return (
-        names.join(per_column, "column", "left")
-        .select(
-            "column",
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-            F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
-            F.col("best.value").alias("top"),
-            (-F.col("best.neg_n")).cast("bigint").alias("freq"),
-            "ord",
-        )
-        .orderBy("ord")
-        .drop("ord")
+    # The profiled columns are a fixed, short list: one literal row each.
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
+    return names.join(per_column, "column", "left").select(
+        "column",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
+        F.col("best.value").alias("top"),
+        (-F.col("best.neg_n")).cast("bigint").alias("freq"),
     )
 
 

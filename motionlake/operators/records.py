@@ -78,21 +78,26 @@ def union_records(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def explode_tasks(records: DataFrame, record_type: str) -> DataFrame:
+def explode_tasks(records: DataFrame, record_type: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per task array element, keyed by the record keys and the
-    element's position.  Null or empty arrays give no rows."""
+    element's position (plus any ``carry`` columns).  Null or empty arrays
+    give no rows."""
     fields = TASK_SCHEMA_OF_TYPE[record_type].fieldNames()
-    exploded = records.select(
-        "record_type", "subject_id", "record_id", F.posexplode("recorded_tasks").alias("task_pos", "task")
-    )
-    out = exploded.select(
-        "record_type", "subject_id", "record_id", "task_pos", *[F.col(f"task.{f}").alias(f) for f in fields]
-    )
+    keys = ["record_type", "subject_id", "record_id", *carry]
+    exploded = records.select(*keys, F.posexplode("recorded_tasks").alias("task_pos", "task"))
+    out = exploded.select(*keys, "task_pos", *[F.col(f"task.{f}").alias(f) for f in fields])
     missing = [c for c in TASK_COLUMNS if c not in out.columns]
     types = {"trial": "int"}
     for c in missing:
         out = out.withColumn(c, F.lit(None).cast(types.get(c, "string")))
-    return out.select(*TASK_COLUMNS)
+    return out.select(*TASK_COLUMNS, *carry)
+
+
+def record_identity(records: DataFrame) -> F.Column:
+    """A 128-bit fingerprint of a record's ten fields (two differently seeded
+    64-bit hashes), telling apart records that share their keys."""
+    cols = [F.col(f) for f in RECORD_FIELDS]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("record"), *cols).alias("h2"))
 
 
 def subjects_table(valid: DataFrame) -> DataFrame:

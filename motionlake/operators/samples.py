@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.samples import inline_sample_texts, parse_inline_samples
+from motionlake.functions.samples import inline_sample_texts
 from motionlake.functions.text import finite_number, integer_text
 from motionlake.schemas import SENSOR_VALUE_FIELDS
 
@@ -53,25 +53,22 @@ def inline_sensor_trace(samples: DataFrame, keys: list[str] = TASK_KEYS) -> Data
     )
 
 
-def inline_sample_stats(tasks: DataFrame, keys: list[str] = TASK_KEYS) -> DataFrame:
+def inline_sample_stats(tasks: DataFrame, identity: str, keys: list[str] = TASK_KEYS) -> DataFrame:
     """Per task row and sensor string with samples: count, coordinate sums and
-    time range.  Computed inside each task row, so repeated task rows each
-    keep their own result and nothing is shuffled."""
-    strings = _sensor_strings(tasks, keys)
-    parsed = strings.select(*keys, "sensor", parse_inline_samples(inline_sample_texts(F.col("text"))).alias("p"))
-
-    def total(axis: str) -> F.Column:
-        vals = F.filter(F.transform("p", lambda s: s[axis]), lambda v: v.isNotNull())
-        return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v))
-
-    ts = F.filter(F.transform("p", lambda s: s["timestamp"]), lambda t: t.isNotNull())
-    return parsed.where(F.size("p") > 0).select(
-        *keys,
-        "sensor",
-        F.size("p").cast("bigint").alias("n"),
-        total("x").alias("sum_x"),
-        total("y").alias("sum_y"),
-        total("z").alias("sum_z"),
-        F.array_min(ts).alias("first_ts"),
-        F.array_max(ts).alias("last_ts"),
+    time range.  ``identity`` tells apart task rows that share their keys
+    (repeated task rows each keep their own result).  A string's samples come
+    from one input row, so partial aggregation reduces them to one row per
+    task and sensor before the shuffle."""
+    samples = inline_samples(tasks, keys + [identity])
+    return (
+        samples.groupBy(*keys, identity, "sensor")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("x").alias("sum_x"),
+            F.sum("y").alias("sum_y"),
+            F.sum("z").alias("sum_z"),
+            F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
+        )
+        .select(*keys, "sensor", "n", "sum_x", "sum_y", "sum_z", "first_ts", "last_ts")
     )

@@ -48,15 +48,16 @@ def test_inline_samples_split_and_parse(spark):
         (0, 1, None, None, 5.0, 1030),
         (0, 2, 7.0, 8.0, 9.0, None),
     ]
-    stats = samples.inline_sample_stats(tasks).collect()
+    stats = samples.inline_sample_stats(tasks.withColumn("rid", tasks.task_pos), "rid").collect()
     assert len(stats) == 1
     s = stats[0]
     assert (s.n, s.sum_x, s.sum_y, s.sum_z, s.first_ts, s.last_ts) == (3, 8.0, 10.0, 17.0, 1000, 1030)
 
 
 def test_repeated_task_rows_keep_their_own_stats(spark):
-    tasks = _tasks(spark, ["x,y,z,timestamp 1,1,1,1", "x,y,z,timestamp 2,2,2,2"]).selectExpr(
-        "record_type", "subject_id", "record_id", "0 AS task_pos", "accelerometer_values", "gyroscope_values"
+    tasks = _tasks(spark, ["x,y,z,timestamp 1,1,1,1", "x,y,z,timestamp 1,1,1,1"]).selectExpr(
+        "record_type", "subject_id", "record_id", "0 AS task_pos", "accelerometer_values", "gyroscope_values",
+        "task_pos AS rid",
     )
-    stats = sorted(r.sum_x for r in samples.inline_sample_stats(tasks).collect())
-    assert stats == [1.0, 2.0]
+    stats = sorted(r.sum_x for r in samples.inline_sample_stats(tasks, "rid").collect())
+    assert stats == [1.0, 1.0]
