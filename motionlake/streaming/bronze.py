@@ -39,7 +39,8 @@ def write_load(parsed: DataFrame, path: str, version: int | F.Column) -> None:
 
 def read_bronze(spark: SparkSession, path: str, record_type: str) -> DataFrame:
     """The bronze table with its schema given, so load numbers stay BIGINT."""
-    return spark.read.schema(bronze_schema(record_type)).parquet(path)
+    schema = bronze_schema(record_type)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def table_history(bronze: DataFrame) -> DataFrame:
