@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motionlake.functions.text import decode_utf8
 from motionlake.schemas import RECORD_SCHEMA_OF_TYPE
 
 
-def parse_record(value: Column, record_type: str) -> Column:
+def parse_record(value: Column, record_type: str, fields: list[str] | None = None) -> Column:
     """The message bytes as one record struct of the record type's fixed schema.
 
     Field names are case-sensitive and undeclared fields are ignored.  A
     string field keeps a JSON string, or the text of any other JSON value; an
     integer field accepts only a JSON integer, anything else nulls that field
     alone.  Text that is not one JSON object gives null for every field.
+
+    ``fields`` limits the struct to the fields a query needs; the parser then
+    skips the others (such as the large task arrays) without building them.
     """
-    return F.from_json(
-        decode_utf8(value), RECORD_SCHEMA_OF_TYPE[record_type], {"mode": "PERMISSIVE"}
-    )
+    schema = RECORD_SCHEMA_OF_TYPE[record_type]
+    if fields is not None:
+        schema = T.StructType([schema[f] for f in fields])
+    return F.from_json(decode_utf8(value), schema, {"mode": "PERMISSIVE"})
 
 
 def task_count(tasks: Column) -> Column:

@@ -25,16 +25,22 @@ def invalid_messages(parsed: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def redeliveries(valid: DataFrame, feed: str) -> DataFrame:
+def redeliveries(messages: DataFrame, valid: DataFrame, feed: str) -> DataFrame:
     """Valid messages whose bytes repeat an earlier message of the same feed,
     with the offset of the first copy.
 
-    Messages are grouped by a SHA-256 digest and length of their bytes, so the
-    shuffle moves 40 bytes per message instead of the payload.  The digest
-    groups are partial aggregates; joining each message back to its group
-    leaves a hot group to adaptive skew-join splitting."""
-    keyed = valid.select("feed_offset", F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len"))
-    first = keyed.groupBy("digest", "len").agg(F.min("feed_offset").alias("original_offset"))
+    Equal bytes parse equally, so only the first copies need the parser:
+    ``valid`` (parsed, valid messages) gives the first offset per SHA-256
+    digest and length of the bytes, a partial aggregate; every raw message is
+    then matched to it by digest alone.  Shuffles move 40 bytes per message,
+    never the payload, and a hot digest group is left to adaptive skew-join
+    splitting."""
+    first = (
+        valid.select("feed_offset", F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len"))
+        .groupBy("digest", "len")
+        .agg(F.min("feed_offset").alias("original_offset"))
+    )
+    keyed = messages.select("feed_offset", F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len"))
     return (
         keyed.join(first, ["digest", "len"])
         .where(F.col("feed_offset") > F.col("original_offset"))

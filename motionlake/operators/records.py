@@ -29,14 +29,17 @@ from motionlake.schemas import (
 FEED_COLUMNS = ("feed_offset", "feed_partition", "feed_ts")
 
 
-def parse_messages(messages: DataFrame, record_type: str, keep: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, record_type: str, keep: tuple[str, ...] = FEED_COLUMNS, fields: list[str] | None = None
+) -> DataFrame:
     """One row per message: the ``keep`` columns and the ten record fields.
 
     The parsed struct is spread into columns with ``inline`` over a
     one-element array.  The generator keeps the JSON parse in one place, so
     filters on parsed fields (such as the key check) are not pushed below it
-    and the parser runs once per message instead of once per filter."""
-    parsed = parse_record(F.col("value"), record_type)
+    and the parser runs once per message instead of once per filter.
+    ``fields`` limits the parse to the record fields a query needs."""
+    parsed = parse_record(F.col("value"), record_type, fields)
     return messages.select(*keep, F.inline(F.array(parsed)))
 
 

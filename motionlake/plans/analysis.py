@@ -11,7 +11,7 @@ from motionlake.operators import profile
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
 from motionlake.plans.sql_parts import FEED_CTES, SILVER_CTES, durations_cte, integer_of
-from motionlake.schemas import AMBULATORY, CONTINUOUS, CONTINUOUS_FEED, CONTINUOUS_TASK_COLUMNS, COMMON_TASK_FIELDS
+from motionlake.schemas import AMBULATORY, CONTINUOUS, CONTINUOUS_FEED, CONTINUOUS_TASK_COLUMNS, COMMON_TASK_FIELDS, KEY_FIELDS
 
 
 def _continuous_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def approx_distinct_subjects_per_day(spark: SparkSession, tables_dir: str, rsd:
     """Estimated distinct subjects per feed and UTC day of send time, from
     HyperLogLog++ sketches merged across partitions."""
     frames = [
-        inputs.valid(spark, tables_dir, feed, keep=("feed_ts",)).select(
+        inputs.valid(spark, tables_dir, feed, keep=("feed_ts",), fields=KEY_FIELDS).select(
             F.lit(feed).alias("feed"), utc_day_of_millis(epoch_millis_of_timestamp(F.col("feed_ts"))).alias("day"), "subject_id"
         )
         for feed in inputs.FEEDS

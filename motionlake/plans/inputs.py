@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.operators import records as rec
-from motionlake.schemas import AMBULATORY_FEED, CONTINUOUS_FEED, RECORD_TYPE_OF_FEED
+from motionlake.schemas import AMBULATORY_FEED, CONTINUOUS_FEED, RECORD_TYPE_OF_FEED, SCALAR_FIELDS
 from motionlake.sources.feeds import read_feed
 
 FEEDS = (CONTINUOUS_FEED, AMBULATORY_FEED)
 
 
-def parsed(spark: SparkSession, tables_dir: str, feed: str, keep=rec.FEED_COLUMNS) -> DataFrame:
-    return rec.parse_messages(read_feed(spark, tables_dir, feed), RECORD_TYPE_OF_FEED[feed], keep)
+def parsed(spark: SparkSession, tables_dir: str, feed: str, keep=rec.FEED_COLUMNS, fields=None) -> DataFrame:
+    return rec.parse_messages(read_feed(spark, tables_dir, feed), RECORD_TYPE_OF_FEED[feed], keep, fields)
 
 
-def valid(spark: SparkSession, tables_dir: str, feed: str, keep=rec.FEED_COLUMNS) -> DataFrame:
-    return rec.valid_records(parsed(spark, tables_dir, feed, keep), RECORD_TYPE_OF_FEED[feed])
+def valid(spark: SparkSession, tables_dir: str, feed: str, keep=rec.FEED_COLUMNS, fields=None) -> DataFrame:
+    return rec.valid_records(parsed(spark, tables_dir, feed, keep, fields), RECORD_TYPE_OF_FEED[feed])
 
 
 def records(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -30,7 +30,9 @@ def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_valid(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    return rec.union_records(*[valid(spark, tables_dir, f, keep).drop("recorded_tasks") for f in FEEDS])
+    """Valid messages of both feeds with the nine scalar fields only; the task
+    arrays are never built."""
+    return rec.union_records(*[valid(spark, tables_dir, f, keep, SCALAR_FIELDS) for f in FEEDS])
 
 
 def tasks(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
