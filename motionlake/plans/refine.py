@@ -1,17 +1,15 @@
 """Bronze to silver: the subject, record, task and dual-mode header tables.
 
-Layout below ``silver_dir`` (every table partitioned by ``_refresh``, the
-number of the refresh that wrote the rows):
-
-* ``subjects/_refresh=k``                          -- per-refresh subject aggregates;
-  readers merge them (smallest birth year per key), so an upsert never
-  rewrites old files
-* ``records/_refresh=k/record_type=t/bucket=b``    -- distinct records with task
-  arrays and a content digest
-* ``tasks/_refresh=k/record_type=t/bucket=b``      -- one flat row per task
-* ``dual_mode_records``                            -- recomputed on every refresh
-* ``_state/refresh=k``                             -- the last load of each feed
-  consumed by refresh k, written last
+Layout below ``silver_dir``:
+
+* ``_current``                      -- the committed state: generation, last
+  refresh number and the last bronze load of each feed it consumed
+* ``gen=<g>/subjects/_refresh=k``   -- per-refresh subject aggregates; readers
+  merge them (smallest birth year per key), so an upsert rewrites no old file
+* ``gen=<g>/records/_refresh=k/record_type=t/bucket=b`` -- distinct records
+  with task arrays and a content digest
+* ``gen=<g>/tasks/_refresh=k/record_type=t/bucket=b``   -- one flat row per task
+* ``gen=<g>/dual_mode_records/_refresh=k``              -- recomputed per refresh
 
 ``bucket`` is ``pmod(xxhash64(subject_id), buckets)``: one subject's records
 and tasks sit in one folder per refresh and type, so a lookup by subject
@@ -19,15 +17,20 @@ reads only that folder.  Rows are range-partitioned before the write, so a
 subject holding a large share of all rows is split over several tasks
 instead of landing whole in one.
 
-A rebuild writes refresh 0 over an empty layout; a refresh k reads only the
-bronze loads newer than those of refresh k-1, inserts the records not seen
-before and their tasks, and rewrites only its own partitions, so repeating
-a failed refresh gives the same tables.
+A rebuild writes refresh 0 of a new generation and then switches
+``_current`` to it; nothing of an older generation is touched.  A refresh
+k+1 reads only the bronze loads newer than those consumed by refresh k,
+inserts the records not seen before and their tasks, and commits by
+rewriting ``_current``.  Readers only see committed refreshes, and a
+refresh that stopped half-way is redone over its own partitions, so
+repeating it gives the same tables.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,39 +94,50 @@ def distinct_records(bronze: DataFrame, record_type: str) -> DataFrame:
     return distinct.withColumn("recorded_tasks", _unified_tasks(record_type))
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], order: list[str], mode: str) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str], order: list[str]) -> None:
+    """Write rows of one refresh; only that refresh's partitions are replaced,
+    which matters only when an interrupted refresh is redone."""
     (
         df.repartitionByRange(*partitions, *order)
         .sortWithinPartitions(*partitions, *order)
-        .write.mode(mode)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def _state_dir(silver_dir: str) -> str:
-    return f"{silver_dir}/_state"
+def _current_path(silver_dir: str) -> str:
+    return f"{silver_dir}/_current"
+
+
+def current_state(spark: SparkSession, silver_dir: str) -> dict | None:
+    """The committed state, or None before the first rebuild."""
+    text = fs.read_text(spark, _current_path(silver_dir))
+    return None if text is None else json.loads(text)
 
 
-def last_refresh(spark: SparkSession, silver_dir: str) -> tuple[int, dict[str, int]] | None:
-    names = [n for n in fs.list_names(spark, _state_dir(silver_dir)) if n.startswith("refresh=")]
-    if not names:
-        return None
-    k = max(int(n.split("=", 1)[1]) for n in names)
-    return k, json.loads(fs.read_text(spark, f"{_state_dir(silver_dir)}/refresh={k}"))
+def _commit(spark: SparkSession, silver_dir: str, generation: str, refresh: int, consumed: dict[str, int]) -> None:
+    state = {"generation": generation, "refresh": refresh, "consumed": consumed}
+    fs.write_text(spark, _current_path(silver_dir), json.dumps(state))
+
+
+def _gen_dir(silver_dir: str, generation: str) -> str:
+    return f"{silver_dir}/gen={generation}"
 
 
 def _apply(
     spark: SparkSession,
     bronze: dict[str, DataFrame],
     silver_dir: str,
+    generation: str,
     refresh: int,
     since: dict[str, int],
     buckets: int,
-    mode: str,
-) -> dict[str, int]:
-    """Insert what the bronze loads newer than ``since`` add, as refresh ``refresh``."""
+) -> None:
+    """Write refresh ``refresh`` of a generation from the bronze loads newer
+    than ``since``, then commit it."""
+    gen = _gen_dir(silver_dir, generation)
     consumed: dict[str, int] = {}
     new_subjects, new_records = [], []
     for record_type, table in bronze.items():
@@ -136,77 +150,84 @@ def _apply(
         new_records.append(distinct_records(loads, record_type))
 
     subjects = rec.subjects_table(rec.union_records(*new_subjects)).withColumn("_refresh", F.lit(refresh).cast("bigint"))
-    _write(subjects, f"{silver_dir}/subjects", ["_refresh"], ["subject_id", "name", "diagnosis"], mode)
+    _write(subjects, f"{gen}/subjects", ["_refresh"], ["subject_id", "name", "diagnosis"])
 
     records = rec.union_records(*new_records)
     if refresh > 0:
-        seen = read_records(spark, silver_dir).where(F.col("_refresh") < F.lit(refresh)).select("record_type", "digest")
+        seen = _records(spark, gen, refresh - 1).select("record_type", "digest")
         records = records.join(seen, ["record_type", "digest"], "left_anti")
     records = records.withColumn("_refresh", F.lit(refresh).cast("bigint")).withColumn(
         "bucket", subject_bucket(F.col("subject_id"), buckets)
     )
-    records_path = f"{silver_dir}/records"
     keys = ["subject_id", "record_id"]
-    _write(records, records_path, ["_refresh", "record_type", "bucket"], keys, mode)
+    _write(records, f"{gen}/records", ["_refresh", "record_type", "bucket"], keys)
 
-    written = read_records(spark, silver_dir).where(F.col("_refresh") == F.lit(refresh))
+    written = _records(spark, gen, refresh).where(F.col("_refresh") == F.lit(refresh))
     tasks = written.select(
         "_refresh", "record_type", "bucket", "subject_id", "record_id",
         F.posexplode("recorded_tasks").alias("task_pos", "task"),
     ).select("_refresh", "record_type", "bucket", "subject_id", "record_id", "task_pos", "task.*")
-    _write(tasks, f"{silver_dir}/tasks", ["_refresh", "record_type", "bucket"], keys + ["task_pos"], mode)
+    _write(tasks, f"{gen}/tasks", ["_refresh", "record_type", "bucket"], keys + ["task_pos"])
 
-    headers = rec.record_headers(read_records(spark, silver_dir))
-    all_records = read_records(spark, silver_dir).select("record_type", "subject_id")
-    rec.dual_mode_records(headers, all_records).write.mode("overwrite").parquet(f"{silver_dir}/dual_mode_records")
+    all_records = _records(spark, gen, refresh)
+    dual = rec.dual_mode_records(rec.record_headers(all_records), all_records.select("record_type", "subject_id"))
+    _write(dual.withColumn("_refresh", F.lit(refresh).cast("bigint")), f"{gen}/dual_mode_records", ["_refresh"], keys)
 
-    fs.write_text(spark, f"{_state_dir(silver_dir)}/refresh={refresh}", json.dumps(consumed))
-    return consumed
+    _commit(spark, silver_dir, generation, refresh, consumed)
 
 
 def rebuild_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rebuild every silver table from the whole bronze tables (refresh 0).
-    Running it again on unchanged bronze gives identical tables."""
-    _apply(spark, bronze, silver_dir, 0, {}, buckets, "overwrite")
-    for name in fs.list_names(spark, _state_dir(silver_dir)):
-        if name.startswith("refresh=") and name != "refresh=0":
-            _drop_marker(spark, f"{_state_dir(silver_dir)}/{name}")
+    """Rebuild every silver table from the whole bronze tables as refresh 0
+    of a new generation.  Running it again on unchanged bronze gives
+    identical tables."""
+    generation = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    _apply(spark, bronze, silver_dir, generation, 0, {}, buckets)
     return table_counts(spark, silver_dir)
 
 
-def _drop_marker(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
-
-
 def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bring silver up to date with the bronze loads added since the last
-    refresh; the first refresh is a rebuild."""
-    state = last_refresh(spark, silver_dir)
+    committed refresh; the first refresh is a rebuild."""
+    state = current_state(spark, silver_dir)
     if state is None:
         return rebuild_silver(spark, bronze, silver_dir, buckets)
-    k, since = state
-    _apply(spark, bronze, silver_dir, k + 1, since, buckets, "append")
+    _apply(spark, bronze, silver_dir, state["generation"], state["refresh"] + 1, state["consumed"], buckets)
     return table_counts(spark, silver_dir)
 
 
+def _records(spark: SparkSession, gen: str, upto: int) -> DataFrame:
+    return spark.read.schema(RECORDS_SCHEMA).parquet(f"{gen}/records").where(F.col("_refresh") <= F.lit(upto))
+
+
+def _committed(spark: SparkSession, silver_dir: str) -> tuple[str, int]:
+    state = current_state(spark, silver_dir)
+    if state is None:
+        raise FileNotFoundError(f"no committed silver tables below {silver_dir}")
+    return _gen_dir(silver_dir, state["generation"]), state["refresh"]
+
+
 def read_subjects(spark: SparkSession, silver_dir: str) -> DataFrame:
     """The subject table: per-refresh aggregates merged per key."""
-    parts = spark.read.schema(SUBJECTS_SCHEMA).parquet(f"{silver_dir}/subjects")
+    gen, k = _committed(spark, silver_dir)
+    parts = spark.read.schema(SUBJECTS_SCHEMA).parquet(f"{gen}/subjects").where(F.col("_refresh") <= F.lit(k))
     return rec.subjects_table(parts)
 
 
 def read_records(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return spark.read.schema(RECORDS_SCHEMA).parquet(f"{silver_dir}/records")
+    gen, k = _committed(spark, silver_dir)
+    return _records(spark, gen, k)
 
 
 def read_tasks(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return spark.read.schema(TASKS_SCHEMA).parquet(f"{silver_dir}/tasks").select(*TASK_COLUMNS)
+    gen, k = _committed(spark, silver_dir)
+    tasks = spark.read.schema(TASKS_SCHEMA).parquet(f"{gen}/tasks").where(F.col("_refresh") <= F.lit(k))
+    return tasks.select(*TASK_COLUMNS)
 
 
 def read_dual_mode(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return spark.read.schema(HEADERS_SCHEMA).parquet(f"{silver_dir}/dual_mode_records")
+    gen, k = _committed(spark, silver_dir)
+    schema = HEADERS_SCHEMA + ", _refresh bigint"
+    return spark.read.schema(schema).parquet(f"{gen}/dual_mode_records").where(F.col("_refresh") == F.lit(k)).drop("_refresh")
 
 
 def subject_records(spark: SparkSession, silver_dir: str, subject_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
