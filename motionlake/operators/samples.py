@@ -72,3 +72,36 @@ def inline_sample_stats(tasks: DataFrame, identity: str, keys: list[str] = TASK_
         )
         .select(*keys, "sensor", "n", "sum_x", "sum_y", "sum_z", "first_ts", "last_ts")
     )
+
+
+def sensor_string_quality(tasks: DataFrame) -> DataFrame:
+    """Per record type, sensor and string state ('null', 'empty',
+    'header_only', 'samples'): task rows, samples, and samples with a missing
+    or non-numeric field.  Samples are exploded where the task row lies and
+    counted with partial aggregation."""
+    pairs = F.array(
+        *[F.struct(F.lit(sensor).alias("sensor"), F.col(field).alias("text")) for sensor, field in SENSOR_VALUE_FIELDS.items()]
+    )
+    strings = tasks.select("record_type", F.explode(pairs).alias("s")).select("record_type", "s.sensor", "s.text")
+    texts = inline_sample_texts(F.col("text"))
+    state = (
+        F.when(F.col("text").isNull(), "null")
+        .when(F.col("text") == "", "empty")
+        .when(F.size(texts) == 0, "header_only")
+        .otherwise("samples")
+    )
+    exploded = strings.select(
+        "record_type", "sensor", state.alias("state"), F.posexplode_outer(texts).alias("sample_idx", "e")
+    )
+    f = F.split(F.col("e"), ",", -1)
+    incomplete = (
+        finite_number(F.get(f, 0)).isNull()
+        | finite_number(F.get(f, 1)).isNull()
+        | finite_number(F.get(f, 2)).isNull()
+        | integer_text(F.get(f, 3)).isNull()
+    )
+    return exploded.groupBy("record_type", "sensor", "state").agg(
+        F.count(F.when(F.col("sample_idx").isNull() | (F.col("sample_idx") == 0), 1)).alias("tasks"),
+        F.count("e").alias("samples"),
+        F.count(F.when(F.col("e").isNotNull() & incomplete, 1)).alias("incomplete_samples"),
+    )

@@ -41,16 +41,23 @@ def stale_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arc.stale_imports(listing, read_import_log(spark, tables_dir))
 
 
-def archive_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def header_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose header is not exactly x,y,z,timestamp, with a verdict."""
     return arc.header_verdicts(_files(spark, tables_dir))
 
 
-def archive_header_quarantine(spark: SparkSession, tables_dir: str, lake_dir: str) -> DataFrame:
-    """Writes the rejected files' verdicts to ``<lake_dir>/rejected_files``."""
+def quarantine_rejected_files(spark: SparkSession, verdicts: DataFrame, lake_dir: str) -> DataFrame:
+    """Writes the rejected files' verdicts to ``<lake_dir>/rejected_files``
+    and returns that table."""
     path = f"{lake_dir}/rejected_files"
-    archive_header_check(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    verdicts.write.mode("append").parquet(path)
+    return spark.read.schema("file_path string, header string, verdict string").parquet(path)
+
+
+def archive_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags every CSV file whose header is not exactly x,y,z,timestamp and
+    quarantines the verdicts in a new lake folder."""
+    return quarantine_rejected_files(spark, header_verdicts(spark, tables_dir), new_work_dir(spark, "archive-headers"))
 
 
 def archive_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ FROM listing l JOIN (SELECT source_path, max(imported_at) AS last_imported_at FR
 WHERE l.modified_at > m.last_imported_at
 """
 
-ARCHIVE_HEADER_CHECK_SQL = ARCHIVE_CTES + r""",
+HEADER_VERDICTS_SQL = ARCHIVE_CTES + r""",
 headers AS (
   SELECT file_path, length, coalesce(regexp_replace(split_part(try(decode(content)), chr(10), 1), '\r$', ''), '') AS header
   FROM listing
@@ -153,6 +160,8 @@ SELECT file_path, header,
 FROM headers WHERE length = 0 OR header <> 'x,y,z,timestamp'
 """
 
+ARCHIVE_HEADER_CHECK_SQL = HEADER_VERDICTS_SQL
+
 ARCHIVE_CSV_ROWS_SQL = ARCHIVE_CTES + """
 SELECT source_key, x, y, z, timestamp FROM csv_rows
 """
@@ -208,3 +217,30 @@ SELECT collection, subject, task, trial, min(sensor) AS present_sensor
 FROM keyed WHERE collection IS NOT NULL AND sensor IN ('accelerometer', 'gyroscope')
 GROUP BY ALL HAVING count(DISTINCT sensor) = 1
 """
+
+
+def archive_import_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection folder (lower case): CSV files listed, imported (named
+    by the import log), pending and stale (modified after their last import),
+    to watch the archive import keep up."""
+    listing = arc.csv_files(_files(spark, tables_dir).select("file_path", "modified_at"))
+    log = read_import_log(spark, tables_dir)
+    last = log.groupBy(F.col("source_path").alias("file_path")).agg(F.max("imported_at").alias("last_imported_at"))
+    joined = listing.join(last, "file_path", "left")
+    collection = F.lower(F.get(F.split(F.col("file_path"), "/", -1), 0))
+    imported = F.col("last_imported_at").isNotNull()
+    return joined.groupBy(collection.alias("collection")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(imported, 1)).alias("imported"),
+        F.count(F.when(~imported, 1)).alias("pending"),
+        F.count(F.when(imported & (F.col("modified_at") > F.col("last_imported_at")), 1)).alias("stale"),
+    )
+
+
+ARCHIVE_IMPORT_BACKLOG_SQL = ARCHIVE_CTES + """,
+last AS (SELECT source_path, max(imported_at) AS last_imported_at FROM import_log GROUP BY 1)
+SELECT lower(string_split(l.file_path, '/')[1]) AS collection, count(*) AS files,
+       count(last.source_path) AS imported, count(*) - count(last.source_path) AS pending,
+       count(*) FILTER (WHERE l.modified_at > last.last_imported_at) AS stale
+FROM listing l LEFT JOIN last ON last.source_path = l.file_path GROUP BY 1
+"""
