@@ -137,14 +137,20 @@ def inventory_by_subject(keyed: DataFrame) -> DataFrame:
 
 def sensor_pair_completeness(keyed: DataFrame) -> DataFrame:
     """Trials that have a file for only one of the two sensors."""
-    both = ("accelerometer", "gyroscope")
+
+    def flag(name: str) -> F.Column:
+        return F.max(F.when(F.col("sensor") == name, 1).otherwise(0))
+
     return (
         keyed_only(keyed)
-        .where(F.col("sensor").isin(*both))
+        .where(F.col("sensor").isin("accelerometer", "gyroscope"))
         .groupBy("collection", "subject", "task", "trial")
-        .agg(F.min("sensor").alias("s_min"), F.max("sensor").alias("s_max"))
-        .where(F.col("s_min") == F.col("s_max"))
-        .select("collection", "subject", "task", "trial", F.col("s_min").alias("present_sensor"))
+        .agg(flag("accelerometer").alias("acc"), flag("gyroscope").alias("gyr"))
+        .where(F.col("acc") + F.col("gyr") == 1)
+        .select(
+            "collection", "subject", "task", "trial",
+            F.when(F.col("acc") == 1, "accelerometer").otherwise("gyroscope").alias("present_sensor"),
+        )
     )
 
 

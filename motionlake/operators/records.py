@@ -109,18 +109,25 @@ def subjects_table(valid: DataFrame) -> DataFrame:
     return valid.groupBy("subject_id", "name", "diagnosis").agg(F.min("birth_year").alias("birth_year"))
 
 
+def _has(record_type: str) -> F.Column:
+    return F.max(F.when(F.col("record_type") == record_type, 1).otherwise(0))
+
+
 def types_per_subject(records: DataFrame) -> DataFrame:
-    """Subjects that have records of both types (partial aggregation, no distinct)."""
+    """Subjects that have records of both types.  Integer flags keep the
+    aggregation hash-based and partial, one row per subject and partition."""
     return (
         records.groupBy("subject_id")
-        .agg(F.min("record_type").alias("t_min"), F.max("record_type").alias("t_max"))
-        .where(F.col("t_min") != F.col("t_max"))
+        .agg(_has(AMBULATORY).alias("a"), _has(CONTINUOUS).alias("c"))
+        .where((F.col("a") == 1) & (F.col("c") == 1))
         .select("subject_id")
     )
 
 
 def dual_mode_records(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Headers of the subjects that have at least one record of each type."""
+    """Headers of the subjects that have at least one record of each type.
+    ``records`` only needs ``record_type`` and ``subject_id``; the key set is
+    the same before and after deduplication."""
     return headers.join(types_per_subject(records), "subject_id", "left_semi").select(*headers.columns)
 
 
@@ -136,8 +143,8 @@ def shared_record_ids(records: DataFrame) -> DataFrame:
     """(subject_id, record_id) pairs present as both record types."""
     return (
         records.groupBy("subject_id", "record_id")
-        .agg(F.min("record_type").alias("t_min"), F.max("record_type").alias("t_max"))
-        .where((F.col("t_min") == AMBULATORY) & (F.col("t_max") == CONTINUOUS))
+        .agg(_has(AMBULATORY).alias("a"), _has(CONTINUOUS).alias("c"))
+        .where((F.col("a") == 1) & (F.col("c") == 1))
         .select("subject_id", "record_id")
     )
 

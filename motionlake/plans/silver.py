@@ -80,8 +80,8 @@ def record_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dual_mode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = inputs.all_records(spark, tables_dir)
-    return rec.dual_mode_records(rec.record_headers(records), records)
+    headers = rec.record_headers(inputs.all_records(spark, tables_dir))
+    return rec.dual_mode_records(headers, inputs.all_valid(spark, tables_dir))
 
 
 def distinct_subjects_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
