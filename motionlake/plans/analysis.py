@@ -123,7 +123,7 @@ def approx_distinct_subjects_per_day(spark: SparkSession, tables_dir: str, rsd:
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# Independent SQL (DuckDB, raw tables as views) that tests compare these
 # queries with.
 
 CONTINUOUS_TASK_COUNTS_SQL = FEED_CTES + """

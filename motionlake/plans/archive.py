@@ -126,7 +126,7 @@ def sensor_pair_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arc.sensor_pair_completeness(keyed)
 
 
-# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# Independent SQL (DuckDB, raw tables as views) that tests compare these
 # queries with.
 ARCHIVE_FILE_LISTING_SQL = ARCHIVE_CTES + """
 SELECT file_path, length FROM listing

@@ -175,7 +175,7 @@ def continuous_only(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_type") == CONTINUOUS)
 
 
-# Reference SQL (DuckDB, raw tables as views) that tests compare these
+# Independent SQL (DuckDB, raw tables as views) that tests compare these
 # queries with.
 _TASK_COLS = (
     "record_type, subject_id, record_id, task_pos, accelerometer_filename, gyroscope_filename, "

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that tests run on DuckDB over the
+"""Building blocks of the independent SQL that tests run on DuckDB over the
 raw tables, to check the Spark queries against an independent engine.
 
 The parse rules restate those of ``motionlake.functions.records.parse_record``:
@@ -143,7 +143,7 @@ def durations_cte() -> str:
     return f""",
 durations AS (
   SELECT *, {integer_of('ends_at')} - {integer_of('starts_at')} AS duration_ms,
-         ({integer_of('ends_at')} - {integer_of('starts_at')}) / 1000.0 AS duration_s
+         CAST({integer_of('ends_at')} - {integer_of('starts_at')} AS DOUBLE) / 1000 AS duration_s
   FROM c_tasks
 )"""
 

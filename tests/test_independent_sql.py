@@ -1,4 +1,4 @@
-"""Every named query with reference SQL gives the same rows as DuckDB running
+"""Every named query with independent SQL gives the same rows as DuckDB running
 that SQL over the same raw tables."""
 
 import importlib
@@ -26,13 +26,13 @@ def _cases():
 CASES = _cases()
 
 
-def test_every_module_has_reference_sql():
+def test_every_module_has_independent_sql():
     assert len(CASES) >= 50
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,query", CASES)
-def test_query_matches_reference_sql(spark, data_root, table_set, module, query):
+def test_query_matches_independent_sql(spark, data_root, table_set, module, query):
     mod = importlib.import_module(f"motionlake.plans.{module}")
     tables_dir = f"{data_root}/{table_set}"
     assert_same(getattr(mod, query)(spark, tables_dir), getattr(mod, f"{query.upper()}_SQL"), tables_dir)
