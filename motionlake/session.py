@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.json.enablePartialResults": "true",
     "spark.ui.enabled": "false",
+    # Streaming deduplication keeps one digest per distinct record for good;
+    # RocksDB holds that state on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
