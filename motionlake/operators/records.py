@@ -96,9 +96,12 @@ def explode_tasks(records: DataFrame, record_type: str, carry: tuple[str, ...] =
     return out.select(*TASK_COLUMNS, *carry)
 
 
-def record_identity(records: DataFrame) -> F.Column:
-    """A 128-bit fingerprint of a record's ten fields (two differently seeded
-    64-bit hashes), telling apart records that share their keys."""
+def record_digest(records: DataFrame) -> F.Column:
+    """A 128-bit fingerprint of a record's ten fields: two 64-bit xxHash
+    values with different seeds.  Equal records always share it; for a
+    billion distinct records the chance that any two share it is about 1 in
+    10^20, so it stands in for the payload in deduplication state and
+    anti-joins, and tells apart records that share their keys."""
     cols = [F.col(f) for f in RECORD_FIELDS]
     return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("record"), *cols).alias("h2"))
 

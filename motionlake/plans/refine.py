@@ -36,9 +36,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.operators import records as rec
+from motionlake.operators.records import record_digest
 from motionlake.schemas import AMBULATORY, CONTINUOUS, RECORD_FIELDS, SCALAR_FIELDS, TASK_COLUMNS
 from motionlake.sources import fs
-from motionlake.streaming.tables import record_digest
 
 TABLES = ("subjects", "records", "tasks", "dual_mode_records")
 DEFAULT_BUCKETS = 64
@@ -51,7 +51,7 @@ SUBJECTS_SCHEMA = "subject_id string, name string, diagnosis string, birth_year
 RECORDS_SCHEMA = (
     "subject_id string, record_id string, name string, birth_year int, illness_start_year int, "
     "diagnosis string, gender string, dominant_hand string, record_added_on string, "
-    f"recorded_tasks array<{UNIFIED_TASK}>, digest string, _refresh bigint, record_type string, bucket int"
+    f"recorded_tasks array<{UNIFIED_TASK}>, digest struct<h1:bigint,h2:bigint>, _refresh bigint, record_type string, bucket int"
 )
 TASKS_SCHEMA = (
     "subject_id string, record_id string, task_pos int, accelerometer_filename string, "
