@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.samples import csv_header_names, header_binds_samples, text_lines
 from motionlake.functions.text import decode_utf8, finite_number, integer_text
-from motionlake.schemas import PATH_KEY_FIELDS, SAMPLE_FIELDS
+from motionlake.schemas import SAMPLE_FIELDS
 
 EXPECTED_HEADER = "x,y,z,timestamp"
 

@@ -45,6 +45,7 @@ def describe_continuous_tasks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def continuous_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every continuous task row with ``duration_ms`` and ``duration_s``."""
     return profile.task_duration(_continuous_tasks(spark, tables_dir))
 
 
@@ -54,18 +55,22 @@ _TIE_BREAK = ["subject_id", "record_id", "task_pos"] + [
 
 
 def longest_continuous_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous task row with the greatest duration; ties go to the smallest keys."""
     return profile.extreme_row(continuous_task_durations(spark, tables_dir), "duration_ms", True, _TIE_BREAK)
 
 
 def shortest_continuous_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous task row with the least duration, negatives included."""
     return profile.extreme_row(continuous_task_durations(spark, tables_dir), "duration_ms", False, _TIE_BREAK)
 
 
 def duration_stats_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity: tasks with a duration, their min, max, total and mean."""
     return profile.duration_stats(continuous_task_durations(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per activity."""
     return profile.duration_quantiles(continuous_task_durations(spark, tables_dir))
 
 

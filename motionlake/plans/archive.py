@@ -25,11 +25,13 @@ def archive_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_path_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each CSV file's trial identity read from its relative path."""
     listing = arc.csv_files(_files(spark, tables_dir).select("file_path"))
     return arc.with_path_keys(listing).select("file_path", *KEY_COLUMNS)
 
 
 def pending_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files whose path the import log does not name."""
     listing = arc.csv_files(_files(spark, tables_dir).select("file_path"))
     return arc.pending_files(listing, read_import_log(spark, tables_dir)).select(
         "file_path", arc.source_key(F.col("file_path")).alias("source_key")
@@ -37,6 +39,7 @@ def pending_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imported CSV files modified after their latest import."""
     listing = arc.csv_files(_files(spark, tables_dir).select("file_path", "modified_at"))
     return arc.stale_imports(listing, read_import_log(spark, tables_dir))
 
@@ -109,19 +112,23 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trial_sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file with data rows: row count, time range, mean of each axis."""
     return arc.trial_stats(_rows(spark, tables_dir))
 
 
 def trial_max_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: the largest gap between neighbouring timestamps."""
     return arc.trial_max_gap(_rows(spark, tables_dir))
 
 
 def archive_inventory_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive subject: distinct tasks, distinct trials and files."""
     keyed = arc.with_path_keys(arc.csv_files(_files(spark, tables_dir).select("file_path")))
     return arc.inventory_by_subject(keyed)
 
 
 def sensor_pair_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trials that have only one of the two sensor files."""
     keyed = arc.with_path_keys(arc.csv_files(_files(spark, tables_dir).select("file_path")))
     return arc.sensor_pair_completeness(keyed)
 

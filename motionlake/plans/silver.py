@@ -62,6 +62,7 @@ def silver_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ambulatory_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task rows of distinct valid ambulatory records, with trial numbers."""
     return inputs.tasks(spark, tables_dir, AMBULATORY_FEED).select(*AMBULATORY_TASK_COLUMNS)
 
 
@@ -76,10 +77,12 @@ def continuous_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers of every silver record (both types), without task data."""
     return rec.record_headers(inputs.all_records(spark, tables_dir))
 
 
 def dual_mode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers of the subjects that have records of both types."""
     headers = rec.record_headers(inputs.all_records(spark, tables_dir))
     return rec.dual_mode_records(headers, inputs.all_valid(spark, tables_dir))
 
@@ -91,10 +94,12 @@ def distinct_subjects_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distinct_records_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's record IDs per record type."""
     return rec.distinct_records(inputs.all_valid(spark, tables_dir))
 
 
 def shared_record_ids_across_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(subject_id, record_id) pairs present as both record types."""
     return rec.shared_record_ids(inputs.all_valid(spark, tables_dir))
 
 
@@ -129,6 +134,7 @@ def conflicting_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_task_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record key: distinct records and the tasks they hold."""
     return (
         inputs.all_records(spark, tables_dir)
         .groupBy("record_type", "subject_id", "record_id")
