@@ -50,6 +50,12 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a stated order (nulls first), repeatable run to
+    run; planned as a top-n per partition, never a full sort."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
 def task_duration(tasks: DataFrame) -> DataFrame:
     """Adds ``duration_ms = ends_at - starts_at`` when both bounds are integer
     texts (else null; negatives kept) and ``duration_s`` in seconds."""

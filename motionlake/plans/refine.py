@@ -39,6 +39,7 @@ from motionlake.operators import records as rec
 from motionlake.operators.records import record_digest
 from motionlake.schemas import AMBULATORY, CONTINUOUS, RECORD_FIELDS, SCALAR_FIELDS, TASK_COLUMNS
 from motionlake.sources import fs
+from motionlake.sources.tables import subject_bucket, write_by_subject
 
 TABLES = ("subjects", "records", "tasks", "dual_mode_records")
 DEFAULT_BUCKETS = 64
@@ -64,10 +65,6 @@ HEADERS_SCHEMA = (
 )
 
 
-def subject_bucket(subject_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(subject_id), F.lit(buckets)).cast("int")
-
-
 def _unified_tasks(record_type: str) -> F.Column:
     def one(t):
         fields = {
@@ -156,18 +153,16 @@ def _apply(
     if refresh > 0:
         seen = _records(spark, gen, refresh - 1).select("record_type", "digest")
         records = records.join(seen, ["record_type", "digest"], "left_anti")
-    records = records.withColumn("_refresh", F.lit(refresh).cast("bigint")).withColumn(
-        "bucket", subject_bucket(F.col("subject_id"), buckets)
-    )
+    records = records.withColumn("_refresh", F.lit(refresh).cast("bigint"))
     keys = ["subject_id", "record_id"]
-    _write(records, f"{gen}/records", ["_refresh", "record_type", "bucket"], keys)
+    write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"])
 
     written = _records(spark, gen, refresh).where(F.col("_refresh") == F.lit(refresh))
     tasks = written.select(
-        "_refresh", "record_type", "bucket", "subject_id", "record_id",
+        "_refresh", "record_type", "subject_id", "record_id",
         F.posexplode("recorded_tasks").alias("task_pos", "task"),
-    ).select("_refresh", "record_type", "bucket", "subject_id", "record_id", "task_pos", "task.*")
-    _write(tasks, f"{gen}/tasks", ["_refresh", "record_type", "bucket"], keys + ["task_pos"])
+    ).select("_refresh", "record_type", "subject_id", "record_id", "task_pos", "task.*")
+    write_by_subject(tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"])
 
     all_records = _records(spark, gen, refresh)
     dual = rec.dual_mode_records(rec.record_headers(all_records), all_records.select("record_type", "subject_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.records import task_count
+from motionlake.operators import profile
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
 from motionlake.plans.sql_parts import FEED_CTES, SCALARS, SILVER_CTES
@@ -118,9 +119,7 @@ def record_tasks_lookup(
 def subjects_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` subject rows in key order (a top-n, not a full sort)."""
     subjects = rec.subjects_table(inputs.all_valid(spark, tables_dir))
-    return subjects.orderBy(
-        F.col("subject_id").asc_nulls_first(), F.col("name").asc_nulls_first(), F.col("diagnosis").asc_nulls_first()
-    ).limit(n)
+    return profile.preview(subjects, n, ["subject_id", "name", "diagnosis"])
 
 
 def conflicting_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

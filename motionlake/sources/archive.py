@@ -56,3 +56,18 @@ def _escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def csv_scan(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """CSV files of one header layout read with Spark's CSV source: every
+    column as text, plus ``file_path``.  The header of each file is checked
+    against the first file's and a file whose columns differ in order fails
+    the read instead of being bound by position; for trees that mix layouts
+    use ``motionlake.operators.archive.csv_rows``, which binds by name per file."""
+    df = (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("enforceSchema", "false")
+        .csv(paths)
+    )
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"))

@@ -106,3 +106,13 @@ def test_import_recovers_from_a_run_that_stopped_before_its_manifest(spark, tmp_
     report = archive_import.import_archive(files, lake, None).collect()
     assert {r.status for r in report} == {"skipped"}
     assert archive_import.read_samples(spark, lake).count() == before
+
+
+def test_csv_scan_reads_one_layout_with_paths(spark, tmp_path):
+    from motionlake.sources.archive import csv_scan
+
+    for i in range(2):
+        (tmp_path / f"t-{i}.csv").write_text(f"x,y,z,timestamp\n{i},2,3,100{i}\n")
+    rows = sorted(csv_scan(spark, str(tmp_path)).collect(), key=lambda r: r.timestamp)
+    assert [(r.x, r.timestamp) for r in rows] == [("0", "1000"), ("1", "1001")]
+    assert rows[0].file_path.endswith("t-0.csv")

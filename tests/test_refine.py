@@ -57,3 +57,17 @@ def test_subject_lookup_prunes_to_one_bucket(spark, tmp_path):
     assert "PartitionFilters" in plan or "bucket" in plan
     assert sorted(r.record_type for r in lookup.collect()) == [AMBULATORY, CONTINUOUS, CONTINUOUS]
     assert lookup.where(F.col("subject_id") != "s1").count() == 0
+
+
+def test_table_helpers_round_trip(spark, tmp_path):
+    from motionlake.sources import tables
+
+    old = spark.createDataFrame([(1, "a")], "id int, old_col string")
+    tables.table_overwrite(old, str(tmp_path / "t1"))
+    new = spark.createDataFrame([(2, 3.5)], "id int, new_col double")
+    tables.overwrite_merge_schema(spark, new, str(tmp_path / "t1"), str(tmp_path / "t2"))
+    merged = tables.table_scan(spark, str(tmp_path / "t2"))
+    assert set(merged.columns) == {"id", "new_col", "old_col"}
+    assert merged.first().old_col is None
+    tables.table_overwrite(new, str(tmp_path / "t1"))
+    assert tables.table_scan(spark, str(tmp_path / "t1")).count() == 1
