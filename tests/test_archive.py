@@ -116,3 +116,14 @@ def test_csv_scan_reads_one_layout_with_paths(spark, tmp_path):
     rows = sorted(csv_scan(spark, str(tmp_path)).collect(), key=lambda r: r.timestamp)
     assert [(r.x, r.timestamp) for r in rows] == [("0", "1000"), ("1", "1001")]
     assert rows[0].file_path.endswith("t-0.csv")
+
+
+def test_max_gap_across_buckets_and_repeats(spark):
+    rows = spark.createDataFrame(
+        [("f", "5"), ("f", "5"), ("f", "59990"), ("f", "60010"), ("f", "300000"), ("g", "7"), ("g", "7"), ("h", "1")],
+        "source_key string, timestamp string",
+    )
+    got = {r.source_key: r.max_gap_ms for r in arc.trial_max_gap(rows, bucket_ms=60_000).collect()}
+    assert got == {"f": 239990, "g": 0, "h": None}
+    small = {r.source_key: r.max_gap_ms for r in arc.trial_max_gap(rows, bucket_ms=7).collect()}
+    assert small == got
