@@ -123,3 +123,23 @@ def test_dual_mode_and_shared_ids(spark):
     dual = rec.dual_mode_records(rec.record_headers(records), records)
     assert sorted((r.record_type, r.subject_id) for r in dual.collect()) == [(AMBULATORY, "s1"), (CONTINUOUS, "s1")]
     assert [(r.subject_id, r.record_id) for r in rec.shared_record_ids(records).collect()] == [("s1", "r1")]
+
+
+def test_worked_example_of_one_continuous_record(spark):
+    # A made-up continuous record of nine timed tasks.
+    durations = [9220, 6427, 16119, 6807, 9432, 15308, 15652, 5837, 4540]
+    codes = ["SN", "SD", "SD", "TB", "SD", "SN", "SD", "SD", "SD"]
+    start = 1_700_000_000_000
+    tasks = [task(c, starts=start + 100_000 * i, ends=start + 100_000 * i + d) for i, (c, d) in enumerate(zip(codes, durations))]
+    records = rec.dedup_records(rec.valid_records(parsed(spark, [record(tasks=tasks)]), CONTINUOUS))
+    rows = profile.task_duration(rec.explode_tasks(records, CONTINUOUS))
+    assert [r.duration_ms for r in rows.orderBy("task_pos").collect()] == durations
+    keys = ["subject_id", "record_id", "task_pos"]
+    longest = profile.extreme_row(rows, "duration_ms", True, keys).first()
+    shortest = profile.extreme_row(rows, "duration_ms", False, keys).first()
+    assert (longest.task_id, longest.task_pos, longest.duration_s) == ("SD", 2, 16.119)
+    assert (shortest.task_id, shortest.task_pos, shortest.duration_s) == ("SD", 8, 4.54)
+    described = {r.column: r for r in profile.describe_columns(rows, ["task_id"]).collect()}["task_id"]
+    assert (described["count"], described["unique"], described["top"], described["freq"]) == (9, 3, "SD", 6)
+    counts = [(r.task_id, r.n) for r in profile.value_counts(rows, "task_id").collect()]
+    assert counts == [("SD", 6), ("SN", 2), ("TB", 1)]
