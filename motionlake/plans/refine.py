@@ -151,8 +151,11 @@ def _apply(
 
     records = rec.union_records(*new_records)
     if refresh > 0:
-        seen = _records(spark, gen, refresh - 1).select("record_type", "digest")
-        records = records.join(seen, ["record_type", "digest"], "left_anti")
+        # The bucket is a function of the subject, so joining on it too lets
+        # Spark prune the stored records to the buckets this refresh touches.
+        seen = _records(spark, gen, refresh - 1).select("record_type", "bucket", "digest")
+        keyed = records.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
+        records = keyed.join(seen, ["record_type", "bucket", "digest"], "left_anti").drop("bucket")
     records = records.withColumn("_refresh", F.lit(refresh).cast("bigint"))
     keys = ["subject_id", "record_id"]
     write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"])
