@@ -118,3 +118,19 @@ def import_archive(files: DataFrame, lake_dir: str, prior_log: DataFrame | None
 def read_samples(spark, lake_dir: str) -> DataFrame:
     """The samples table, without the run column."""
     return spark.read.schema(SAMPLES_SCHEMA).parquet(f"{lake_dir}/samples").select(*SAMPLE_COLUMNS)
+
+
+def sensor_trial(
+    spark, lake_dir: str, collection: str, subject: str, task: str, sensor: str, trial: int
+) -> DataFrame:
+    """The stored samples of one archived trial; the collection filter prunes
+    folders, the others are pushed to the Parquet scan."""
+    samples = read_samples(spark, lake_dir)
+    cond = (
+        (F.col("collection") == F.lit(collection))
+        & (F.col("subject") == F.lit(subject))
+        & (F.col("task") == F.lit(task))
+        & (F.col("sensor") == F.lit(sensor))
+        & (F.col("trial") == F.lit(trial))
+    )
+    return samples.where(cond).select("x", "y", "z", "timestamp")

@@ -236,6 +236,21 @@ def subject_records(spark: SparkSession, silver_dir: str, subject_id: str, bucke
     ).select("record_type", *SCALAR_FIELDS, F.size("recorded_tasks").alias("n_tasks"))
 
 
+def record_tasks(
+    spark: SparkSession, silver_dir: str, subject_id: str, record_id: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """One record's stored tasks, of both record types; the bucket filter
+    prunes folders and the sorted files let Parquet statistics skip the rest."""
+    gen, k = _committed(spark, silver_dir)
+    tasks = spark.read.schema(TASKS_SCHEMA).parquet(f"{gen}/tasks")
+    return tasks.where(
+        (F.col("_refresh") <= F.lit(k))
+        & (F.col("bucket") == subject_bucket(F.lit(subject_id), buckets))
+        & (F.col("subject_id") == F.lit(subject_id))
+        & (F.col("record_id") == F.lit(record_id))
+    ).select(*TASK_COLUMNS)
+
+
 def table_counts(spark: SparkSession, silver_dir: str) -> DataFrame:
     frames = {
         "subjects": read_subjects(spark, silver_dir),

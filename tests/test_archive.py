@@ -91,6 +91,8 @@ def test_import_processes_pending_files_once(spark, tmp_path):
     n = samples.count()
     assert n == 6  # reordered-header rows, repeated rows and the unkeyed calibration file
     assert {r.subject for r in samples.where(F.col("collection") == "adl_sequences").collect()} == {"000003"}
+    trial = archive_import.sensor_trial(spark, lake, "lab_sequences", "lab1", "sn", "gyroscope", 3).collect()
+    assert [(r.x, r.timestamp) for r in trial] == [("7", "1000"), (None, "1030")]
     second = archive_import.import_archive(files, lake, log).collect()
     assert {r.status for r in second} == {"skipped"}
     assert archive_import.read_samples(spark, lake).count() == n

@@ -57,6 +57,8 @@ def test_subject_lookup_prunes_to_one_bucket(spark, tmp_path):
     assert "PartitionFilters" in plan or "bucket" in plan
     assert sorted(r.record_type for r in lookup.collect()) == [AMBULATORY, CONTINUOUS, CONTINUOUS]
     assert lookup.where(F.col("subject_id") != "s1").count() == 0
+    tasks = refine.record_tasks(spark, f"{base}/silver", "s1", "r1")
+    assert sorted(t.task_id for t in tasks.collect()) == ["SD", "SD"]  # two versions of the record
 
 
 def test_table_helpers_round_trip(spark, tmp_path):
