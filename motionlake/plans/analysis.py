@@ -21,7 +21,8 @@ def _continuous_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def continuous_task_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each activity occurs in continuous recordings: parse, drop
     key-less records, tag, deduplicate, explode, count."""
-    return profile.value_counts(_continuous_tasks(spark, tables_dir).select("task_id"), "task_id")
+    tasks = inputs.slim_tasks(spark, tables_dir, CONTINUOUS_FEED, ["task_id"])
+    return profile.value_counts(tasks, "task_id")
 
 
 def birth_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,21 +65,26 @@ def shortest_continuous_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.extreme_row(continuous_task_durations(spark, tables_dir), "duration_ms", False, _TIE_BREAK)
 
 
+def _slim_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tasks = inputs.slim_tasks(spark, tables_dir, CONTINUOUS_FEED, ["task_id", "starts_at", "ends_at"])
+    return profile.task_duration(tasks)
+
+
 def duration_stats_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per activity: tasks with a duration, their min, max, total and mean."""
-    return profile.duration_stats(continuous_task_durations(spark, tables_dir))
+    return profile.duration_stats(_slim_durations(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration per activity."""
-    return profile.duration_quantiles(continuous_task_durations(spark, tables_dir))
+    return profile.duration_quantiles(_slim_durations(spark, tables_dir))
 
 
 def subject_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject, record type and activity: task rows."""
+    tasks = rec.union_records(*[inputs.slim_tasks(spark, tables_dir, f, ["task_id"]) for f in inputs.FEEDS])
     return (
-        inputs.all_tasks(spark, tables_dir)
-        .where(F.col("task_id").isNotNull())
+        tasks.where(F.col("task_id").isNotNull())
         .groupBy("subject_id", "record_type", "task_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

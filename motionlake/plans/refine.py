@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.operators import records as rec
+from motionlake.functions.records import task_count
 from motionlake.operators.records import record_digest
 from motionlake.schemas import AMBULATORY, CONTINUOUS, RECORD_FIELDS, SCALAR_FIELDS, TASK_COLUMNS
 from motionlake.sources import fs
@@ -233,7 +234,7 @@ def subject_records(spark: SparkSession, silver_dir: str, subject_id: str, bucke
     records = read_records(spark, silver_dir)
     return records.where(
         (F.col("bucket") == subject_bucket(F.lit(subject_id), buckets)) & (F.col("subject_id") == F.lit(subject_id))
-    ).select("record_type", *SCALAR_FIELDS, F.size("recorded_tasks").alias("n_tasks"))
+    ).select("record_type", *SCALAR_FIELDS, task_count(F.col("recorded_tasks")).alias("n_tasks"))
 
 
 def record_tasks(

@@ -150,10 +150,10 @@ def ambulatory_label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     Counted from each record's task array without exploding it."""
     frames = []
     for feed in inputs.FEEDS:
-        records = inputs.records(spark, tables_dir, feed)
-        tasks = F.coalesce(F.size("recorded_tasks"), F.lit(0))
-        labelled = F.coalesce(F.size(F.filter("recorded_tasks", lambda t: t["task_id"].isNotNull())), F.lit(0))
-        frames.append(records.select("record_type", tasks.alias("t"), labelled.alias("l")))
+        present = F.col("recorded_tasks").isNotNull()
+        tasks = F.when(present, F.size("recorded_tasks")).otherwise(0)
+        labelled = F.when(present, F.size(F.filter("recorded_tasks", lambda t: t["task_id"].isNotNull()))).otherwise(0)
+        frames.append(inputs.slim_records(spark, tables_dir, feed, tasks.alias("t"), labelled.alias("l")))
     return (
         rec.union_records(*frames)
         .groupBy("record_type")
