@@ -82,3 +82,25 @@ def test_archive_tree_scan_matches_file_table_shape(spark, tmp_path):
     assert [f.file_path for f in files] == ["lab_sequences/lab 1/sn/lab 1-sn-gyroscope-0.csv"]
     assert files[0].length == len("x,y,z,timestamp\n1,2,3,4\n")
     assert archive_source.scan_archive_tree(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_task_rows_equal_summed_array_sizes(spark, data_root):
+    from motionlake.plans import silver
+
+    for table_set in ("sf0.001", "odd"):
+        tables = f"{data_root}/{table_set}"
+        total = silver.silver_records(spark, tables).agg(F.sum(F.coalesce("n_tasks", F.lit(0)))).first()[0]
+        assert total == silver.silver_tasks(spark, tables).count()
+
+
+def test_redeliveries_leave_silver_unchanged(spark, data_root):
+    from motionlake.operators import records as rec
+    from motionlake.schemas import CONTINUOUS
+    from motionlake.sources.feeds import read_feed
+
+    messages = read_feed(spark, f"{data_root}/odd", "continuous")
+    doubled = messages.unionByName(messages.withColumn("feed_offset", F.col("feed_offset") + F.lit(10**9)))
+    once = rec.dedup_records(rec.valid_records(rec.parse_messages(messages, CONTINUOUS), CONTINUOUS))
+    twice = rec.dedup_records(rec.valid_records(rec.parse_messages(doubled, CONTINUOUS), CONTINUOUS))
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
