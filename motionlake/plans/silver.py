@@ -13,7 +13,6 @@ from motionlake.plans.sql_parts import FEED_CTES, SCALARS, SILVER_CTES
 from motionlake.schemas import (
     AMBULATORY_FEED,
     AMBULATORY_TASK_COLUMNS,
-    CONTINUOUS,
     CONTINUOUS_FEED,
     CONTINUOUS_TASK_COLUMNS,
     RECORD_FIELDS,
@@ -176,10 +175,6 @@ def subject_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def continuous_only(records: DataFrame) -> DataFrame:
-    return records.where(F.col("record_type") == CONTINUOUS)
-
-
 # Independent SQL (DuckDB, raw tables as views) that tests compare these
 # queries with.
 _TASK_COLS = (
