@@ -43,7 +43,7 @@ def scan_archive_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     )
     # binaryFile paths are fully qualified (scheme and host added) but not
     # URL-encoded; keep the part below the root.
-    relative = F.regexp_extract(F.col("path"), r"^.*?" + _escape(root) + r"/(.*)$", 1)
+    relative = F.regexp_extract(F.col("path"), r"^.*?" + _escape(_path_part(root)) + r"/(.*)$", 1)
     return files.select(
         relative.alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -52,6 +52,14 @@ def scan_archive_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     )
 
 
+def _path_part(root: str) -> str:
+    """The path of a root given with or without a scheme and authority."""
+    from urllib.parse import urlparse
+
+    parsed = urlparse(root)
+    return (parsed.path if parsed.scheme else root).rstrip("/")
+
+
 def _escape(text: str) -> str:
     import re
 

@@ -82,6 +82,8 @@ def test_archive_tree_scan_matches_file_table_shape(spark, tmp_path):
     assert [f.file_path for f in files] == ["lab_sequences/lab 1/sn/lab 1-sn-gyroscope-0.csv"]
     assert files[0].length == len("x,y,z,timestamp\n1,2,3,4\n")
     assert archive_source.scan_archive_tree(spark, str(tmp_path / "missing")).count() == 0
+    with_scheme = archive_source.scan_archive_tree(spark, f"file://{root}").collect()
+    assert [f.file_path for f in with_scheme] == ["lab_sequences/lab 1/sn/lab 1-sn-gyroscope-0.csv"]
 
 
 def test_task_rows_equal_summed_array_sizes(spark, data_root):
