@@ -157,16 +157,18 @@ def _apply(
         seen = _records(spark, gen, refresh - 1).select("record_type", "bucket", "digest")
         keyed = records.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
         records = keyed.join(seen, ["record_type", "bucket", "digest"], "left_anti").drop("bucket")
-    records = records.withColumn("_refresh", F.lit(refresh).cast("bigint"))
+    records = records.withColumn("_refresh", F.lit(refresh).cast("bigint")).withColumn("_tie", F.col("digest"))
     keys = ["subject_id", "record_id"]
-    write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"])
+    write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"], tie_break=["_tie"])
 
     written = _records(spark, gen, refresh).where(F.col("_refresh") == F.lit(refresh))
     tasks = written.select(
-        "_refresh", "record_type", "subject_id", "record_id",
+        "_refresh", "record_type", "subject_id", "record_id", F.col("digest").alias("_tie"),
         F.posexplode("recorded_tasks").alias("task_pos", "task"),
-    ).select("_refresh", "record_type", "subject_id", "record_id", "task_pos", "task.*")
-    write_by_subject(tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"])
+    ).select("_refresh", "record_type", "subject_id", "record_id", "_tie", "task_pos", "task.*")
+    write_by_subject(
+        tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"], tie_break=["_tie"]
+    )
 
     all_records = _records(spark, gen, refresh)
     dual = rec.dual_mode_records(rec.record_headers(all_records), all_records.select("record_type", "subject_id"))

@@ -55,19 +55,24 @@ def write_by_subject(
     order: list[str],
     partitions: list[str] | None = None,
     mode: str = "overwrite",
+    tie_break: list[str] | None = None,
 ) -> None:
     """Store rows so that one subject (or one record) can be read alone.
 
     Rows go to folders by ``partitions`` (default: record type) and a subject
     hash bucket, sorted by ``order`` inside each file so Parquet statistics
     skip the rest.  Range partitioning on the same keys spreads a subject
-    holding a large share of the rows over several writers.  Only the
-    partitions present in ``df`` are replaced."""
+    holding a large share of the rows over several writers; ``tie_break``
+    columns (used for the split and the sort, not stored) keep even one
+    heavily repeated key splittable.  Only the partitions present in ``df``
+    are replaced."""
     parts = list(partitions or ["record_type"]) + ["bucket"]
+    ties = list(tie_break or [])
     out = df.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
     (
-        out.repartitionByRange(*parts, *order)
-        .sortWithinPartitions(*parts, *order)
+        out.repartitionByRange(*parts, *order, *ties)
+        .sortWithinPartitions(*parts, *order, *ties)
+        .drop(*ties)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
