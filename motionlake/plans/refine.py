@@ -136,13 +136,14 @@ def _apply(
     """Write refresh ``refresh`` of a generation from the bronze loads newer
     than ``since``, then commit it."""
     gen = _gen_dir(silver_dir, generation)
-    consumed: dict[str, int] = {}
+    new_loads = {rt: table.where(F.col("_version") > F.lit(since.get(rt, -1))) for rt, table in bronze.items()}
+    # The newest load of every feed, in one small job over the load column.
+    tops = rec.union_records(
+        *[loads.agg(F.max("_version").alias("top")).select(F.lit(rt).alias("rt"), "top") for rt, loads in new_loads.items()]
+    ).collect()
+    consumed = {r.rt: (since.get(r.rt, -1) if r.top is None else int(r.top)) for r in tops}
     new_subjects, new_records = [], []
-    for record_type, table in bronze.items():
-        last = since.get(record_type, -1)
-        loads = table.where(F.col("_version") > F.lit(last))
-        top = loads.agg(F.max("_version")).first()[0]
-        consumed[record_type] = last if top is None else int(top)
+    for record_type, loads in new_loads.items():
         valid = rec.valid_records(loads.select(*RECORD_FIELDS), record_type)
         new_subjects.append(valid.select("subject_id", "name", "diagnosis", "birth_year"))
         new_records.append(distinct_records(loads, record_type))
