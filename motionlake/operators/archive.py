@@ -9,11 +9,12 @@ happens only where a question spans files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.samples import csv_header_names, header_binds_samples, text_lines
-from motionlake.functions.text import decode_utf8, finite_number, floor_div, integer_text
+from motionlake.functions.text import decode_utf8, finite_number, integer_text
+from motionlake.operators.gaps import largest_gap
 from motionlake.schemas import SAMPLE_FIELDS
 
 EXPECTED_HEADER = "x,y,z,timestamp"
@@ -181,33 +182,6 @@ def trial_stats(rows: DataFrame) -> DataFrame:
 
 def trial_max_gap(rows: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Per file with integer timestamps: the largest gap between neighbouring
-    timestamps in time order (0 for repeats, null with fewer than two).
-
-    No window ever holds a whole file.  Repeated timestamps collapse first (a
-    partial aggregate), then the distinct timestamps are cut into buckets of
-    ``bucket_ms``: a window per (file, bucket) sees at most ``bucket_ms``
-    distinct values and yields the gaps inside the bucket, and a second window
-    over the per-bucket minimum and maximum (one row per bucket) yields the
-    gaps between buckets.  A file with a huge share of all rows is therefore
-    spread over many small window groups."""
+    timestamps in time order (0 for repeats, null with fewer than two)."""
     ts = rows.select("source_key", integer_text(F.col("timestamp")).alias("ts")).where(F.col("ts").isNotNull())
-    distinct = ts.groupBy("source_key", "ts").agg(F.count(F.lit(1)).alias("c"))
-    bucketed = distinct.withColumn("b", floor_div(F.col("ts"), bucket_ms))
-    in_bucket = Window.partitionBy("source_key", "b").orderBy("ts")
-    gaps = bucketed.select(
-        "source_key", "b", "ts", "c", F.try_subtract(F.col("ts"), F.lag("ts").over(in_bucket)).alias("g")
-    )
-    buckets = gaps.groupBy("source_key", "b").agg(
-        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.max("g").alias("g"), F.sum("c").alias("n")
-    )
-    across = Window.partitionBy("source_key").orderBy("b")
-    edges = buckets.select(
-        "source_key", "g", "n", F.try_subtract(F.col("lo"), F.lag("hi").over(across)).alias("cross")
-    )
-    per_file = edges.groupBy("source_key").agg(
-        F.sum("n").alias("n"), F.max(F.greatest(F.col("g"), F.col("cross"))).alias("gap")
-    )
-    return per_file.select(
-        "source_key",
-        F.when(F.col("n") >= 2, F.coalesce(F.col("gap"), F.lit(0).cast("bigint"))).alias("max_gap_ms"),
-    )
+    return largest_gap(ts, ["source_key"], "ts", bucket_ms).withColumnRenamed("gap", "max_gap_ms")

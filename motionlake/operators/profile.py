@@ -72,10 +72,13 @@ def extreme_row(df: DataFrame, measure: str, largest: bool, tie_break: list[str]
     return df.where(F.col(measure).isNotNull()).orderBy(*order).limit(1)
 
 
-def duration_stats(durations: DataFrame, key: str = "task_id") -> DataFrame:
+def duration_stats(durations: DataFrame, key: str | list[str] = "task_id") -> DataFrame:
     """Per key: tasks with a duration and their min, max, total and mean."""
-    d = durations.where(F.col(key).isNotNull() & F.col("duration_ms").isNotNull())
-    return d.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.col("duration_ms").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return durations.where(present).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("duration_ms").alias("min_ms"),
         F.max("duration_ms").alias("max_ms"),

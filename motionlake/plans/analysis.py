@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.text import epoch_millis_of_timestamp, integer_text, utc_day_of_millis
 from motionlake.operators import profile
+from motionlake.operators.gaps import largest_gap
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
 from motionlake.plans.sql_parts import FEED_CTES, SILVER_CTES, durations_cte, integer_of
@@ -75,6 +76,23 @@ def duration_stats_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duration_stats(_slim_durations(spark, tables_dir))
 
 
+def subject_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and activity: continuous tasks with a duration and their
+    min, max, total and mean, to compare how fast patients perform a task."""
+    return profile.duration_stats(_slim_durations(spark, tables_dir), ["subject_id", "task_id"])
+
+
+def record_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and record type: distinct records with an integer record
+    time and the longest time between consecutive ones, to spot devices that
+    stopped sending.  Uses hour-wide buckets, so no window holds a whole
+    subject's history."""
+    ms = integer_text(F.col("record_added_on"))
+    times = inputs.all_records(spark, tables_dir).select("subject_id", "record_type", ms.alias("ms")).where(F.col("ms").isNotNull())
+    gaps = largest_gap(times, ["subject_id", "record_type"], "ms", 3_600_000)
+    return gaps.select("subject_id", "record_type", F.col("n").alias("n_records"), F.col("gap").alias("max_gap_ms"))
+
+
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration per activity."""
     return profile.duration_quantiles(_slim_durations(spark, tables_dir))
@@ -217,3 +235,19 @@ SELECT subject_id,
        max({integer_of('record_added_on')}) AS last_added_ms
 FROM records GROUP BY subject_id
 """
+
+SUBJECT_TASK_DURATIONS_SQL = FEED_CTES + durations_cte() + """
+SELECT subject_id, task_id, count(*) AS n, min(duration_ms) AS min_ms, max(duration_ms) AS max_ms,
+       CAST(sum(duration_ms) AS BIGINT) AS total_ms, sum(duration_ms) / count(*) AS mean_ms
+FROM durations WHERE task_id IS NOT NULL AND duration_ms IS NOT NULL GROUP BY subject_id, task_id
+"""
+
+RECORD_GAPS_SQL = SILVER_CTES + f""",
+times AS (SELECT subject_id, record_type, {integer_of('record_added_on')} AS ms FROM records),
+ordered AS (
+  SELECT subject_id, record_type, ms - lag(ms) OVER (PARTITION BY subject_id, record_type ORDER BY ms) AS g
+  FROM times WHERE ms IS NOT NULL
+)
+SELECT subject_id, record_type, count(*) AS n_records, CASE WHEN count(*) >= 2 THEN max(g) END AS max_gap_ms
+FROM ordered GROUP BY ALL
+"""

@@ -118,7 +118,7 @@ def trial_sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trial_max_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: the largest gap between neighbouring timestamps."""
-    return arc.trial_max_gap(_rows(spark, tables_dir))
+    return arc.trial_max_gap(_rows(spark, tables_dir)).select("source_key", "max_gap_ms")
 
 
 def archive_inventory_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
