@@ -38,8 +38,13 @@ def write_load(parsed: DataFrame, path: str, version: int | F.Column) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str, record_type: str) -> DataFrame:
-    """The bronze table with its schema given, so load numbers stay BIGINT."""
+    """The bronze table with its schema given, so load numbers stay BIGINT;
+    a table that has no load yet reads as empty."""
+    from motionlake.sources import fs
+
     schema = bronze_schema(record_type)
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
