@@ -185,3 +185,11 @@ def trial_max_gap(rows: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     timestamps in time order (0 for repeats, null with fewer than two)."""
     ts = rows.select("source_key", integer_text(F.col("timestamp")).alias("ts")).where(F.col("ts").isNotNull())
     return largest_gap(ts, ["source_key"], "ts", bucket_ms).withColumnRenamed("gap", "max_gap_ms")
+
+
+def in_time_order(trace: DataFrame, keys: list[str]) -> DataFrame:
+    """A trace laid out for plotting or export: globally ordered by the trial
+    keys, timestamp and axis.  Range partitioning samples the keys, so one
+    very long trial is split over several partitions instead of one."""
+    order = [*keys, "timestamp", "axis"]
+    return trace.repartitionByRange(*order).sortWithinPartitions(*order)

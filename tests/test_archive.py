@@ -129,3 +129,23 @@ def test_max_gap_across_buckets_and_repeats(spark):
     assert got == {"f": 239990, "g": 0, "h": None}
     small = {r.source_key: r.max_gap_ms for r in arc.trial_max_gap(rows, bucket_ms=7).collect()}
     assert small == got
+
+
+def test_trace_in_time_order(spark):
+    files = [("c/p/k/p-k-accelerometer-0.csv", "x,y,z,timestamp\n1,2,3,1060\n3,x,5,1000\n5,6,7,1030\n")]
+    keyed = arc.keyed_only(arc.with_path_keys(arc.csv_files(archive(spark, files))))
+    keys = ["source_key", "collection", "subject", "task", "sensor", "trial"]
+    trace = arc.in_time_order(arc.sensor_trace(arc.csv_rows(keyed, keys), keys), keys)
+    rows = [(r.timestamp, r.axis, r.value) for r in trace.collect()]
+    assert rows[:3] == [(1000, "x", 3.0), (1000, "y", None), (1000, "z", 5.0)]
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
+def test_file_stream_source_has_feed_columns(spark, tmp_path):
+    from motionlake.sources.feeds import stream_source
+    from tests.builders import feed, record
+
+    feed(spark, [record()]).write.parquet(str(tmp_path / "feed"))
+    stream = stream_source(spark, "parquet", {}, str(tmp_path / "feed"))
+    assert stream.isStreaming
+    assert stream.columns == ["feed_offset", "feed_partition", "feed_ts", "value"]
