@@ -148,8 +148,7 @@ def _apply(
         new_subjects.append(valid.select("subject_id", "name", "diagnosis", "birth_year"))
         new_records.append(distinct_records(loads, record_type))
 
-    subjects = rec.subjects_table(rec.union_records(*new_subjects)).withColumn("_refresh", F.lit(refresh).cast("bigint"))
-    _write(subjects, f"{gen}/subjects", ["_refresh"], ["subject_id", "name", "diagnosis"])
+    _write_subjects(rec.subjects_table(rec.union_records(*new_subjects)), gen, refresh)
 
     records = rec.union_records(*new_records)
     if refresh > 0:
@@ -158,6 +157,27 @@ def _apply(
         seen = _records(spark, gen, refresh - 1).select("record_type", "bucket", "digest")
         keyed = records.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
         records = keyed.join(seen, ["record_type", "bucket", "digest"], "left_anti").drop("bucket")
+    _write_records_and_tasks(spark, gen, refresh, records, buckets)
+    _write_dual_mode(spark, gen, refresh)
+    _commit(spark, silver_dir, generation, refresh, consumed)
+
+
+def _write_subjects(subjects: DataFrame, gen: str, refresh: int) -> None:
+    # Subjects come out of an aggregation already spread by key and are small
+    # (one row per subject, name and diagnosis), so they are written as they are.
+    (
+        subjects.withColumn("_refresh", F.lit(refresh).cast("bigint"))
+        .sortWithinPartitions("subject_id", "name", "diagnosis")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_refresh")
+        .parquet(f"{gen}/subjects")
+    )
+
+
+def _write_records_and_tasks(spark: SparkSession, gen: str, refresh: int, records: DataFrame, buckets: int) -> None:
+    """Write records as refresh ``refresh``, then their tasks from the
+    written records (reading them back cuts the lineage)."""
     records = records.withColumn("_refresh", F.lit(refresh).cast("bigint")).withColumn("_tie", F.col("digest"))
     keys = ["subject_id", "record_id"]
     write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"], tie_break=["_tie"])
@@ -171,11 +191,30 @@ def _apply(
         tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"], tie_break=["_tie"]
     )
 
+
+def _write_dual_mode(spark: SparkSession, gen: str, refresh: int) -> None:
     all_records = _records(spark, gen, refresh)
     dual = rec.dual_mode_records(rec.record_headers(all_records), all_records.select("record_type", "subject_id"))
-    _write(dual.withColumn("_refresh", F.lit(refresh).cast("bigint")), f"{gen}/dual_mode_records", ["_refresh"], keys)
+    _write(dual.withColumn("_refresh", F.lit(refresh).cast("bigint")), f"{gen}/dual_mode_records", ["_refresh"], ["subject_id", "record_id"])
 
-    _commit(spark, silver_dir, generation, refresh, consumed)
+
+def compact_silver(spark: SparkSession, silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Fold every committed refresh of the current generation into refresh 0
+    of a new generation, reading silver (already deduplicated) rather than
+    bronze, then switch to it.  Later refreshes continue from the same bronze
+    loads.  Keeps the number of folders and files bounded for a lake refreshed
+    often."""
+    state = current_state(spark, silver_dir)
+    if state is None:
+        raise FileNotFoundError(f"no committed silver tables below {silver_dir}")
+    generation = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    gen = _gen_dir(silver_dir, generation)
+    _write_subjects(read_subjects(spark, silver_dir), gen, 0)
+    records = read_records(spark, silver_dir).drop("_refresh", "bucket")
+    _write_records_and_tasks(spark, gen, 0, records, buckets)
+    _write_dual_mode(spark, gen, 0)
+    _commit(spark, silver_dir, generation, 0, state["consumed"])
+    return table_counts(spark, silver_dir)
 
 
 def rebuild_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -73,3 +73,16 @@ def test_table_helpers_round_trip(spark, tmp_path):
     assert merged.first().old_col is None
     tables.table_overwrite(new, str(tmp_path / "t1"))
     assert tables.table_scan(spark, str(tmp_path / "t1")).count() == 1
+
+
+def test_compaction_keeps_tables_and_later_refreshes(spark, tmp_path):
+    base = str(tmp_path)
+    bronze = _write_loads(spark, base, 1)
+    refine.rebuild_silver(spark, {rt: df.where(F.col("_version") <= 0) for rt, df in bronze.items()}, f"{base}/s")
+    before = _counts(refine.refresh_silver(spark, bronze, f"{base}/s"))
+    after = _counts(refine.compact_silver(spark, f"{base}/s"))
+    assert before == after
+    assert refine.current_state(spark, f"{base}/s")["refresh"] == 0
+    bronze = _write_loads(spark, base, 2)
+    incremental = _counts(refine.refresh_silver(spark, bronze, f"{base}/s"))
+    assert incremental == _counts(refine.rebuild_silver(spark, bronze, f"{base}/full"))
