@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--bronze", action="append", required=True, help="RecordType=path")
     r.add_argument("--silver", required=True)
     r.add_argument("--rebuild", action="store_true")
+    r.add_argument("--compact", action="store_true", help="fold committed refreshes into one generation afterwards")
     r.add_argument("--buckets", type=int, default=64)
 
     a = sub.add_parser("import-archive", help="import new CSV files of a sensor archive tree")
@@ -96,7 +97,10 @@ def main(argv: list[str] | None = None, spark=None) -> int:
             record_type, path = item.split("=", 1)
             bronze[record_type] = read_bronze(spark, path, record_type)
         job = refine.rebuild_silver if args.rebuild else refine.refresh_silver
-        job(spark, bronze, args.silver, args.buckets).show()
+        counts = job(spark, bronze, args.silver, args.buckets)
+        if args.compact:
+            counts = refine.compact_silver(spark, args.silver, args.buckets)
+        counts.show()
     elif args.command == "import-archive":
         from motionlake.plans.archive_import import import_archive
         from motionlake.sources.archive import scan_archive_tree
