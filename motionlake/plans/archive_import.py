@@ -7,10 +7,11 @@ Layout below ``lake_dir``:
 * ``import_reports/import_run=<r>/``         -- what a run reported per file
 
 A run writes its report, then its samples, then its manifest.  A file counts
-as imported when the prior import log or the manifest names it, or when its
-rows sit in a samples partition of a run that never wrote its manifest (a
-run that stopped between the two writes).  A rerun therefore adds no row,
-and a crash between the writes never duplicates data.
+as imported when the prior import log or the manifest names it.  A run that
+stopped between the two writes left samples without a manifest; the next run
+first records those files in the manifest under the stopped run's partition.
+A rerun therefore adds no row, and a crash between the writes never
+duplicates data.
 """
 
 from __future__ import annotations
@@ -39,25 +40,48 @@ def _run_partitions(spark, path: str) -> set[str]:
     return {n.split("=", 1)[1] for n in fs.list_names(spark, path) if n.startswith("import_run=")}
 
 
-def imported_paths(spark, lake_dir: str, prior_log: DataFrame | None) -> DataFrame:
-    """Every file path already imported (as ``source_path``), from all three
-    kinds of evidence."""
-    frames = []
-    if prior_log is not None:
-        frames.append(prior_log.select("source_path"))
+def adopt_orphaned_runs(spark, lake_dir: str) -> None:
+    """Record in the manifest the files of any run that wrote samples but
+    stopped before its manifest, under that run's own partition, so later
+    runs see them as committed without scanning their samples again.
+    Rewriting such a partition is idempotent."""
     manifest = f"{lake_dir}/import_manifest"
-    committed = _run_partitions(spark, manifest)
-    if committed:
-        frames.append(spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).select(F.col("file_path").alias("source_path")))
     samples = f"{lake_dir}/samples"
+    committed = _run_partitions(spark, manifest)
     written = set()
     for part in fs.list_names(spark, samples):
         if part.startswith("collection="):
             written |= _run_partitions(spark, f"{samples}/{part}")
     orphaned = sorted(written - committed)
-    if orphaned:
-        rows = spark.read.schema(SAMPLES_SCHEMA).parquet(samples).where(F.col("import_run").isin(orphaned))
-        frames.append(rows.select(F.concat("source_key", F.lit(".csv")).alias("source_path")).distinct())
+    if not orphaned:
+        return
+    rows = spark.read.schema(SAMPLES_SCHEMA).parquet(samples).where(F.col("import_run").isin(orphaned))
+    (
+        rows.select("source_key", "import_run")
+        .distinct()
+        .select(
+            F.concat("source_key", F.lit(".csv")).alias("file_path"),
+            "source_key",
+            F.current_timestamp().alias("imported_at"),
+            "import_run",
+        )
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("import_run")
+        .parquet(manifest)
+    )
+
+
+def imported_paths(spark, lake_dir: str, prior_log: DataFrame | None) -> DataFrame:
+    """Every file path already imported (as ``source_path``): named by the
+    prior import log or by the manifest (orphaned runs adopted first)."""
+    adopt_orphaned_runs(spark, lake_dir)
+    frames = []
+    if prior_log is not None:
+        frames.append(prior_log.select("source_path"))
+    manifest = f"{lake_dir}/import_manifest"
+    if _run_partitions(spark, manifest):
+        frames.append(spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).select(F.col("file_path").alias("source_path")))
     if not frames:
         return files_schema_empty(spark)
     out = frames[0]

@@ -108,6 +108,11 @@ def test_import_recovers_from_a_run_that_stopped_before_its_manifest(spark, tmp_
     report = archive_import.import_archive(files, lake, None).collect()
     assert {r.status for r in report} == {"skipped"}
     assert archive_import.read_samples(spark, lake).count() == before
+    manifest = spark.read.parquet(f"{lake}/import_manifest")
+    assert manifest.where(F.col("import_run") == "0000000000001-crashed").count() == 2
+    again = archive_import.import_archive(files, lake, None).collect()
+    assert {r.status for r in again} == {"skipped"}
+    assert archive_import.read_samples(spark, lake).count() == before
 
 
 def test_csv_scan_reads_one_layout_with_paths(spark, tmp_path):
