@@ -51,3 +51,13 @@ def test_key_queries_do_not_build_task_arrays(spark, data_root):
 def test_top_n_is_not_a_full_sort(spark, data_root):
     plan = _plan(analysis.longest_continuous_task(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "query", [analysis.continuous_task_counts, analysis.duration_stats_by_task, silver.silver_records, silver.record_task_counts]
+)
+def test_count_style_shuffles_carry_no_sensor_payload(spark, data_root, query):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("recorded_tasks" in line or "accelerometer_values" in line for line in exchanges)
