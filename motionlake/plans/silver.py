@@ -88,6 +88,7 @@ def dual_mode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_subjects_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subjects present in each record type."""
     # Deduplication does not change which keys exist, so the keys come from
     # the valid messages without shuffling the record payloads.
     return rec.distinct_subjects(inputs.all_valid(spark, tables_dir))
