@@ -37,7 +37,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, up to exponent n."""
     if len(_powers[0]) <= n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
@@ -122,7 +122,7 @@ def words(data: np.ndarray, at: np.ndarray, fold_case: bool = False, space: np.n
         stop[own - 1] = ~gap[own - 1]
         i, j = np.flatnonzero(begin), np.flatnonzero(stop) + 1
         if len(i):
-            power, inverse = _powers_to(max(_SEGMENT, len(part)))
+            power, inverse = powers_to(max(_SEGMENT, len(part)))
             total = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(values[part] * power[: len(part)], out=total[1:])
             names.append(mixed((total[j] - total[i]) * inverse[i] + (j - i).astype(np.uint64)))

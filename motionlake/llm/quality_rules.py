@@ -123,17 +123,21 @@ def group_sketches(measured: DataFrame, accuracy: int = 200) -> DataFrame:
     return measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
 
 
-def thresholds(sketches: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
-    """Limits per (lang, source) group, from the smallest level with enough documents."""
+def level_sketches(sketches: DataFrame) -> DataFrame:
+    """The groups' sketches merged for each level: 0 the group, 1 its language, 2 the corpus."""
+    null = F.lit(None).cast("string")
+    keys = [("lang", "source"), ("lang", null), (null, null)]
+    levels = F.array(*(F.struct(F.lit(k).alias("level"), F.col(a).alias("lang") if isinstance(a, str) else a.alias("lang"), F.col(b).alias("source") if isinstance(b, str) else b.alias("source")) for k, (a, b) in enumerate(keys)))
     names = [r.name for r in rules()]
-    merged = [F.kll_merge_agg_double(n).alias(n) for n in names]
-    by_lang = sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    overall = sketches.groupBy(F.lit(0).alias("one")).agg(*merged)
-    both = (
-        sketches.withColumn("one", F.lit(0)).alias("g")
-        .join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-        .join(overall.alias("c"), F.col("g.one") == F.col("c.one"))
-    )
+    rows = sketches.select(F.explode(levels).alias("key"), "n", *names)
+    return rows.groupBy("key").agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(n).alias(n) for n in names)).select("key.*", "n", *names)
+
+
+def thresholds(levels: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
+    """Limits per (lang, source) group, from the smallest level with enough documents."""
+    g, l, c = (levels.where(F.col("level") == k).alias(name) for k, name in enumerate("glc"))
+    # A corpus has one row at its level, which every group matches.
+    both = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(c, F.col("g.level") + 2 == F.col("c.level"))
     out = [F.col("g.lang").alias("lang"), F.col("g.source").alias("source")]
     for r in rules():
         sketch = F.when(F.col("g.n") >= min_documents, F.col(f"g.{r.name}")).when(F.col("l.n") >= min_documents, F.col(f"l.{r.name}")).otherwise(F.col(f"c.{r.name}"))
@@ -152,7 +156,9 @@ def quality_verdicts(documents: DataFrame, reach: float = 3.0, min_documents: in
     gives an empty result.
     """
     measured = written(measures(documents).withColumn("base_failed", base_failed()), "quality-measures")
-    limits = thresholds(group_sketches(measured.where(~F.col("base_failed"))), reach, min_documents)
+    # One row a group and level: stored in one file, and read without a shuffle.
+    levels = written(level_sketches(group_sketches(measured.where(~F.col("base_failed")))).coalesce(1), "quality-sketches")
+    limits = thresholds(levels, reach, min_documents)
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     good = F.lit(True)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.llm import language_id, quality_rules, secret_scan, sequence_packing, source_mix, toxicity
+from motionlake.llm import language_id, quality_rules, secret_scan, sequence_packing, source_mix, substring_dedup, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    out = substring_dedup.remove_repeats(documents(spark, tables_dir))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def mixture_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture of all sources takes."""
     return source_mix.mixture_plan(documents(spark, tables_dir))

@@ -29,7 +29,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _ship_code(context: SparkContext) -> None:
+def ship_code(context: SparkContext) -> None:
     """Send this package to the executors, once for each application.
 
     They then need no installation of it.  A package that itself came in an
@@ -44,5 +44,5 @@ def _ship_code(context: SparkContext) -> None:
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package present on the executors."""
-    _ship_code(df.sparkSession.sparkContext)
+    ship_code(df.sparkSession.sparkContext)
     return df.mapInArrow(function, schema)
