@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.llm import language_id, quality_rules, secret_scan, sequence_packing, source_mix, substring_dedup, toxicity
+from motionlake.llm import jaccard_join, language_id, quality_rules, secret_scan, sequence_packing, source_mix, substring_dedup, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(documents(spark, tables_dir), jaccard_join.Similar(shingle=3, percent=90))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, by profiles of the documents with a known one."""
     docs = documents(spark, tables_dir)
