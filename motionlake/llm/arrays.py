@@ -160,6 +160,13 @@ def within_text(text: np.ndarray, n: int) -> np.ndarray:
     return text[:m] == text[n - 1 :] if m > 0 else np.zeros(0, bool)
 
 
+def bucket_parts(name: np.ndarray, buckets: int) -> tuple[list[int], np.ndarray]:
+    """The buckets that sorted names fall into, and where each but the first starts."""
+    bucket = ((name >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+    return bucket[np.concatenate([[0], cuts])].tolist() if len(name) else [], cuts
+
+
 def distinct(x: np.ndarray) -> np.ndarray:
     """The distinct values in order, by sorting, which suits many distinct integers."""
     x = np.sort(x)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.llm.arrays import distinct, mixed, sequences, slices, text_bytes, words
+from motionlake.llm.arrays import bucket_parts, distinct, mixed, sequences, slices, text_bytes, words
 from motionlake.llm.components import connected_components
 from motionlake.llm.store import ship_code, written
 
@@ -69,10 +69,6 @@ def shingle_sets(text: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
-def _edges(buckets: int) -> np.ndarray:
-    return np.array([(k << 64) // buckets for k in range(buckets)] , np.uint64)
-
-
 def _short(name: np.ndarray) -> np.ndarray:
     """Four bytes of a name; within a bucket few names agree in them, and those that
     do merely count as shared."""
@@ -81,8 +77,9 @@ def _short(name: np.ndarray) -> np.ndarray:
 
 def _ask(chunk: pa.Table, how: Similar, buckets: int) -> pa.Table:
     name = distinct(np.concatenate([*shingle_sets(chunk.column("text").combine_chunks(), how.shingle), np.zeros(0, np.uint64)]))
-    parts = np.split(name, np.searchsorted(name, _edges(buckets)[1:]))
-    rows = [{"to": k, "chunk": chunk.column("chunk")[0].as_py(), "names": _short(p).tobytes()} for k, p in enumerate(parts) if len(p)]
+    own, cuts = bucket_parts(name, buckets)
+    number = chunk.column("chunk")[0].as_py()
+    rows = [{"to": k, "chunk": number, "names": _short(p).tobytes()} for k, p in zip(own, np.split(name, cuts), strict=False)]
     return pa.Table.from_pylist(rows, _ASKED)
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.llm.arrays import distinct, mixed, powers_to, sequences, slices, text_bytes, words
+from motionlake.llm.arrays import bucket_parts, distinct, mixed, powers_to, sequences, slices, text_bytes, words
 from motionlake.llm.store import ship_code
 
 WINDOW = 13
@@ -133,10 +133,10 @@ def _mail(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
 
 def _to_buckets(chunk: pa.Table, name: np.ndarray, doc: np.ndarray, buckets: int) -> pa.Table:
     """Names in order, and their documents if any, a row for each bucket."""
-    edges = np.searchsorted(name, np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64))
-    docs = np.split(doc, edges) if len(doc) else [doc] * buckets
+    own, cuts = bucket_parts(name, buckets)
+    docs = np.split(doc, cuts) if len(doc) else [doc] * len(own)
     number = chunk.column("chunk")[0].as_py()
-    return _mail([(k, number, n, d) for k, (n, d) in enumerate(zip(np.split(name, edges), docs, strict=True))])
+    return _mail([(k, number, n, d) for k, n, d in zip(own, np.split(name, cuts), docs, strict=False)])
 
 
 def _read(mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
