@@ -24,7 +24,11 @@ def parse_record(value: Column, record_type: str, fields: list[str] | None = Non
     schema = RECORD_SCHEMA_OF_TYPE[record_type]
     if fields is not None:
         schema = T.StructType([schema[f] for f in fields])
-    return F.from_json(decode_utf8(value), schema, {"mode": "PERMISSIVE"})
+    # As the only element of an array, an object with text after it is no record.
+    text = F.trim(decode_utf8(value), F.lit(" \t\r\n"))
+    closed = F.when(F.endswith(text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(closed, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def task_count(tasks: Column) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer text: optional minus sign, then decimal digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A finite decimal number text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.  'NaN', 'Infinity' and
 # empty text are not numbers here.
-NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_utf8(binary: Column) -> Column:

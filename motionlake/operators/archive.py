@@ -181,9 +181,9 @@ def trial_stats(rows: DataFrame) -> DataFrame:
 
 
 def trial_max_gap(rows: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
-    """Per file with integer timestamps: the largest gap between neighbouring
-    timestamps in time order (0 for repeats, null with fewer than two)."""
-    ts = rows.select("source_key", integer_text(F.col("timestamp")).alias("ts")).where(F.col("ts").isNotNull())
+    """Per file with data rows: the largest gap between neighbouring
+    integer timestamps in time order (0 for repeats, null with fewer than two)."""
+    ts = rows.select("source_key", integer_text(F.col("timestamp")).alias("ts"))
     return largest_gap(ts, ["source_key"], "ts", bucket_ms).withColumnRenamed("gap", "max_gap_ms")
 
 

@@ -12,7 +12,8 @@ from motionlake.functions.text import floor_div
 def largest_gap(df: DataFrame, keys: list[str], ts: str, bucket: int) -> DataFrame:
     """Per group of ``keys``: the largest difference between neighbouring
     values of the integer column ``ts`` in sorted order (0 when values only
-    repeat, null with fewer than two rows), and ``n`` rows.
+    repeat, null with fewer than two of them), and their number ``n``.  Null
+    values count for nothing, but a group with only such values is kept.
 
     No window ever holds a whole group.  Repeated values collapse first (a
     partial aggregate), then the distinct values are cut into buckets of
@@ -21,7 +22,7 @@ def largest_gap(df: DataFrame, keys: list[str], ts: str, bucket: int) -> DataFra
     over the per-bucket minimum and maximum (one row per bucket) yields the
     gaps between buckets.  A group holding a huge share of all rows is
     therefore spread over many small window groups."""
-    distinct = df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = df.groupBy(*keys, ts).agg(F.count(ts).alias("_c"))
     bucketed = distinct.withColumn("_b", floor_div(F.col(ts), bucket))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts)
     gaps = bucketed.select(*keys, "_b", ts, "_c", F.try_subtract(F.col(ts), F.lag(ts).over(in_bucket)).alias("_g"))

@@ -97,13 +97,13 @@ def explode_tasks(records: DataFrame, record_type: str, carry: tuple[str, ...] =
 
 
 def record_digest(records: DataFrame) -> F.Column:
-    """A 128-bit fingerprint of a record's ten fields: two 64-bit xxHash
-    values with different seeds.  Equal records always share it; for a
-    billion distinct records the chance that any two share it is about 1 in
-    10^20, so it stands in for the payload in deduplication state and
-    anti-joins, and tells apart records that share their keys."""
-    cols = [F.col(f) for f in RECORD_FIELDS]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("record"), *cols).alias("h2"))
+    """SHA-256 of a record's ten fields, written out with their names and nulls.
+
+    Records that differ in any field have different digests, also where a value
+    stands in another field or an array is empty instead of null, so the digest
+    stands in for the payload in deduplication state and anti-joins."""
+    text = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(text, 256))
 
 
 def subjects_table(valid: DataFrame) -> DataFrame:

@@ -56,14 +56,21 @@ _TIE_BREAK = ["subject_id", "record_id", "task_pos"] + [
 ]
 
 
+def _durations_with_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Durations of all received tasks; a redelivered one cannot change an extreme,
+    so nothing needs a shuffle."""
+    valid = inputs.valid(spark, tables_dir, CONTINUOUS_FEED, keep=())
+    return profile.task_duration(rec.explode_tasks(valid, CONTINUOUS).select(*CONTINUOUS_TASK_COLUMNS))
+
+
 def longest_continuous_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous task row with the greatest duration; ties go to the smallest keys."""
-    return profile.extreme_row(continuous_task_durations(spark, tables_dir), "duration_ms", True, _TIE_BREAK)
+    return profile.extreme_row(_durations_with_repeats(spark, tables_dir), "duration_ms", True, _TIE_BREAK)
 
 
 def shortest_continuous_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous task row with the least duration, negatives included."""
-    return profile.extreme_row(continuous_task_durations(spark, tables_dir), "duration_ms", False, _TIE_BREAK)
+    return profile.extreme_row(_durations_with_repeats(spark, tables_dir), "duration_ms", False, _TIE_BREAK)
 
 
 def _slim_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,7 +209,7 @@ FROM csv_rows GROUP BY source_key
 TRIAL_MAX_GAP_SQL = ARCHIVE_CTES + f""",
 ts AS (SELECT source_key, {integer_of('timestamp')} AS ts FROM csv_rows),
 gaps AS (
-  SELECT source_key, ts - lag(ts) OVER (PARTITION BY source_key ORDER BY ts) AS gap FROM ts WHERE ts IS NOT NULL
+  SELECT source_key, ts - lag(ts) OVER (PARTITION BY source_key ORDER BY ts NULLS LAST) AS gap FROM ts
 )
 SELECT source_key, max(gap) AS max_gap_ms FROM gaps GROUP BY source_key
 """

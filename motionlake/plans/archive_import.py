@@ -34,8 +34,6 @@ SAMPLES_SCHEMA = (
     "x string, y string, z string, timestamp string, collection string, import_run string"
 )
 MANIFEST_SCHEMA = "file_path string, source_key string, imported_at timestamp, import_run string"
-# Largest number of pending paths shipped to every task (about 40 MB).
-BROADCAST_PATHS = 500_000
 
 
 def _run_partitions(spark, path: str) -> set[str]:
@@ -119,13 +117,10 @@ def import_archive(files: DataFrame, lake_dir: str, prior_log: DataFrame | None
     report.write.mode("overwrite").parquet(report_path)
     processed = spark.read.parquet(report_path).where(F.col("status") == "processed")
 
-    # Only the pending files' contents are needed.  Their paths are broadcast
-    # when their count is known to be small, so the archive's contents are
-    # filtered where they are read and never shuffled; a large backfill falls
-    # back to a shuffled semi join.
+    # Only the pending files' contents are needed.  Their paths are a stored
+    # table, so Spark knows its size and chooses the join by it.
     paths = processed.select(F.concat("source_key", F.lit(".csv")).alias("file_path"))
-    small = processed.count() <= BROADCAST_PATHS
-    todo = listing.join(F.broadcast(paths) if small else paths, "file_path", "left_semi")
+    todo = listing.join(paths, "file_path", "left_semi")
     (
         sample_rows(todo)
         .withColumn("import_run", F.lit(run_id))

@@ -31,7 +31,7 @@ def slim_records(spark: SparkSession, tables_dir: str, feed: str, *cols) -> Data
     """Distinct valid records of one feed reduced to ``cols`` (column names or
     expressions over the ten record fields).
 
-    Records are told apart by their 128-bit digest over all ten fields, taken
+    Records are told apart by their digest over all ten fields, taken
     before the projection, so two records that differ only in their sensor
     strings stay two rows, while the deduplication shuffle moves the digest
     and the projected columns instead of the record payload."""

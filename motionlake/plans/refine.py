@@ -53,7 +53,7 @@ SUBJECTS_SCHEMA = "subject_id string, name string, diagnosis string, birth_year
 RECORDS_SCHEMA = (
     "subject_id string, record_id string, name string, birth_year int, illness_start_year int, "
     "diagnosis string, gender string, dominant_hand string, record_added_on string, "
-    f"recorded_tasks array<{UNIFIED_TASK}>, digest struct<h1:bigint,h2:bigint>, _refresh bigint, record_type string, bucket int"
+    f"recorded_tasks array<{UNIFIED_TASK}>, digest binary, _refresh bigint, record_type string, bucket int"
 )
 TASKS_SCHEMA = (
     "subject_id string, record_id string, task_pos int, accelerometer_filename string, "
@@ -88,7 +88,8 @@ def distinct_records(bronze: DataFrame, record_type: str) -> DataFrame:
     """Distinct valid records of one bronze table with their digest and the
     task array in the shape shared by both record types."""
     valid = rec.valid_records(bronze.select(*RECORD_FIELDS), record_type)
-    distinct = valid.withColumn("digest", record_digest(valid)).dropDuplicates(["record_type", "digest"])
+    distinct = valid.dropDuplicates()
+    distinct = distinct.withColumn("digest", record_digest(distinct))
     return distinct.withColumn("recorded_tasks", _unified_tasks(record_type))
 
 
@@ -115,8 +116,8 @@ def current_state(spark: SparkSession, silver_dir: str) -> dict | None:
     return None if text is None else json.loads(text)
 
 
-def _commit(spark: SparkSession, silver_dir: str, generation: str, refresh: int, consumed: dict[str, int]) -> None:
-    state = {"generation": generation, "refresh": refresh, "consumed": consumed}
+def _commit(spark: SparkSession, silver_dir: str, generation: str, refresh: int, consumed: dict[str, int], buckets: int) -> None:
+    state = {"generation": generation, "refresh": refresh, "consumed": consumed, "buckets": buckets}
     fs.write_text(spark, _current_path(silver_dir), json.dumps(state))
 
 
@@ -152,14 +153,13 @@ def _apply(
 
     records = rec.union_records(*new_records)
     if refresh > 0:
-        # The bucket is a function of the subject, so joining on it too lets
-        # Spark prune the stored records to the buckets this refresh touches.
+        # Only the digests of the stored records are read.
         seen = _records(spark, gen, refresh - 1).select("record_type", "bucket", "digest")
         keyed = records.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
         records = keyed.join(seen, ["record_type", "bucket", "digest"], "left_anti").drop("bucket")
     _write_records_and_tasks(spark, gen, refresh, records, buckets)
     _write_dual_mode(spark, gen, refresh)
-    _commit(spark, silver_dir, generation, refresh, consumed)
+    _commit(spark, silver_dir, generation, refresh, consumed, buckets)
 
 
 def _write_subjects(subjects: DataFrame, gen: str, refresh: int) -> None:
@@ -213,7 +213,7 @@ def compact_silver(spark: SparkSession, silver_dir: str, buckets: int = DEFAULT_
     records = read_records(spark, silver_dir).drop("_refresh", "bucket")
     _write_records_and_tasks(spark, gen, 0, records, buckets)
     _write_dual_mode(spark, gen, 0)
-    _commit(spark, silver_dir, generation, 0, state["consumed"])
+    _commit(spark, silver_dir, generation, 0, state["consumed"], buckets)
     return table_counts(spark, silver_dir)
 
 
@@ -228,11 +228,12 @@ def rebuild_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir
 
 def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bring silver up to date with the bronze loads added since the last
-    committed refresh; the first refresh is a rebuild."""
+    committed refresh; the first refresh is a rebuild, and only then does
+    ``buckets`` matter: later ones keep the number stored with the tables."""
     state = current_state(spark, silver_dir)
     if state is None:
         return rebuild_silver(spark, bronze, silver_dir, buckets)
-    _apply(spark, bronze, silver_dir, state["generation"], state["refresh"] + 1, state["consumed"], buckets)
+    _apply(spark, bronze, silver_dir, state["generation"], state["refresh"] + 1, state["consumed"], state["buckets"])
     return table_counts(spark, silver_dir)
 
 
@@ -271,20 +272,19 @@ def read_dual_mode(spark: SparkSession, silver_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{gen}/dual_mode_records").where(F.col("_refresh") == F.lit(k)).drop("_refresh")
 
 
-def subject_records(spark: SparkSession, silver_dir: str, subject_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def subject_records(spark: SparkSession, silver_dir: str, subject_id: str) -> DataFrame:
     """One subject's stored records; the bucket filter prunes folders."""
-    records = read_records(spark, silver_dir)
+    records, buckets = read_records(spark, silver_dir), current_state(spark, silver_dir)["buckets"]
     return records.where(
         (F.col("bucket") == subject_bucket(F.lit(subject_id), buckets)) & (F.col("subject_id") == F.lit(subject_id))
     ).select("record_type", *SCALAR_FIELDS, task_count(F.col("recorded_tasks")).alias("n_tasks"))
 
 
-def record_tasks(
-    spark: SparkSession, silver_dir: str, subject_id: str, record_id: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def record_tasks(spark: SparkSession, silver_dir: str, subject_id: str, record_id: str) -> DataFrame:
     """One record's stored tasks, of both record types; the bucket filter
     prunes folders and the sorted files let Parquet statistics skip the rest."""
     gen, k = _committed(spark, silver_dir)
+    buckets = current_state(spark, silver_dir)["buckets"]
     tasks = spark.read.schema(TASKS_SCHEMA).parquet(f"{gen}/tasks")
     return tasks.where(
         (F.col("_refresh") <= F.lit(k))

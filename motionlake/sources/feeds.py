@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.schemas import FEED_SCHEMA, FEED_TABLES
+from motionlake.sources import fs
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -27,16 +28,17 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def stream_feed_files(spark: SparkSession, tables_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed table folder read as a file stream: every file that lands in it
-    becomes part of a micro-batch, existing files included."""
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(FEED_SCHEMA)
-        .option("pathGlobFilter", f"{FEED_TABLES[feed]}.parquet")
-    )
+    """A feed table read as a file stream: every file that lands in its folder
+    becomes part of a micro-batch, existing files included.  A table that is a
+    single file is picked out of the folder around it."""
+    path = table_path(tables_dir, FEED_TABLES[feed])
+    reader = spark.readStream.format("parquet").schema(FEED_SCHEMA)
+    if not fs.is_directory(spark, path):
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(tables_dir.rstrip("/"))
+    return reader.load(path)
 
 
 def stream_source(spark: SparkSession, fmt: str, options: dict[str, str], path: str | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def test_trial_stats_and_max_gap(spark):
     assert (s0.n, s0.min_ts, s0.max_ts, s0.mean_x, s0.mean_y) == (3, 1000, 1060, 3.0, 4.0)
     assert stats["c/p/k/p-k-accelerometer-1"].min_ts is None
     gaps = {r.source_key: r.max_gap_ms for r in arc.trial_max_gap(rows).collect()}
-    assert gaps == {"c/p/k/p-k-accelerometer-0": 60, "c/p/k/p-k-accelerometer-2": None}
+    assert gaps == {"c/p/k/p-k-accelerometer-0": 60, "c/p/k/p-k-accelerometer-1": None, "c/p/k/p-k-accelerometer-2": None}
 
 
 def _import_log(spark, paths):

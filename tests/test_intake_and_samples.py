@@ -11,6 +11,8 @@ BODIES = [
     (3, "boundary", '--boundary\nContent-Disposition: form-data; name="Continuous-Record-Body"\n\n{"c": 3}\n--boundary--'),
     (4, "boundary", '--boundary\nContent-Disposition: form-data; name="continuous-record-body"\n\n{"d": 4'),
     (5, "boundary", ""),
+    (7, '"q-1"', '--q-1\r\nContent-Disposition: form-data; name="continuous-record-body"\r\n\r\n{"f": 6}\r\n--q-1--'),
+    (8, "abc", '--abc\nContent-Disposition: form-data; name="continuous-record-body"\n\n--abc--'),
     (6, "boundary", '--boundary\nContent-Disposition: form-data; name="other"\n\n{"e": 5}\n--boundary--'),
 ]
 
@@ -28,6 +30,8 @@ def test_multipart_routing(spark):
     assert got[4] == ("Continuo", '{"d": 4')
     assert got[5] == (None, None)
     assert got[6] == (None, '{"e": 5}')
+    assert got[7] == ("Continuo", '{"f": 6}')
+    assert got[8] == ("Continuo", "")
 
 
 def _tasks(spark, acc_strings):

@@ -1,8 +1,14 @@
 """Parsing, validation, deduplication and task explosion on made-up messages."""
 
+import json
+
+from pyspark.sql import functions as F
+
+from motionlake.functions.records import parse_record
+from motionlake.functions.text import integer_text
 from motionlake.operators import profile
 from motionlake.operators import records as rec
-from motionlake.schemas import AMBULATORY, CONTINUOUS
+from motionlake.schemas import AMBULATORY, CONTINUOUS, CONTINUOUS_RECORD
 from tests.builders import feed, record, task
 
 
@@ -126,20 +132,46 @@ def test_dual_mode_and_shared_ids(spark):
 
 
 def test_worked_example_of_one_continuous_record(spark):
-    # A made-up continuous record of nine timed tasks.
-    durations = [9220, 6427, 16119, 6807, 9432, 15308, 15652, 5837, 4540]
-    codes = ["SN", "SD", "SD", "TB", "SD", "SN", "SD", "SD", "SD"]
-    start = 1_700_000_000_000
-    tasks = [task(c, starts=start + 100_000 * i, ends=start + 100_000 * i + d) for i, (c, d) in enumerate(zip(codes, durations))]
+    # A made-up continuous record of six timed tasks.
+    durations = [4100, 12750, 800, 9990, 30200, 5050]
+    codes = ["TB", "CB", "TB", "SN", "TB", "CB"]
+    start = 1_770_000_000_000
+    tasks = [task(c, starts=start + 60_000 * i, ends=start + 60_000 * i + d) for i, (c, d) in enumerate(zip(codes, durations))]
     records = rec.dedup_records(rec.valid_records(parsed(spark, [record(tasks=tasks)]), CONTINUOUS))
     rows = profile.task_duration(rec.explode_tasks(records, CONTINUOUS))
     assert [r.duration_ms for r in rows.orderBy("task_pos").collect()] == durations
     keys = ["subject_id", "record_id", "task_pos"]
     longest = profile.extreme_row(rows, "duration_ms", True, keys).first()
     shortest = profile.extreme_row(rows, "duration_ms", False, keys).first()
-    assert (longest.task_id, longest.task_pos, longest.duration_s) == ("SD", 2, 16.119)
-    assert (shortest.task_id, shortest.task_pos, shortest.duration_s) == ("SD", 8, 4.54)
+    assert (longest.task_id, longest.task_pos, longest.duration_s) == ("TB", 4, 30.2)
+    assert (shortest.task_id, shortest.task_pos, shortest.duration_s) == ("TB", 2, 0.8)
     described = {r.column: r for r in profile.describe_columns(rows, ["task_id"]).collect()}["task_id"]
-    assert (described["count"], described["unique"], described["top"], described["freq"]) == (9, 3, "SD", 6)
+    assert (described["count"], described["unique"], described["top"], described["freq"]) == (6, 3, "TB", 3)
     counts = [(r.task_id, r.n) for r in profile.value_counts(rows, "task_id").collect()]
-    assert counts == [("SD", 6), ("SN", 2), ("TB", 1)]
+    assert counts == [("TB", 3), ("CB", 2), ("SN", 1)]
+
+
+def test_digest_tells_apart_values_that_moved_or_vanished(spark):
+    """Made-up records: one value moves to a neighbouring field, an array is empty instead of null."""
+    schema = CONTINUOUS_RECORD
+    blank = dict.fromkeys(schema.fieldNames()) | {"subject_id": "s", "record_id": "r"}
+    one = lambda **t: [dict.fromkeys(schema["recorded_tasks"].dataType.elementType.fieldNames()) | t]
+    rows = [
+        blank | {"gender": "R"}, blank | {"dominant_hand": "R"}, blank, blank | {"recorded_tasks": []},
+        blank | {"recorded_tasks": one(accelerometer_values="v")}, blank | {"recorded_tasks": one(gyroscope_values="v")},
+    ]
+    records = spark.createDataFrame(rows * 2, schema)
+    assert records.select(rec.record_digest(records).alias("d")).distinct().count() == 6
+
+
+def test_text_around_an_object_makes_no_record(spark):
+    text = json.dumps(record("s1", "r1"))
+    bad = [text + " trailing", text + text, text + "," + text, "[" + text + "]", text + "]"]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate([text, f" {text}\n", *bad])], "i int, value binary")
+    out = rows.select("i", parse_record(F.col("value"), CONTINUOUS).alias("r")).orderBy("i").select("r.record_id").collect()
+    assert [r.record_id for r in out] == ["r1", "r1"] + [None] * len(bad)
+
+
+def test_integer_text_ends_with_its_digits(spark):
+    rows = spark.createDataFrame([("123",), ("123\n",), ("-5",)], "t string")
+    assert [r[0] for r in rows.select(integer_text(F.col("t"))).collect()] == [123, None, -5]

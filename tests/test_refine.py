@@ -86,3 +86,15 @@ def test_compaction_keeps_tables_and_later_refreshes(spark, tmp_path):
     bronze = _write_loads(spark, base, 2)
     incremental = _counts(refine.refresh_silver(spark, bronze, f"{base}/s"))
     assert incremental == _counts(refine.rebuild_silver(spark, bronze, f"{base}/full"))
+
+
+def test_later_refreshes_and_lookups_use_the_stored_bucket_count(spark, tmp_path):
+    base = str(tmp_path)
+    refine.rebuild_silver(spark, _write_loads(spark, base, 0), f"{base}/silver", buckets=16)
+    before = refine.read_records(spark, f"{base}/silver").count()
+    refine.refresh_silver(spark, _write_loads(spark, base, 0), f"{base}/silver", buckets=5)
+    again = _bronze(spark, f"{base}/c", LOADS[0][0], CONTINUOUS, 1)
+    refine.refresh_silver(spark, {CONTINUOUS: again}, f"{base}/silver", buckets=5)
+    assert refine.read_records(spark, f"{base}/silver").count() == before == 3
+    assert [r.record_id for r in refine.subject_records(spark, f"{base}/silver", "s2").collect()] == ["r2"]
+    assert refine.record_tasks(spark, f"{base}/silver", "s2", "r2").count() == 1
