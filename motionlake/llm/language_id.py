@@ -79,7 +79,7 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, max_documen
     known = labelled.where(F.col("lang").isNotNull())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= max_documents).select("doc_id").distinct()
-    sample = known.join(chosen, "doc_id", "left_semi").select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = map_arrow(sample, _count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("place", place).where(F.col("place") <= size).collect()
