@@ -25,12 +25,19 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
+# Documents that one task puts in order, on average.
+BUCKET_DOCUMENTS = 5_000
 # The draw's resolution, and the number of rows of the table that it looks sources up in.
 CELLS = 1 << 16
 # Multipliers of the permutations x -> (p * x + shift) mod n; one that does not divide n is taken.
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
 
 
+def _key() -> F.Column:
+    """Where a document lies in its source; only repeated rows share a key."""
+    return F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string"))
+
+
 def with_sizes(documents: DataFrame) -> DataFrame:
     """The documents with their number of words as ``size`` (null text: 0)."""
     return documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
@@ -97,21 +104,22 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
 
 def placed(sizes: DataFrame, targets: DataFrame, n_documents: int) -> DataFrame:
-    """``sizes`` (row, source, size) with the source's number and the position of each document's first word in it.
+    """``sizes`` (row, key, source, size) with the source's number and the position of each document's first word in it.
 
-    Positions are summed up within buckets and then over the buckets, so no task
-    sorts a whole source.
+    Documents lie in the order of their keys, which are hashes of their contents:
+    neither files nor cluster settings change the mixture.  Positions are summed up
+    within buckets and then over the buckets, so no task sorts a whole source.
     """
-    buckets = 1 + n_documents // 50_000
+    buckets = 1 + n_documents // BUCKET_DOCUMENTS
     same = F.col("source").eqNullSafe(F.col("_source"))
     own = sizes.join(targets.select(F.col("source").alias("_source"), "number", "source_size", "target"), same).drop("_source")
-    own = own.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
-    earlier = Window.partitionBy("number", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    own = own.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    earlier = Window.partitionBy("number", "bucket").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, -1)
     own = own.withColumn("inside", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = own.groupBy("number", "bucket").agg(F.sum("size").alias("n"))
     offsets = totals.select("number", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return own.join(offsets, ["number", "bucket"]).withColumn("position", F.col("inside") + F.col("offset")).drop("bucket", "inside", "offset")
+    return own.join(offsets, ["number", "bucket"]).withColumn("position", F.col("inside") + F.col("offset")).drop("key", "bucket", "inside", "offset")
 
 
 def _parts(places: DataFrame, block_words: int) -> DataFrame:
@@ -132,7 +140,8 @@ def mixture_plan(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     takes of it, repeats counted.  The result is the same on every run.
     """
     plain = documents.select(F.col("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    sizes = written(with_sizes(plain).drop("text").withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
+    keyed = with_sizes(plain).withColumns({"row": F.monotonically_increasing_id(), "key": _key()})
+    sizes = written(keyed.drop("text"), "mix-sizes")
     targets = written(source_targets(sizes), "mix-targets")
     places = written(placed(sizes, targets, sizes.count()), "mix-places")
     times = drawn_blocks(targets, block_words, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
@@ -148,8 +157,9 @@ def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, se
     without a word belong to no block and are kept once.  ``n_chars``, if there
     is one, follows the text.
     """
-    stored = written(with_sizes(documents).withColumnRenamed("size", "_size").withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    sizes = stored.select(F.col("_row").alias("row"), F.col("source").cast("string").alias("source"), F.col("_size").alias("size"))
+    keyed = with_sizes(documents).withColumnRenamed("size", "_size").withColumns({"_row": F.monotonically_increasing_id(), "_key": _key()})
+    stored = written(keyed, "mix-documents")
+    sizes = stored.select(F.col("_row").alias("row"), F.col("_key").alias("key"), F.col("source").cast("string").alias("source"), F.col("_size").alias("size"))
     targets = written(source_targets(sizes), "mix-targets")
     places = written(placed(sizes, targets, sizes.count()), "mix-places")
     drawn = _parts(places, block_words).join(drawn_blocks(targets, block_words, seed), ["number", "block"])

@@ -107,3 +107,12 @@ def test_mixed_texts_hold_the_drawn_words(spark):
     total = sum(len(plain.words(r.text)) for r in out)
     assert total == pytest.approx(60 * 40, abs=5 * 16)
     assert source_mix.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_mixture_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(i // 2, "w " * (i % 50), f"s{i % 3}") for i in range(300)]
+    plans = []
+    for given, parts in ((rows, 1), (rows[::-1], 7)):
+        docs = spark.createDataFrame(given, "doc_id long, text string, source string").repartition(parts)
+        plans.append(sorted(tuple(r) for r in source_mix.mixture_plan(docs, block_words=16).collect()))
+    assert plans[0] == plans[1]
