@@ -29,8 +29,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # A character that is a token of its own wherever spaces surround it.
 _MARK = "\x01"
-_CACHE_WORDS = 2_000_000
-_SLOTS = 1 << 22
+_CACHE_WORDS = 500_000
+_SLOTS = 1 << 21
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
 
@@ -61,7 +61,7 @@ class WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.name, self.word = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int64)
+        self.name, self.word = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32)
         self.others: dict[int, int] = {}
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -82,7 +82,7 @@ class WordIds:
     def _words(self, found: Words, data: np.ndarray) -> np.ndarray:
         """The number of each word in this store, new words added."""
         slot = (found.name & np.uint64(_SLOTS - 1)).astype(np.int64)
-        known = np.where(self.name[slot] == found.name, self.word[slot], -1)
+        known = np.where(self.name[slot] == found.name, self.word[slot], -1).astype(np.int64)
         rest = np.flatnonzero(known < 0)
         if not len(rest):
             return known
@@ -130,7 +130,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, capacity: in
     encoder, task = _encoder(tokenizer_json), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
     for batch in batches:
-        for i, j in slices(batch.column("text"), 1 << 22):
+        for i, j in slices(batch.column("text"), 1 << 20):
             ids, at = encoder.encode(batch.column("text").slice(i, j - i))
             rows = []
             for doc, a, b in zip(batch.column("doc_id").slice(i, j - i).to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):

@@ -24,6 +24,8 @@ from motionlake.llm.store import map_arrow
 BREAKS = SPACE | np.isin(np.arange(256), list(b"""!"#$%&()*+,./:;<=>?@[]^_`{|}~-"""))
 # Words also count by their first bytes: inflected languages have many forms of one insult.
 STEMS = (4, 5, 6)
+# Text handled at once; its features take many times as much memory.
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def features(data: np.ndarray, at: np.ndarray, buckets: int) -> tuple[np.ndarray
 
 def _features(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i, j in slices(batch.column("text")):
+        for i, j in slices(batch.column("text"), SLICE_BYTES):
             part = batch.slice(i, j - i)
             owner, bucket = features(*text_bytes(part.column("text")), buckets)
             both = distinct(owner * buckets + bucket)
@@ -119,7 +121,7 @@ def _score(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...], model, buck
     table = np.zeros(buckets + 1, np.float32)
     table[own] = weight
     for batch in batches:
-        for i, j in slices(batch.column("text")):
+        for i, j in slices(batch.column("text"), SLICE_BYTES):
             part = batch.slice(i, j - i)
             owner, bucket = features(*text_bytes(part.column("text")), buckets)
             counts = np.flatnonzero(table[bucket])
