@@ -14,7 +14,8 @@ rare shingles to frequent ones:
 3. Documents that a chain of keys connects form a block.  All similar pairs lie
    within blocks, where sets are compared in full, starting from one document and
    going on from those found similar; a document that is reached is not compared
-   again.
+   again.  A block too large for one task is compared in parts, and then what its
+   largest component lacks is compared with every part.
 
 Documents with equal sets are one document until the result.
 """
@@ -35,6 +36,8 @@ from motionlake.llm.store import ship_code, written
 CHUNK_BYTES = 16 << 20
 # Shingles that fewer chunks have are keys by themselves.
 FREQUENT = 4
+# Shingles compared in one task; larger blocks are dealt over several.
+TASK_SHINGLES = 1 << 21
 
 ASKED = "to long, chunk long, names binary"
 _ASKED = pa.schema([("to", pa.int64()), ("chunk", pa.int64()), ("names", pa.binary())])
@@ -177,6 +180,47 @@ def _linked(block: pa.Table, how: Similar) -> pa.Table:
     return pa.table({"rep": ids, "component": least[component]})
 
 
+def _compared(shingles: DataFrame, places: DataFrame, how: Similar) -> DataFrame:
+    """(rep, component) of the documents that ``places`` brings together."""
+    tasks = shingles.join(places, "doc_id").groupBy("block", "part", "chunk")
+    return tasks.applyInArrow(lambda block: _linked(block, how), "rep long, component long")
+
+
+def linked_documents(first: DataFrame, blocks: DataFrame, how: Similar) -> DataFrame:
+    """(rep, component) of the documents that are similar to others of their block.
+
+    first: doc_id, size and shingles.  blocks: doc_id and block, the least doc_id of it.
+
+    A large block is dealt into parts by hash, its least document into all of them, so
+    that the copies of one text are linked across parts.  Documents outside the
+    largest component then form chunks, and every chunk meets every part: all pairs
+    but those within the largest component are compared, each in a task of bounded size.
+    """
+    sized = first.select("doc_id", "size").join(blocks, "doc_id")
+    tasks = F.ceil(F.sum("size") / TASK_SHINGLES)
+    placed = written(sized.join(sized.groupBy("block").agg(tasks.alias("parts")), "block"), "blocks")
+    part, every_part = F.pmod(F.xxhash64("doc_id"), "parts"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    to = F.when(F.col("doc_id") == F.col("block"), every_part).otherwise(F.array(part))
+    places = placed.select("doc_id", "block", F.explode(to).alias("part"), F.lit(0).alias("chunk"))
+    near = written(_compared(first.select("doc_id", "shingles"), places, how), "linked")
+
+    split = placed.where("parts > 1")
+    dealt = split.select(F.col("doc_id").alias("rep"))
+    links = near.join(dealt, "rep", "left_semi").select(F.col("rep").alias("u"), F.col("component").alias("v"))
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    found = split.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = found.groupBy("block", "component").count().groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    rest = found.join(largest, "block").where("component <> largest")
+    chunks = rest.groupBy("block").agg(tasks.alias("chunks"))
+    every_chunk = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    whole = split.join(chunks, "block").select("doc_id", "block", part.alias("part"), F.explode(every_chunk).alias("chunk"))
+    chunk = F.pmod(F.xxhash64("doc_id", F.lit("chunk")), "chunks").alias("chunk")
+    others = rest.join(chunks, "block").select("doc_id", "block", F.explode(every_part).alias("part"), chunk)
+    met = _compared(first.select("doc_id", "shingles"), written(whole.union(others).distinct(), "meetings"), how)
+    joined = connected_components(links.union(met)).select(F.col("node").alias("rep"), "component")
+    return near.join(dealt, "rep", "left_anti").union(joined)
+
+
 def similar_groups(documents: DataFrame, how: Similar = Similar()) -> DataFrame:
     """doc_id, ``n_shingles`` and ``component_id`` of every document.
 
@@ -198,8 +242,7 @@ def similar_groups(documents: DataFrame, how: Similar = Similar()) -> DataFrame:
     pivots = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     edges = keys.join(pivots, "key").where("doc_id > pivot").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))
     blocks = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
-    compared = first.select("doc_id", "shingles").join(blocks, "doc_id").groupBy("block")
-    linked = compared.applyInArrow(lambda block: _linked(block, how), "rep long, component long")
+    linked = linked_documents(first, blocks, how)
 
     out = sets.select("doc_id", "size", "hash").join(equal, ["hash", "size"], "left").join(linked, "rep", "left")
     return out.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))

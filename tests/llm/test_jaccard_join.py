@@ -32,10 +32,13 @@ def expected(texts, how):
     return {d: (len(sets[d]), find(d)) for d in texts}
 
 
-@pytest.mark.parametrize("shingle,percent", [(3, 90), (5, 80), (1, 60)])
-def test_chains_of_edited_copies(spark, monkeypatch, shingle, percent):
-    """Made-up documents: families of copies with more and more edits, and passages that unrelated documents share."""
+@pytest.mark.parametrize("shingle,percent,task", [(3, 90, 1 << 21), (5, 80, 1 << 21), (1, 60, 1 << 21), (3, 90, 900), (1, 60, 400)])
+def test_chains_of_edited_copies(spark, monkeypatch, shingle, percent, task):
+    """Made-up documents: families of copies with more and more edits, and passages that unrelated documents share.
+
+    With small tasks, most blocks are compared in parts."""
     monkeypatch.setattr(jaccard_join, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", task)
     rng = random.Random(percent)
     texts = dict(enumerate(plain.ODD_TEXTS))
     common = [[f"c{k}w{i}" for i in range(40)] for k in range(3)]
