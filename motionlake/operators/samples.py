@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.samples import inline_sample_texts
@@ -53,15 +53,20 @@ def inline_sensor_trace(samples: DataFrame, keys: list[str] = TASK_KEYS) -> Data
     )
 
 
-def inline_sample_stats(tasks: DataFrame, identity: str, keys: list[str] = TASK_KEYS) -> DataFrame:
+def inline_sample_stats(tasks: DataFrame, identity: str, keys: list[str] = TASK_KEYS, message: str | None = None) -> DataFrame:
     """Per task row and sensor string with samples: count, coordinate sums and
     time range.  ``identity`` tells apart task rows that share their keys
     (repeated task rows each keep their own result).  A string's samples come
     from one input row, so partial aggregation reduces them to one row per
-    task and sensor before the shuffle."""
-    samples = inline_samples(tasks, keys + [identity])
-    return (
-        samples.groupBy(*keys, identity, "sensor")
+    task and sensor before the shuffle.
+
+    With ``message``, the column naming the message that brought a task row,
+    tasks may hold redelivered records: these small results are deduplicated
+    instead of the records with their sensor strings."""
+    by = [*keys, identity, *([message] if message else [])]
+    stats = (
+        inline_samples(tasks, by)
+        .groupBy(*by, "sensor")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("x").alias("sum_x"),
@@ -70,7 +75,31 @@ def inline_sample_stats(tasks: DataFrame, identity: str, keys: list[str] = TASK_
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
         )
-        .select(*keys, "sensor", "n", "sum_x", "sum_y", "sum_z", "first_ts", "last_ts")
+    )
+    once = stats.dropDuplicates([*keys, identity, "sensor"]) if message else stats
+    return once.select(*keys, "sensor", "n", "sum_x", "sum_y", "sum_z", "first_ts", "last_ts")
+
+
+def paired_samples(tasks: DataFrame, identity: str, within_ms: int = 15, keys: list[str] = TASK_KEYS) -> DataFrame:
+    """Every accelerometer sample with the gyroscope sample of its task row that is
+    nearest in time, at most ``within_ms`` away (nulls if there is none).
+
+    Of equally near samples the earlier wins, then the smaller ``sample_idx``.  The
+    window holds the samples of one task row; ``identity`` tells apart rows that
+    share their keys."""
+    samples = inline_samples(tasks, [*keys, identity]).where(F.col("timestamp").isNotNull())
+    gyroscope, axes = F.col("sensor") == "gyroscope", ["x", "y", "z"]
+    # Range bounds are added to the order column, which must not overflow.
+    time = F.greatest(F.least("timestamp", F.lit(1 << 62)), F.lit(-(1 << 62)))
+    near = Window.partitionBy(*keys, identity).orderBy("_time")
+    before = F.max(F.when(gyroscope, F.struct("timestamp", (-F.col("sample_idx")).alias("rank"), *axes))).over(near.rangeBetween(-within_ms, 0))
+    after = F.min(F.when(gyroscope, F.struct("timestamp", F.col("sample_idx").alias("rank"), *axes))).over(near.rangeBetween(0, within_ms))
+    paired = samples.withColumn("_time", time).withColumn("_before", before).withColumn("_after", after).where(~gyroscope)
+    later = F.col("_after.timestamp") - F.col("timestamp") < F.col("timestamp") - F.col("_before.timestamp")
+    partner = F.when(F.col("_before").isNull() | later, F.col("_after")).otherwise(F.col("_before"))
+    return paired.withColumn("_gyr", partner).select(
+        *keys, "sample_idx", "timestamp", *[F.col(a).alias(f"acc_{a}") for a in axes],
+        F.col("_gyr.timestamp").alias("gyr_timestamp"), *[F.col(f"_gyr.{a}").alias(f"gyr_{a}") for a in axes],
     )
 
 

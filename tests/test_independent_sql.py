@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["analysis", "silver", "archive", "feeds", "streams"]
+MODULES = ["analysis", "silver", "archive", "feeds", "followup", "streams"]
 
 
 def _cases():

@@ -5,10 +5,10 @@ import importlib
 
 import pytest
 
-from motionlake.plans import analysis, archive, silver
+from motionlake.plans import analysis, archive, feeds, followup, silver
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
-BATCH_MODULES = ["analysis", "silver", "archive", "feeds"]
+BATCH_MODULES = ["analysis", "silver", "archive", "feeds", "followup"]
 
 
 def _plan(df) -> str:
@@ -27,7 +27,10 @@ def _batch_queries():
     return out
 
 
-WRITING = {"import_sensor_archive", "sensor_samples_table", "quarantine_invalid_messages", "route_intake_requests", "archive_header_check"}
+WRITING = {
+    "import_sensor_archive", "sensor_samples_table", "quarantine_invalid_messages", "route_intake_requests", "archive_header_check",
+    "intake_to_silver", "rewrite_record_task_tables",
+}
 
 
 @pytest.mark.parametrize("module,query", [q for q in _batch_queries() if q[1] not in WRITING])
@@ -54,7 +57,11 @@ def test_top_n_is_not_a_full_sort(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "query", [analysis.continuous_task_counts, analysis.duration_stats_by_task, silver.silver_records, silver.record_task_counts]
+    "query",
+    [
+        analysis.continuous_task_counts, analysis.duration_stats_by_task, silver.silver_records, silver.record_task_counts,
+        feeds.inline_sample_stats, followup.current_records, followup.daily_activity_time,
+    ],
 )
 def test_count_style_shuffles_carry_no_sensor_payload(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
