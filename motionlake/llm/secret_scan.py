@@ -5,13 +5,15 @@ hexadecimal runs.  What has no known form is found by sliding a window over
 every long run of key characters and taking the Shannon entropy of the window's
 characters; random keys stay high where words and identifiers drop.  Each
 character class has its own limit, since sixteen hexadecimal digits can never
-reach the entropy of base64.  An allow-list suppresses strings that are random
-by nature but no secrets.
+reach the entropy of base64.  One random window is enough to report the whole
+key around it.  An allow-list suppresses strings that are random by nature but
+no secrets.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
 from math import log2
@@ -31,7 +33,16 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 
 WINDOW = 20
 # Character classes, smallest first, and the entropy in bits from which a window counts as random.
-CLASSES = ((re.compile(rb"[0-9]+"), None), (re.compile(rb"[0-9a-fA-F]+"), 3.0), (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.9))
+CLASSES = (
+    (re.compile(rb"[0-9]+"), None),
+    (re.compile(rb"[0-9a-fA-F]+"), 3.0),
+    (re.compile(rb"[a-z]*[0-9][a-z0-9]*|[A-Z]*[0-9][A-Z0-9]*"), 3.5),
+    (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.9),
+)
+# What separators enclose may be of a smaller class than the string around it.
+STRETCH = re.compile(rb"[A-Za-z0-9]{%d,}" % WINDOW)
+# Words between separators, at which a key beside them ends.
+WORD = re.compile(rb"[+/_=-]?(?<![A-Za-z0-9])[A-Z]?[a-z]{3,}(?:[A-Z][a-z]{2,})*(?![A-Za-z0-9])[+/_=-]?")
 # Long strings that are no secrets: words and paths (no digit), UUIDs, times, documented sample keys.
 ALLOWED = tuple(
     re.compile(p)
@@ -94,6 +105,31 @@ def random_parts(candidate: bytes, window: int = WINDOW) -> list[tuple[int, int]
     return found
 
 
+def random_keys(candidate: bytes) -> list[tuple[int, int]]:
+    """Where a candidate string holds whole random keys.
+
+    A key reaches from its random windows to the next words, or to the ends.
+    """
+    if any(p.fullmatch(candidate) for p in ALLOWED):
+        return []
+    parts = random_parts(candidate)
+    for m in STRETCH.finditer(candidate):
+        if len(m[0]) < len(candidate):
+            parts += [(m.start() + a, m.start() + b) for a, b in random_parts(m[0])]
+    if not parts:
+        return []
+    words = [m.span() for m in WORD.finditer(candidate)]
+    starts, ends = [a for a, _ in words] + [len(candidate)], [0] + [b for _, b in words]
+    keys: list[tuple[int, int]] = []
+    for a, b in sorted(parts):
+        a, b = ends[bisect_right(ends, a) - 1], starts[bisect_left(starts, b)]
+        if keys and a < keys[-1][1]:
+            keys[-1] = (keys[-1][0], max(b, keys[-1][1]))
+        else:
+            keys.append((a, b))
+    return keys
+
+
 def _found(data: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
     """(start, kind, end) in bytes of every secret of the texts, in order."""
     whole = data.tobytes()
@@ -106,7 +142,7 @@ def _found(data: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
         known[a + 1 : b + 1] = 1
     known = np.cumsum(known)
     for a, b in zip(*(x.tolist() for x in runs(_KEY[data], at, WINDOW)), strict=True):
-        found += [(a + x, 3, a + y) for x, y in random_parts(whole[a:b]) if known[a + x] == known[a + y]]
+        found += [(a + x, 3, a + y) for x, y in random_keys(whole[a:b]) if known[a + x] == known[a + y]]
     return sorted(found)
 
 
