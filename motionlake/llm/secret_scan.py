@@ -46,7 +46,7 @@ WORD = re.compile(rb"[+/_=-]?(?<![A-Za-z0-9])[A-Z]?[a-z]{3,}(?:[A-Z][a-z]{2,})*(
 # Long strings that are no secrets: words and paths (no digit), UUIDs, times, documented sample keys.
 ALLOWED = tuple(
     re.compile(p)
-    for p in (rb"[A-Za-z/_=+-]*[a-z]{4}[A-Za-z/_=+-]*", rb"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", rb"\d{4}-\d\d-\d\d.*", rb"(?i).*example.*")
+    for p in (rb"[A-Za-z/_=+-]*[a-z]{4}[A-Za-z/_=+-]*", rb"(?i)[+/_=-]?[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[+/_=-]?", rb"\d{4}-\d\d-\d\d.*", rb"(?i).*example.*")
 )
 
 
@@ -137,12 +137,11 @@ def _found(data: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
     for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(whole, a, b) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(whole, a, b) if m.end() - m.start() >= MIN_ACCESS]
-    known = np.zeros(len(data) + 1, np.int64)
+    rest = _KEY[data]
     for a, _, b in found:
-        known[a + 1 : b + 1] = 1
-    known = np.cumsum(known)
-    for a, b in zip(*(x.tolist() for x in runs(_KEY[data], at, WINDOW)), strict=True):
-        found += [(a + x, 3, a + y) for x, y in random_keys(whole[a:b]) if known[a + x] == known[a + y]]
+        rest[a:b] = False
+    for a, b in zip(*(x.tolist() for x in runs(rest, at, WINDOW)), strict=True):
+        found += [(a + x, 3, a + y) for x, y in random_keys(whole[a:b])]
     return sorted(found)
 
 
@@ -182,8 +181,8 @@ def secret_spans(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> D
     """The columns ``keep`` and ``secrets``, the spans found in every whole text.
 
     Spans have a kind and code-point offsets (end exclusive), ordered by start,
-    then kind.  Entropy spans are those that touch no known form.  A null or
-    empty text has no spans; repeated rows are scanned one by one.
+    then kind.  Entropy spans are sought in what known forms leave of a string.  A
+    null or empty text has no spans; repeated rows are scanned one by one.
     """
     return _scanned(documents, keep, None)
 
