@@ -43,11 +43,17 @@ CLASSES = (
 STRETCH = re.compile(rb"[A-Za-z0-9]{%d,}" % WINDOW)
 # Words between separators, at which a key beside them ends.
 WORD = re.compile(rb"[+/_=-]?(?<![A-Za-z0-9])[A-Z]?[a-z]{3,}(?:[A-Z][a-z]{2,})*(?![A-Za-z0-9])[+/_=-]?")
-# Long strings that are no secrets: words and paths (no digit), UUIDs, times, documented sample keys.
+# Long strings that are no secrets: words and paths (no digit), UUIDs, documented sample keys.
 ALLOWED = tuple(
     re.compile(p)
-    for p in (rb"[A-Za-z/_=+-]*[a-z]{4}[A-Za-z/_=+-]*", rb"(?i)[+/_=-]?[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[+/_=-]?", rb"\d{4}-\d\d-\d\d.*", rb"(?i).*example.*")
+    for p in (
+        rb"[A-Za-z/_=+-]*[a-z]{4}[A-Za-z/_=+-]*",
+        rb"(?i)[+/_=-]?[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[+/_=-]?",
+        rb"[A-Za-z0-9+/]{30}EXAMPLEKEY",
+    )
 )
+# Parts that are no secrets whatever stands beside them: a date in front, and what is called an example.
+ALLOWED_PART = re.compile(rb"^[+/_=-]?\d{4}-\d\d-\d\d[+/_=-]?|[+/_=-]?(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:example)[A-Za-z0-9]*[+/_=-]?")
 
 
 def _bytes_in(chars: bytes) -> np.ndarray:
@@ -105,6 +111,15 @@ def random_parts(candidate: bytes, window: int = WINDOW) -> list[tuple[int, int]
     return found
 
 
+def scanned_parts(run: bytes) -> list[tuple[int, int]]:
+    """What allowed parts leave of a run of key characters."""
+    if any(p.fullmatch(run) for p in ALLOWED):
+        return []
+    allowed = [m.span() for m in ALLOWED_PART.finditer(run)]
+    parts = zip([0, *(b for _, b in allowed)], [*(a for a, _ in allowed), len(run)], strict=True)
+    return [(a, b) for a, b in parts if b - a >= WINDOW]
+
+
 def random_keys(candidate: bytes) -> list[tuple[int, int]]:
     """Where a candidate string holds whole random keys.
 
@@ -141,7 +156,7 @@ def _found(data: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
     for a, _, b in found:
         rest[a:b] = False
     for a, b in zip(*(x.tolist() for x in runs(rest, at, WINDOW)), strict=True):
-        found += [(a + x, 3, a + y) for x, y in random_keys(whole[a:b])]
+        found += [(a + i + x, 3, a + i + y) for i, j in scanned_parts(whole[a:b]) for x, y in random_keys(whole[a + i : a + j])]
     return sorted(found)
 
 
