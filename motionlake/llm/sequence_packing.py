@@ -10,6 +10,7 @@ numbers the items of each length and looks their places up in the plan.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -50,14 +51,16 @@ class WordIds:
     Only for tokenizers that never join characters across white space: a text's
     ids are then those of its words in order.  Known words are found by the low
     bits of their names in an array; the few that share these bits with an
-    earlier word are kept in a dictionary.
+    earlier word are kept in a dictionary.  Added tokens such as end-of-text marks
+    match in exact case only, so words that hold one are never named regardless of case.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.mark = self._ids(_MARK)
         self.folds_case = all(self._ids(c) == self._ids(c.upper()) for c in "abcdefghijklmnopqrstuvwxyz")
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added)) if added else None
         self._clear()
 
     def _clear(self) -> None:
@@ -112,7 +115,14 @@ class WordIds:
         if len(self.size) > _CACHE_WORDS:
             self._clear()
         data, at = text_bytes(column)
-        found = words(data, at, self.folds_case, cuts=_closing_points(data))
+        cuts = _closing_points(data)
+        found = words(data, at, self.folds_case, cuts=cuts)
+        if self.folds_case and self.added:
+            marks = [m.start() for m in self.added.finditer(data)]
+            if marks:
+                own = np.searchsorted(found.start, marks, "right") - 1
+                # Inverted, these names differ from those that ignore case.
+                found.name[own] = ~words(data, at, cuts=cuts).name[own]
         number = self._words(found, data)
         size, start = self.size[number], self.start[number]
         total = np.concatenate([[0], np.cumsum(size)])

@@ -31,7 +31,6 @@ def test_plan_places_every_item_once_without_gaps(capacity, longest):
 
 def check_packing(rows, texts, capacity=2048):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -54,6 +53,16 @@ def test_packed_tokens_equal_the_tokenizers(spark):
     assert sequence_packing.pack_documents(docs.limit(0), queries.tokenizer_file()).count() == 0
 
 
+def test_added_tokens_keep_their_ids_in_exact_case_only(spark):
+    mark = "<|endoftext|>"
+    forms = [mark, mark.upper(), f"A{mark}b", f"a{mark}B", f"{mark}{mark.upper()}", f"{mark.upper()}{mark}", f"x{mark}, y. {mark}."]
+    texts = dict(enumerate([*forms, *reversed(forms), " ".join(forms)]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    rows = sequence_packing.pack_documents(docs, queries.tokenizer_file()).collect()
+    check_packing(rows, texts)
+    assert {r.doc_id: r.length for r in rows}[0] == 2
+
+
 def test_packing_of_whole_tables(spark, data_root):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
     check_packing(queries.packed_sequences(spark, f"{data_root}/odd").collect(), texts)
