@@ -244,5 +244,8 @@ def similar_groups(documents: DataFrame, how: Similar = Similar()) -> DataFrame:
     blocks = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     linked = linked_documents(first, blocks, how)
 
-    out = sets.select("doc_id", "size", "hash").join(equal, ["hash", "size"], "left").join(linked, "rep", "left")
+    out = sets.select("doc_id", "size", "hash").join(equal, ["hash", "size"], "left")
+    # Most documents have no rep; their own ids spread them over the join's tasks, and match nothing.
+    out = out.withColumn("at", F.coalesce("rep", "doc_id")).withColumn("alone", F.col("rep").isNull())
+    out = out.join(linked.select(F.col("rep").alias("at"), F.lit(False).alias("alone"), "component"), ["at", "alone"], "left")
     return out.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from motionlake.llm import components, jaccard_join, queries
 from tests.llm import plain
@@ -67,3 +68,22 @@ def test_components_of_paths_and_stars(spark):
     out = dict(tuple(r) for r in components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect())
     assert out == {**dict.fromkeys([*range(51), 60, 61], 0), **dict.fromkeys(range(100, 130), 100)}
     assert components.connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
+
+
+def test_documents_without_copies_are_spread_over_tasks(spark):
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(12)) for i in range(400)}
+    texts |= {400: texts[0], 401: texts[1] + " more"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    plain_joins = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain_joins}
+    try:
+        for k, v in plain_joins.items():
+            spark.conf.set(k, v)
+        rows = jaccard_join.similar_groups(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    groups = expected(texts, jaccard_join.Similar())
+    assert {r.doc_id: r.component_id for r in rows} == {d: component for d, (_, component) in groups.items()}
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 3
