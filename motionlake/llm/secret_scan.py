@@ -44,10 +44,11 @@ STRETCH = re.compile(rb"[A-Za-z0-9]{%d,}" % WINDOW)
 # Words between separators, at which a key beside them ends.
 WORD = re.compile(rb"[+/_=-]?(?<![A-Za-z0-9])[A-Z]?[a-z]{3,}(?:[A-Z][a-z]{2,})*(?![A-Za-z0-9])[+/_=-]?")
 # Long strings that are no secrets: words and paths (no digit), UUIDs, documented sample keys.
+# Each is matched in one pass, as a string may be as long as a text.
 ALLOWED = tuple(
     re.compile(p)
     for p in (
-        rb"[A-Za-z/_=+-]*[a-z]{4}[A-Za-z/_=+-]*",
+        rb"(?=[A-Za-z/_=+-]*\Z).*?[a-z]{4}.*",
         rb"(?i)[+/_=-]?[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[+/_=-]?",
         rb"[A-Za-z0-9+/]{30}EXAMPLEKEY",
     )
