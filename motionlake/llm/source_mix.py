@@ -100,7 +100,10 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     usable = F.filter(F.array(*map(F.lit, PRIMES)), lambda p: F.col("blocks") % p != 0)
     prime = F.element_at(usable, (F.pmod(F.xxhash64("number", "round", F.lit(seed)), F.size(usable)) + 1).cast("int"))
     shift = F.pmod(F.xxhash64("round", "number", F.lit(seed + 1)), F.col("blocks"))
-    return slot.select("number", ((prime * (F.col("slot") % F.col("blocks")) + shift) % F.col("blocks")).alias("block"), "round")
+    # In two steps, so that products stay within 64 bits up to 2**40 blocks of a source.
+    place, half = F.col("slot") % F.col("blocks"), 1 << 20
+    high = (prime * F.floor(place / half)) % F.col("blocks") * half
+    return slot.select("number", ((high + prime * (place % half) + shift) % F.col("blocks")).alias("block"), "round")
 
 
 def placed(sizes: DataFrame, targets: DataFrame, n_documents: int) -> DataFrame:
@@ -157,18 +160,21 @@ def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, se
     without a word belong to no block and are kept once.  ``n_chars``, if there
     is one, follows the text.
     """
-    keyed = with_sizes(documents).withColumnRenamed("size", "_size").withColumns({"_row": F.monotonically_increasing_id(), "_key": _key()})
-    stored = written(keyed, "mix-documents")
-    sizes = stored.select(F.col("_row").alias("row"), F.col("_key").alias("key"), F.col("source").cast("string").alias("source"), F.col("_size").alias("size"))
+    # The documents' own columns stay inside a struct, whatever their names.
+    own = F.struct(*documents.columns).alias("document")
+    keyed = with_sizes(documents.select("text", F.col("source").cast("string"), _key().alias("key"), F.monotonically_increasing_id().alias("row"), own))
+    stored = written(keyed.drop("text"), "mix-documents")
+    sizes = stored.select("row", "key", "source", "size")
     targets = written(source_targets(sizes), "mix-targets")
     places = written(placed(sizes, targets, sizes.count()), "mix-places")
     drawn = _parts(places, block_words).join(drawn_blocks(targets, block_words, seed), ["number", "block"])
-    ranges = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_ranges")
-    copies = drawn.groupBy(F.col("row").alias("_row"), F.col("round").alias("_round")).agg(ranges, F.sum(F.col("end") - F.col("start")).alias("_taken"))
-    tokens = F.split(F.regexp_replace("text", "^[\\x20\\x09-\\x0D]+", ""), WORD_START)
-    part = F.array_join(F.flatten(F.transform("_ranges", lambda r: F.slice(tokens, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")))), "")
-    out = stored.join(copies, "_row", "left").where("_taken is not null or _size = 0")
-    out = out.withColumn("text", F.when(F.col("_taken") < F.col("_size"), part).otherwise(F.col("text")))
+    ranges = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges")
+    copies = drawn.groupBy("row", "round").agg(ranges, F.sum(F.col("end") - F.col("start")).alias("taken"))
+    text = F.col("document.text")
+    tokens = F.split(F.regexp_replace(text, "^[\\x20\\x09-\\x0D]+", ""), WORD_START)
+    part = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(tokens, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")))), "")
+    out = stored.join(copies, "row", "left").where("taken is not null or size = 0")
+    new = {"text": F.when(F.col("taken") < F.col("size"), part).otherwise(text)}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+        new["n_chars"] = F.length(new["text"]).cast(documents.schema["n_chars"].dataType)
+    return out.select(*[new.get(c, F.col("document")[c]).alias(c) for c in documents.columns])

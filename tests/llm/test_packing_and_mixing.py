@@ -125,3 +125,18 @@ def test_mixture_does_not_depend_on_the_order_of_rows(spark):
         docs = spark.createDataFrame(given, "doc_id long, text string, source string").repartition(parts)
         plans.append(sorted(tuple(r) for r in source_mix.mixture_plan(docs, block_words=16).collect()))
     assert plans[0] == plans[1]
+
+
+def test_columns_of_any_name_come_through_the_mixture(spark):
+    rows = [(i, f"a{i} b{i}", "s", 100 + i, -i, f"k{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, row long, `key` string")
+    out = source_mix.mixed_documents(docs).collect()
+    assert sorted(tuple(r) for r in out) == sorted(rows)
+
+
+def test_blocks_of_very_large_sources_are_drawn_once(spark):
+    blocks, words = 10**12, source_mix.BLOCK_WORDS
+    targets = spark.createDataFrame([(0, blocks * words, 5000.0 * words)], "number long, source_size long, target double")
+    drawn = [r.block for r in source_mix.drawn_blocks(targets).collect()]
+    assert len(set(drawn)) == len(drawn) == 5000
+    assert 0 <= min(drawn) < blocks / 20 and blocks * 0.95 < max(drawn) < blocks
