@@ -93,11 +93,11 @@ def out_of_place(texts: list[str], profiles: list[tuple[str, list[int]]], size:
     """Distance of each text to each profile, 0 to 1, and each text's number of ranked n-grams."""
     text, gram, count = gram_counts(texts)
     # By text, then commonest first, then by name.
-    ordered = np.sort((text << 52) | ((0xFFFFF - np.minimum(count, 0xFFFFF)) << 32) | gram)
-    text = ordered >> 52
+    ordered = np.lexsort((gram, -count, text))
+    text, gram = text[ordered], gram[ordered]
     rank = np.arange(len(text)) - np.searchsorted(text, np.arange(len(texts)))[text]
     top = rank < size
-    text, gram, rank = text[top], ordered[top] & 0xFFFFFFFF, rank[top]
+    text, gram, rank = text[top], gram[top], rank[top]
     ranked = np.bincount(text, minlength=len(texts))
     out = np.empty((len(texts), len(profiles)))
     for k, (_, profile) in enumerate(profiles):
