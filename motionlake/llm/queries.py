@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.llm import jaccard_join, language_id, quality_rules, secret_scan, sequence_packing, source_mix, substring_dedup, toxicity
+from motionlake.llm import jaccard_join, language_id, quality_rules, secret_scan, sequence_packing, source_mix, substring_dedup, token_alignment, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +65,14 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
         return f.read()
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    aligned, _ = token_alignment.align_tokens(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), pieces, digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     return sequence_packing.pack_documents(documents(spark, tables_dir), tokenizer_file())
