@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from motionlake.llm.store import map_arrow, ship_code, written
 _GAP, _INK = "[^\\S\\x1c-\\x1f]", "[\\S\\x1c-\\x1f]"
 _CACHE_WORDS = 400_000
 # Text and documents whose postings share one slice.
-SLICE_BYTES, SLICE_DOCUMENTS = 12 << 20, 1 << 16
+SLICE_BYTES, SLICE_DOCUMENTS = 6 << 20, 1 << 16
 # Larger groups are linked by their distinct ids, as their pairs may be too many to list.
 _LISTED_LINKS = 4096
 _ID_BITS = 24
@@ -99,7 +100,7 @@ class Aligner:
         a, b = tokens or (np.zeros(0, np.int64), np.zeros(0, np.int64))
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         text_end = np.cumsum([len(t.encode()) for t in texts]) if tokens else np.zeros(len(texts), np.int64)
-        cut = np.intersect1d(a_end, b_end, assume_unique=False)
+        cut = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(cut, a_end), np.searchsorted(cut, b_end)
         n_a, n_b = np.bincount(a_group, minlength=len(cut)), np.bincount(b_group, minlength=len(cut))
         last = np.searchsorted(cut, text_end, "right")
@@ -139,9 +140,9 @@ class Aligner:
         if len(self.groups) > _CACHE_WORDS:
             self.clear()
         split = [self.word.findall(f" {t}") if t else [] for t in texts]
-        new = list(dict.fromkeys(w for own in split for w in own if w not in self.number))
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
+        new = list(set().union(*split).difference(self.number))
+        for i in range(0, len(new), 20_000):
+            part = new[i : i + 20_000]
             inked = [w for w in part if not w[-1].isspace() or w[-1] in "\x1c\x1d\x1e\x1f"]
             tokens = self._tokens("".join(inked)) if inked else None
             together = inked if tokens else []
@@ -154,12 +155,15 @@ class Aligner:
                 self.number[w] = len(self.groups) if tokens else -1
                 if tokens:
                     self._add([w], tokens)
-        numbers = [[self.number[w] for w in own] for own in split]
-        for k, own in enumerate(numbers):
-            if -1 in own:  # all or nothing: a text has tokens only if they spell all of it
-                numbers[k] = [len(self.groups)]
-                self._add([f" {texts[k]}"], self._tokens(f" {texts[k]}"))
-        return np.array([n for own in numbers for n in own], np.int64), np.array([len(own) for own in numbers], np.int64)
+        size = np.array([len(own) for own in split], np.int64)
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, size.sum())
+        if -1 not in numbers:
+            return numbers, size
+        parts = np.split(numbers, np.cumsum(size)[:-1])
+        for k in [k for k, own in enumerate(parts) if -1 in own]:  # a text has tokens only if they spell all of it
+            parts[k] = np.array([len(self.groups)])
+            self._add([f" {texts[k]}"], self._tokens(f" {texts[k]}"))
+        return np.concatenate(parts), np.array([len(own) for own in parts], np.int64)
 
 
 @lru_cache(1)
