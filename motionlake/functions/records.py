@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,9 @@ from pyspark.sql import types as T
 from motionlake.functions.text import decode_utf8
 from motionlake.schemas import RECORD_SCHEMA_OF_TYPE
 
+# Closes each message for the parser; new in every process, so no message can hold it.
+_END = f"end_{uuid.uuid4().hex}"
+
 
 def parse_record(value: Column, record_type: str, fields: list[str] | None = None) -> Column:
     """The message bytes as one record struct of the record type's fixed schema.
@@ -24,11 +29,17 @@ def parse_record(value: Column, record_type: str, fields: list[str] | None = Non
     schema = RECORD_SCHEMA_OF_TYPE[record_type]
     if fields is not None:
         schema = T.StructType([schema[f] for f in fields])
-    # As the only element of an array, an object with text after it is no record.
+    # The text is read as the first of two array elements.  Whatever else than one object it
+    # holds, the parser then does not find the closing element in second place.
     text = F.trim(decode_utf8(value), F.lit(" \t\r\n"))
-    closed = F.when(F.endswith(text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.from_json(closed, T.ArrayType(schema), {"mode": "PERMISSIVE"})
-    return F.get(F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(
+        F.when(F.startswith(text, F.lit("{")) & F.endswith(text, F.lit("}")), closed),
+        T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])),
+        {"mode": "PERMISSIVE"},
+    )
+    whole = lambda a: (F.size(a) == 2) & F.get(a, F.lit(1))[_END]
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(whole(a), F.get(a, F.lit(0)).dropFields(_END))), F.lit(0))
 
 
 def task_count(tasks: Column) -> Column:

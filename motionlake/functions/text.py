@@ -31,7 +31,7 @@ def finite_number(text: Column) -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact BIGINT division rounding towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - F.when(value % divisor < 0, 1).otherwise(0)
 
 
 def epoch_millis_of_timestamp(ts: Column) -> Column:

@@ -167,6 +167,7 @@ def test_digest_tells_apart_values_that_moved_or_vanished(spark):
 def test_text_around_an_object_makes_no_record(spark):
     text = json.dumps(record("s1", "r1"))
     bad = [text + " trailing", text + text, text + "," + text, "[" + text + "]", text + "]"]
+    bad += [text + more for more in ("] x}", "],{}", "} x}", ',"x":{}', '],"x":[{}', "," + text + "]}", ',{"end":true}] }', "//}")]
     rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate([text, f" {text}\n", *bad])], "i int, value binary")
     out = rows.select("i", parse_record(F.col("value"), CONTINUOUS).alias("r")).orderBy("i").select("r.record_id").collect()
     assert [r.record_id for r in out] == ["r1", "r1"] + [None] * len(bad)
