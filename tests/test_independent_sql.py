@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["analysis", "silver", "archive", "feeds", "followup", "movement", "streams"]
+MODULES = ["analysis", "silver", "archive", "feeds", "followup", "movement", "erasure", "streams"]
 
 
 def _cases():
