@@ -100,6 +100,20 @@ def sample_rows(files: DataFrame) -> DataFrame:
     return arc.csv_rows(keyed, ["source_key", *PATH_KEY_FIELDS]).select(*SAMPLE_COLUMNS)
 
 
+def files_to_read(listing: DataFrame, report: DataFrame) -> DataFrame:
+    """The listed files that the stored ``report`` calls processed, with their contents.
+
+    A first import reads every file and joins nothing.  Later ones join the shorter of both
+    lists, which Spark can send to the scan instead of shuffling the contents."""
+    n = {r["status"]: r["count"] for r in report.groupBy("status").count().collect()}
+    processed, skipped = n.get("processed", 0), n.get("skipped", 0)
+    if not skipped:
+        return listing
+    status, how = ("processed", "left_semi") if processed <= skipped else ("skipped", "left_anti")
+    paths = report.where(F.col("status") == status).select(F.concat("source_key", F.lit(".csv")).alias("file_path"))
+    return listing.join(paths, "file_path", how)
+
+
 def import_archive(files: DataFrame, lake_dir: str, prior_log: DataFrame | None = None) -> DataFrame:
     """Import the archive's pending CSV files; return ``(source_key, status)``
     per listed file, 'processed' or 'skipped'."""
@@ -117,10 +131,7 @@ def import_archive(files: DataFrame, lake_dir: str, prior_log: DataFrame | None
     report.write.mode("overwrite").parquet(report_path)
     processed = spark.read.parquet(report_path).where(F.col("status") == "processed")
 
-    # Only the pending files' contents are needed.  Their paths are a stored
-    # table, so Spark knows its size and chooses the join by it.
-    paths = processed.select(F.concat("source_key", F.lit(".csv")).alias("file_path"))
-    todo = listing.join(paths, "file_path", "left_semi")
+    todo = files_to_read(listing, spark.read.parquet(report_path))
     (
         sample_rows(todo)
         .withColumn("import_run", F.lit(run_id))
