@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.llm.store import written
@@ -10,18 +10,22 @@ from motionlake.llm.store import written
 _EDGES_PER_TASK = 500_000
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Edges with the least neighbour of u.  It is found before the shuffle and joined back, so
+    that Spark can split the edges of a node that has very many."""
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")), "u")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least of node and neighbours."""
     both = edges.union(edges.select("v", "u"))
-    least = F.least("u", F.min("v").over(Window.partitionBy("u")))
-    return both.withColumn("least", least).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+    return _with_least(both).withColumn("least", F.least("u", "least")).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    least = edges.withColumn("least", F.min("v").over(Window.partitionBy("u")))
     rows = F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("least").alias("v")), F.struct("u", F.col("least").alias("v"))))
-    return least.select(rows.alias("e")).select("e.*").where("u > v").distinct()
+    return _with_least(edges).select(rows.alias("e")).select("e.*").where("u > v").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.llm.arrays import mixed, slices
+from motionlake.llm.sampling import first_by_hash
 from motionlake.llm.store import map_arrow
 
 PROFILE_SIZE = 400
@@ -77,8 +78,7 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, max_documen
     numbers a language.
     """
     known = labelled.where(F.col("lang").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= max_documents).select("doc_id").distinct()
+    chosen = first_by_hash(known, "lang", max_documents)
     sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = map_arrow(sample, _count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

@@ -69,7 +69,7 @@ def _blocks(column: str, words: int) -> F.Column:
 
 
 def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """Which blocks the mixture takes: number (of the source), block, round.
+    """Which blocks the mixture takes, and which shard takes them: number (of the source), block, round, shard.
 
     A block comes at most once in a round, and no source has more rounds than
     its target allows.
@@ -94,7 +94,8 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     shard_order = Window.partitionBy("number").orderBy(F.col("shard").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     dealt = counts.unionByName(closing).withColumn("before", F.coalesce(F.sum("n").over(shard_order), F.lit(0)))
     dealt = dealt.join(sources, "number").withColumn("after", F.when(F.col("n").isNull(), F.col("slots")).otherwise(F.least(F.col("before") + F.col("n"), "slots")))
-    slot = dealt.where("after > before").select("number", "blocks", F.explode(F.sequence("before", F.col("after") - 1)).alias("slot"))
+    closing_shard = F.lit(1 + (total - 1) // SHARD_SLOTS)
+    slot = dealt.where("after > before").select("number", "blocks", F.coalesce("shard", closing_shard).alias("shard"), F.explode(F.sequence("before", F.col("after") - 1)).alias("slot"))
 
     slot = slot.withColumn("round", F.floor(F.col("slot") / F.col("blocks")).cast("int"))
     usable = F.filter(F.array(*map(F.lit, PRIMES)), lambda p: F.col("blocks") % p != 0)
@@ -103,7 +104,7 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     # In two steps, so that products stay within 64 bits up to 2**40 blocks of a source.
     place, half = F.col("slot") % F.col("blocks"), 1 << 20
     high = (prime * F.floor(place / half)) % F.col("blocks") * half
-    return slot.select("number", ((high + prime * (place % half) + shift) % F.col("blocks")).alias("block"), "round")
+    return slot.select("number", ((high + prime * (place % half) + shift) % F.col("blocks")).alias("block"), "round", "shard")
 
 
 def placed(sizes: DataFrame, targets: DataFrame, n_documents: int) -> DataFrame:
@@ -139,21 +140,24 @@ def mixture_plan(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     """How much of each document a mixture by the default weights takes.
 
     Takes doc_id, text, source.  Returns for every row, repeated ones too:
-    doc_id, size, source_size, target, and ``taken``, the words that the mixture
-    takes of it, repeats counted.  The result is the same on every run.
+    doc_id, size, source_size, target, ``taken``, the words that the mixture
+    takes of it, repeats counted, and ``shard``, the first one that takes some (null if none does).
+    The result is the same on every run.
     """
     plain = documents.select(F.col("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     keyed = with_sizes(plain).withColumns({"row": F.monotonically_increasing_id(), "key": _key()})
     sizes = written(keyed.drop("text"), "mix-sizes")
     targets = written(source_targets(sizes), "mix-targets")
     places = written(placed(sizes, targets, sizes.count()), "mix-places")
-    times = drawn_blocks(targets, block_words, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
-    taken = _parts(places, block_words).join(times, ["number", "block"]).groupBy("row").agg(F.sum((F.col("end") - F.col("start")) * F.col("times")).alias("taken"))
-    return places.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    times = drawn_blocks(targets, block_words, seed).groupBy("number", "block").agg(F.count("*").alias("times"), F.min("shard").alias("shard"))
+    words = F.sum((F.col("end") - F.col("start")) * F.col("times")).alias("taken")
+    taken = _parts(places, block_words).join(times, ["number", "block"]).groupBy("row").agg(words, F.min("shard").alias("shard"))
+    return places.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shard")
 
 
-def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mixture itself, with the columns of ``documents``.
+def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, seed: int = 0, shard: str | None = None) -> DataFrame:
+    """The mixture itself, with the columns of ``documents`` and, as a column named ``shard``, the
+    output shard that each row belongs to: the one that drew its first block.
 
     A document comes once for each round that draws one of its blocks, with the
     words of these blocks as text; white space between words is kept.  Documents
@@ -169,7 +173,7 @@ def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, se
     places = written(placed(sizes, targets, sizes.count()), "mix-places")
     drawn = _parts(places, block_words).join(drawn_blocks(targets, block_words, seed), ["number", "block"])
     ranges = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges")
-    copies = drawn.groupBy("row", "round").agg(ranges, F.sum(F.col("end") - F.col("start")).alias("taken"))
+    copies = drawn.groupBy("row", "round").agg(ranges, F.sum(F.col("end") - F.col("start")).alias("taken"), F.min_by("shard", "block").alias("shard"))
     text = F.col("document.text")
     tokens = F.split(F.regexp_replace(text, "^[\\x20\\x09-\\x0D]+", ""), WORD_START)
     part = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(tokens, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")))), "")
@@ -177,4 +181,6 @@ def mixed_documents(documents: DataFrame, block_words: int = 8 * BLOCK_WORDS, se
     new = {"text": F.when(F.col("taken") < F.col("size"), part).otherwise(text)}
     if "n_chars" in documents.columns:
         new["n_chars"] = F.length(new["text"]).cast(documents.schema["n_chars"].dataType)
-    return out.select(*[new.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
+    # Documents without a word are in no block, so they go to the first shard.
+    of_shard = [F.coalesce("shard", F.lit(0)).cast("long").alias(shard)] if shard else []
+    return out.select(*[new.get(c, F.col("document")[c]).alias(c) for c in documents.columns], *of_shard)

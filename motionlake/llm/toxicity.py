@@ -14,10 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.llm.arrays import SPACE, distinct, mixed, sequences, slices, text_bytes, words
+from motionlake.llm.sampling import first_by_hash
 from motionlake.llm.store import map_arrow
 
 # Words end at white space and at ASCII punctuation, so "idiot." is "idiot".
@@ -35,11 +36,13 @@ class Settings:
     buckets: size of the hashed feature space, and bound on the model's size.
     max_toxic, max_clean: documents of each label used for training at most; those
     with the smallest hashes of their ids are taken.
+    max_bytes: size of these documents' features at most, in the order of training.
     """
 
     buckets: int = 1 << 20
     max_toxic: int = 5000
     max_clean: int = 15000
+    max_bytes: int = 256 << 20
     epochs: int = 4
     alpha: float = 0.8
     beta: float = 1.0
@@ -68,7 +71,8 @@ def _features(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             cuts = np.searchsorted(both, np.arange(j - i + 1) * buckets)
             own = (both % buckets).astype(np.int32)
             blobs = [own[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), pa.array(blobs, pa.binary())], names=["doc_id", "label", "features"])
+            order = (mixed(part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(order), part.column("label"), pa.array(blobs, pa.binary())], names=["place", "label", "features"])
 
 
 def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> np.ndarray:
@@ -91,9 +95,13 @@ def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> np.ndarray:
 
 
 def _train(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.RecordBatch]:
-    rows = [r for b in batches for r in zip(*(b.column(k).to_pylist() for k in ("doc_id", "label", "features")), strict=True)]
-    order = mixed(np.array([r[0] for r in rows], np.int64).astype(np.uint64)).argsort(kind="stable")
-    weights = ftrl([(np.frombuffer(rows[k][2], np.int32), rows[k][1]) for k in order], s)
+    examples, left = [], s.max_bytes
+    for batch in batches:
+        for label, own in zip(batch.column("label").to_pylist(), batch.column("features").to_pylist(), strict=True):
+            left -= len(own)
+            if left >= 0:
+                examples.append((np.frombuffer(own, np.int32), label))
+    weights = ftrl(examples, s)
     own = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(weights[own])], names=["bucket", "weight"])
 
@@ -101,18 +109,15 @@ def _train(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.Record
 def train(labelled: DataFrame, settings: Settings = Settings()) -> tuple[np.ndarray, np.ndarray]:
     """Fit the model on rows of doc_id, text, label (0 or 1) and return (buckets, weights).
 
-    The sample is bounded by ``settings``, so its features fit one task; rows
-    without a label are ignored.  Without any labelled row the model is empty.
+    The sample is bounded by ``settings``, in rows and in bytes of features, so
+    it fits one task; rows without a label are ignored.  Without any labelled row the model is empty.
     """
     s = settings
-    ids = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "label")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = ids.withColumn("rank", rank).where(F.col("rank") <= max(s.max_toxic, s.max_clean))
-    chosen = chosen.where(F.col("rank") <= F.when(F.col("label") == 1, s.max_toxic).otherwise(s.max_clean)).select("doc_id")
-    sample = labelled.where(F.col("label").isin(0, 1)).join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+    chosen = first_by_hash(labelled.where(F.col("label").isin(0, 1)), "label", {1: s.max_toxic, 0: s.max_clean})
+    sample = labelled.where(F.col("label").isin(0, 1)).join(F.broadcast(chosen), "doc_id", "left_semi")
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("int")]
-    found = map_arrow(sample.select(*columns), partial(_features, buckets=s.buckets), "doc_id long, label int, features binary")
-    model = map_arrow(found.repartition(1), partial(_train, s=s), "bucket long, weight double").toPandas()
+    found = map_arrow(sample.select(*columns), partial(_features, buckets=s.buckets), "place long, label int, features binary")
+    model = map_arrow(found.repartition(1).sortWithinPartitions("place"), partial(_train, s=s), "bucket long, weight double").toPandas()
     return model["bucket"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)
 
 

@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from motionlake.llm.arrays import mixed
+from motionlake.llm.arrays import mixed, slices
 from motionlake.llm.store import map_arrow
 
 GRAM, WINDOW = 16, 32
+# Text whose fingerprints are made at once.
+SLICE_BYTES = 1 << 20
 
 
 def fingerprint(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +71,15 @@ def as_text(positions: np.ndarray, hashes: np.ndarray) -> str:
 
 def _compare(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...], text: str, others: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = [fingerprint(x or "") for x in batch.column(text).to_pylist()]
-        out = {k: batch.column(k) for k in keep} | {"fingerprint": pa.array([as_text(*f) for f in kept], pa.string())}
-        for name in others:
-            other = [fingerprint(x or "") for x in batch.column(name).to_pylist()]
-            out[f"{name}_fingerprint"] = pa.array([as_text(*f) for f in other], pa.string())
-            out[f"{name}_likeness"] = pa.array([likeness(a[1], b[1]) for a, b in zip(kept, other, strict=True)], pa.float64())
-        yield pa.RecordBatch.from_pydict(out)
+        for i, j in slices(batch.column(text), SLICE_BYTES):
+            part = batch.slice(i, j - i)
+            kept = [fingerprint(x or "") for x in part.column(text).to_pylist()]
+            out = {k: part.column(k) for k in keep} | {"fingerprint": pa.array([as_text(*f) for f in kept], pa.string())}
+            for name in others:
+                other = [fingerprint(x or "") for x in part.column(name).to_pylist()]
+                out[f"{name}_fingerprint"] = pa.array([as_text(*f) for f in other], pa.string())
+                out[f"{name}_likeness"] = pa.array([likeness(a[1], b[1]) for a, b in zip(kept, other, strict=True)], pa.float64())
+            yield pa.RecordBatch.from_pydict(out)
 
 
 def compare_fingerprints(texts: DataFrame, keep: tuple[str, ...], text: str = "text", others: tuple[str, ...] = ()) -> DataFrame:

@@ -140,3 +140,24 @@ def test_blocks_of_very_large_sources_are_drawn_once(spark):
     drawn = [r.block for r in source_mix.drawn_blocks(targets).collect()]
     assert len(set(drawn)) == len(drawn) == 5000
     assert 0 <= min(drawn) < blocks / 20 and blocks * 0.95 < max(drawn) < blocks
+
+
+def test_draws_decide_what_each_shard_holds(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_SLOTS", 50)
+    docs = spark.createDataFrame([(i, "w " * 160, f"s{i % 3}") for i in range(300)], "doc_id long, text string, source string")
+    counts = []
+    for seed in (0, 1):
+        rows = source_mix.mixed_documents(docs, block_words=16, seed=seed, shard="shard").collect()
+        held = defaultdict(lambda: [0, 0, 0])
+        for r in rows:
+            held[r.shard][int(r.source[1])] += 1
+        counts.append(dict(held))
+        drawn = source_mix.drawn_blocks(source_mix.source_targets(source_mix.with_sizes(docs)), 16, seed).groupBy("shard", "number").count().collect()
+        by_shard = defaultdict(dict)
+        for r in drawn:
+            by_shard[r.shard][r.number] = r["count"]
+        whole = [own for shard, own in by_shard.items() if sum(own.values()) == 50]
+        # Sources weigh 1, 2, 3, and shards vary around that.
+        assert len(whole) > 30 and len({tuple(sorted(own.items())) for own in whole}) > 10
+        assert sum(own[2] for own in whole) / len(whole) == pytest.approx(25, abs=2.5)
+    assert counts[0] != counts[1]
