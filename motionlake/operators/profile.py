@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.text import integer_text
+from motionlake.session import new_work_dir
 
 
 def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:
@@ -50,6 +53,46 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+# Characters of a value that are counted with its digest; longer values are read again if they may win.
+BRIEF_CHARS = 64
+
+
+def brief_values(values: F.Column) -> F.Column:
+    """Digest and first characters of each text in an array; null for null texts."""
+    brief = lambda v: F.struct(F.unhex(F.md5(v)).alias("digest"), F.substring(v, 1, BRIEF_CHARS).alias("start"))
+    return F.transform(values, lambda v: F.when(v.isNotNull(), brief(v)))
+
+
+def describe_long_values(briefs: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """The profile of ``describe_columns`` for columns with long values, which are never shuffled.
+
+    ``briefs`` has one row per profiled row, with ``brief_values`` of the columns in order as
+    ``values``; ``texts`` has the values themselves as an array, in any number of copies.
+    Values are counted by digest.  Only where several commonest values begin alike, or
+    the commonest one is long, is it looked up among the texts that begin like it."""
+    spark = briefs.sparkSession
+    path = new_work_dir(spark, "value-counts")
+    counts = briefs.select(F.posexplode("values").alias("pos", "v")).where("v IS NOT NULL").groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts.select("pos", "v.*", "n").write.parquet(path)
+    stored = spark.read.parquet(path)
+    best = F.min(F.struct((-F.col("n")).alias("neg_n"), "start")).alias("best")
+    found = {r["pos"]: r for r in stored.groupBy("pos").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), best).collect()}
+    top = {pos: r["best"]["start"] for pos, r in found.items()}
+    long = [pos for pos, start in top.items() if len(start) == BRIEF_CHARS]
+    if long:
+        begins = lambda text: reduce(lambda a, b: a | b, [(F.col("pos") == pos) & (text == F.lit(top[pos])) for pos in long])
+        most = F.coalesce(*[F.when(F.col("pos") == pos, F.lit(-found[pos]["best"]["neg_n"])) for pos in long])
+        winners = stored.where(begins(F.col("start")) & (F.col("n") == most)).select("pos", "digest")
+        like = texts.select(F.posexplode("values").alias("pos", "value")).where(begins(F.substring("value", 1, BRIEF_CHARS)))
+        named = like.groupBy("pos", F.unhex(F.md5("value")).alias("digest")).agg(F.min("value").alias("value"))
+        top |= {r["pos"]: r["value"] for r in named.join(winners, ["pos", "digest"], "left_semi").groupBy("pos").agg(F.min("value").alias("value")).collect()}
+    rows = [
+        (c, found[i]["count"], found[i]["unique"], top[i], -found[i]["best"]["neg_n"]) if i in found else (c, 0, 0, None, None)
+        for i, c in enumerate(columns)
+    ]
+    return spark.createDataFrame(rows, "column string, count bigint, unique bigint, top string, freq bigint")
+
+
 def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     """The first ``n`` rows in a stated order (nulls first), repeatable run to
     run; planned as a top-n per partition, never a full sort."""

@@ -43,7 +43,11 @@ CONTINUOUS_TASK_FIELDS = COMMON_TASK_FIELDS + ["starts_at", "ends_at"]
 
 def describe_continuous_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical profile of the eight continuous task fields."""
-    return profile.describe_columns(_continuous_tasks(spark, tables_dir), CONTINUOUS_TASK_FIELDS)
+    values = lambda t: F.array(*[t[f] for f in CONTINUOUS_TASK_FIELDS])
+    briefs = F.transform("recorded_tasks", lambda t: profile.brief_values(values(t))).alias("tasks")
+    tasks = inputs.slim_records(spark, tables_dir, CONTINUOUS_FEED, briefs).select(F.explode("tasks").alias("values"))
+    texts = inputs.valid(spark, tables_dir, CONTINUOUS_FEED, keep=()).select(F.explode("recorded_tasks").alias("t"))
+    return profile.describe_long_values(tasks, texts.select(values(F.col("t")).alias("values")), CONTINUOUS_TASK_FIELDS)
 
 
 def continuous_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

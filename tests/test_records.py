@@ -176,3 +176,13 @@ def test_text_around_an_object_makes_no_record(spark):
 def test_integer_text_ends_with_its_digits(spark):
     rows = spark.createDataFrame([("123",), ("123\n",), ("-5",)], "t string")
     assert [r[0] for r in rows.select(integer_text(F.col("t"))).collect()] == [123, None, -5]
+
+
+def test_profile_of_long_values_equals_the_plain_one(spark):
+    """Made-up values: long ones that begin alike and tie, short ones, an all-null column."""
+    same = "x,y,z,timestamp " * 5
+    rows = [(same + "b", "u", None, same), (same + "a", "v", None, same), (same + "b", "u", None, None), (same + "a", None, None, same + "0"), (same + "0", "v", None, "")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    values = F.array("a", "b", "c", "d")
+    out = profile.describe_long_values(df.select(profile.brief_values(values).alias("values")), df.union(df).select(values.alias("values")), df.columns)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, profile.describe_columns(df, df.columns).collect()))
