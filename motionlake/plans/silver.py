@@ -83,8 +83,9 @@ def record_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dual_mode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headers of the subjects that have records of both types."""
+    # Both sides of the join read the same deduplicated rows, so each feed is parsed once.
     headers = rec.record_headers(inputs.all_records(spark, tables_dir))
-    return rec.dual_mode_records(headers, inputs.all_valid(spark, tables_dir))
+    return rec.dual_mode_records(headers, headers)
 
 
 def distinct_subjects_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
