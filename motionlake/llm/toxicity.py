@@ -94,13 +94,22 @@ def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> np.ndarray:
     return weights(z, n)
 
 
+def _first_rows(rows: list[tuple[int, int, bytes]], most: int) -> tuple[list[tuple[int, int, bytes]], int]:
+    """Rows in order of their places, as many as fit into ``most`` bytes of features, and their size."""
+    rows = sorted(rows, key=lambda r: r[0])
+    total = np.cumsum([len(r[2]) for r in rows])
+    n = int(np.searchsorted(total, most, "right"))
+    return rows[:n], int(total[n - 1]) if n else 0
+
+
 def _train(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.RecordBatch]:
-    examples, left = [], s.max_bytes
+    rows, size = [], 0
     for batch in batches:
-        for label, own in zip(batch.column("label").to_pylist(), batch.column("features").to_pylist(), strict=True):
-            left -= len(own)
-            if left >= 0:
-                examples.append((np.frombuffer(own, np.int32), label))
+        new = list(zip(*(batch.column(k).to_pylist() for k in ("place", "label", "features")), strict=True))
+        rows, size = rows + new, size + sum(len(own) for _, _, own in new)
+        if size > 2 * s.max_bytes:
+            rows, size = _first_rows(rows, s.max_bytes)
+    examples = [(np.frombuffer(own, np.int32), label) for _, label, own in _first_rows(rows, s.max_bytes)[0]]
     weights = ftrl(examples, s)
     own = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(weights[own])], names=["bucket", "weight"])
@@ -117,7 +126,7 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> tuple[np.ndar
     sample = labelled.where(F.col("label").isin(0, 1)).join(F.broadcast(chosen), "doc_id", "left_semi")
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("int")]
     found = map_arrow(sample.select(*columns), partial(_features, buckets=s.buckets), "place long, label int, features binary")
-    model = map_arrow(found.repartition(1).sortWithinPartitions("place"), partial(_train, s=s), "bucket long, weight double").toPandas()
+    model = map_arrow(found.repartition(1), partial(_train, s=s), "bucket long, weight double").toPandas()
     return model["bucket"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)
 
 

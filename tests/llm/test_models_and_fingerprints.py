@@ -30,6 +30,14 @@ def test_toxicity_of_odd_rows(spark):
     assert scores == [0.5] * len(plain.ODD_TEXTS)
 
 
+def test_training_features_stay_within_their_bytes():
+    rows = [(k * 7 % 50, k % 2, bytes(4 * (k % 5))) for k in range(50)]
+    kept, size = toxicity._first_rows(rows, 100)
+    ordered = sorted(rows)
+    assert kept == ordered[: len(kept)] and size == sum(len(r[2]) for r in kept) <= 100 < size + len(ordered[len(kept)][2])
+    assert toxicity._first_rows([], 100) == ([], 0)
+
+
 def test_languages_of_documents_kept_from_training(spark, data_root):
     rows = queries.document_languages(spark, f"{data_root}/sf0.01").collect()
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}

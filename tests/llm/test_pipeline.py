@@ -25,3 +25,12 @@ def test_each_stage_on_its_predecessor(spark, data_root):
         lengths[r.sequence_id] += r.length
     assert max(lengths.values()) <= 2048
     assert {r.doc_id for r in kept["packing"]} == {r.doc_id for r in kept["source_mix"]}
+
+
+def test_rows_without_id_and_reused_ids_stay(spark):
+    """Documents made up for the test: repeated rows, two texts under one id, no ids, a copy."""
+    long = lambda w: " ".join(f"{w}{k}" for k in range(30))
+    rows = [(1, long("a")), (1, long("a")), (2, long("b")), (2, long("c")), (None, long("d")), (None, long("e")), (5, long("a")), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted({r for r in rows if r[0] != 5}, key=repr)
