@@ -15,13 +15,14 @@ def largest_gap(df: DataFrame, keys: list[str], ts: str, bucket: int) -> DataFra
     repeat, null with fewer than two of them), and their number ``n``.  Null
     values count for nothing, but a group with only such values is kept.
 
-    No window ever holds a whole group.  Repeated values collapse first (a
+    No window holds all rows of a group.  Repeated values collapse first (a
     partial aggregate), then the distinct values are cut into buckets of
     width ``bucket``: a window per (group, bucket) sees at most ``bucket``
     distinct values and yields the gaps inside the bucket, and a second window
     over the per-bucket minimum and maximum (one row per bucket) yields the
-    gaps between buckets.  A group holding a huge share of all rows is
-    therefore spread over many small window groups."""
+    gaps between buckets.  A group with a huge share of all rows is therefore
+    spread over many small window groups; only values so sparse that most buckets
+    hold a single one leave the second window about as many rows as there are values."""
     distinct = df.groupBy(*keys, ts).agg(F.count(ts).alias("_c"))
     bucketed = distinct.withColumn("_b", floor_div(F.col(ts), bucket))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts)

@@ -90,14 +90,16 @@ def paired_samples(tasks: DataFrame, identity: str, within_ms: int = 15, keys: l
     samples = inline_samples(tasks, [*keys, identity]).where(F.col("timestamp").isNotNull())
     gyroscope, axes = F.col("sensor") == "gyroscope", ["x", "y", "z"]
     # Range bounds are added to the order column, which must not overflow.
-    time = F.greatest(F.least("timestamp", F.lit(1 << 62)), F.lit(-(1 << 62)))
+    most = (1 << 63) - 1 - within_ms
+    time = F.greatest(F.least("timestamp", F.lit(most)), F.lit(-most))
     near = Window.partitionBy(*keys, identity).orderBy("_time")
     before = F.max(F.when(gyroscope, F.struct("timestamp", (-F.col("sample_idx")).alias("rank"), *axes))).over(near.rangeBetween(-within_ms, 0))
     after = F.min(F.when(gyroscope, F.struct("timestamp", F.col("sample_idx").alias("rank"), *axes))).over(near.rangeBetween(0, within_ms))
     paired = samples.withColumn("_time", time).withColumn("_before", before).withColumn("_after", after).where(~gyroscope)
     later = F.col("_after.timestamp") - F.col("timestamp") < F.col("timestamp") - F.col("_before.timestamp")
     partner = F.when(F.col("_before").isNull() | later, F.col("_after")).otherwise(F.col("_before"))
-    return paired.withColumn("_gyr", partner).select(
+    near_enough = F.abs(partner["timestamp"] - F.col("timestamp")) <= within_ms
+    return paired.withColumn("_gyr", F.when(near_enough, partner)).select(
         *keys, "sample_idx", "timestamp", *[F.col(a).alias(f"acc_{a}") for a in axes],
         F.col("_gyr.timestamp").alias("gyr_timestamp"), *[F.col(f"_gyr.{a}").alias(f"gyr_{a}") for a in axes],
     )

@@ -39,6 +39,8 @@ def daily_activity_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Repeated records cover the same time, so they need no deduplication.
     tasks = rec.explode_tasks(inputs.valid(spark, tables_dir, CONTINUOUS_FEED, keep=()), CONTINUOUS).where("task_id IS NOT NULL")
     spans = tasks.select("subject_id", "task_id", integer_text(F.col("starts_at")).alias("start"), integer_text(F.col("ends_at")).alias("end"))
+    # Bounds so far apart that their distance is no number give no duration either.
+    spans = spans.where(F.try_subtract("end", "start") > 0)
     return history.covered_time_per_day(spans, ["subject_id", "task_id"]).select("subject_id", "day", "task_id", "active_ms")
 
 

@@ -3,8 +3,9 @@
 import datetime as dt
 
 from motionlake.operators import history, samples
-from motionlake.plans import feeds
+from motionlake.plans import feeds, followup
 from motionlake.schemas import CONTINUOUS
+from tests.builders import feed, record, task
 
 DAY = history.DAY_MS
 
@@ -44,3 +45,15 @@ def test_jobs_repeated_on_one_lake_add_nothing(spark, data_root, tmp_path):
         lake = str(tmp_path / job.__name__)
         runs = [sorted(map(str, job(spark, f"{data_root}/odd", lake).collect())) for _ in range(2)]
         assert runs[0] == runs[1] and runs[0]
+
+
+def test_spans_and_pairs_at_the_ends_of_time(spark, tmp_path):
+    """Made-up records whose times are as large as numbers can be."""
+    low, high = -(2**63), 2**63 - 1
+    strings = {"acc": f"x,y,z,timestamp 1,1,1,{high - 10**6} 2,2,2,{low + 40}", "gyroscope_values": f"x,y,z,timestamp 3,3,3,{high - 10**9} 4,4,4,{low + 30}"}
+    tasks = [task(starts=str(low), ends=str(high)), task("TB", starts=0, ends=5, **strings)]
+    for name, rows in (("continuous", [record(tasks=tasks)]), ("ambulatory", [])):
+        feed(spark, rows).write.parquet(f"{tmp_path}/{name}_feed.parquet")
+    assert [(r.task_id, r.active_ms) for r in followup.daily_activity_time(spark, str(tmp_path)).collect()] == [("TB", 5)]
+    pairs = {r.acc_x: r.gyr_x for r in feeds.paired_sensor_samples(spark, str(tmp_path)).where("task_pos = 1").collect()}
+    assert pairs == {1.0: None, 2.0: 4.0}
