@@ -46,10 +46,10 @@ class Rule:
 def rules() -> tuple[Rule, ...]:
     words_ = F.col("n_words")
     return (
-        Rule("word_length", F.col("word_chars") / words_, 1.0, low=True),
-        Rule("symbols_per_word", F.col("n_symbols") / words_, 0.05),
+        Rule("word_length", F.try_divide("word_chars", words_), 1.0, low=True),
+        Rule("symbols_per_word", F.try_divide("n_symbols", words_), 0.05),
         Rule("dup_line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.1),
-        Rule("repeat_word_share", F.col("n_repeat_words") / words_, 0.05),
+        Rule("repeat_word_share", F.try_divide("n_repeat_words", words_), 0.05),
     )
 
 
