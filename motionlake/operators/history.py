@@ -14,9 +14,9 @@ DAY_MS = 86_400_000
 FIRST_MS, END_MS = -719_162 * DAY_MS, 2_932_897 * DAY_MS
 
 
-def latest_versions(messages: DataFrame, keys: list[str], version: str, arrival: str) -> DataFrame:
+def latest_versions(messages: DataFrame, keys: list[str], version: str, arrival: str, keep_version: bool = False) -> DataFrame:
     """Per ``keys`` the row of the version that arrived last, ``n_versions`` and its
-    first ``arrival``.
+    first ``arrival``; with ``keep_version`` also the version's name.
 
     ``version`` names a row's content, so a message that repeats an older version
     later does not bring it back.  Both steps aggregate before their shuffle."""
@@ -24,7 +24,23 @@ def latest_versions(messages: DataFrame, keys: list[str], version: str, arrival:
     first = messages.groupBy(*keys, version, *values).agg(F.min(arrival).alias(arrival))
     last = F.max(F.struct(arrival, version, *values)).alias("last")
     latest = first.groupBy(*keys).agg(last, F.count(F.lit(1)).alias("n_versions"))
-    return latest.select(*keys, *[F.col(f"last.{c}").alias(c) for c in (*values, arrival)], "n_versions")
+    kept = (*values, arrival, version) if keep_version else (*values, arrival)
+    return latest.select(*keys, *[F.col(f"last.{c}").alias(c) for c in kept], "n_versions")
+
+
+def changes_since(copy: DataFrame, current: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """The rows of ``current`` that an older ``copy`` lacks (``change`` is 'added') or holds
+    in another version ('corrected').  Only the copy's keys and versions are shuffled."""
+    old = copy.select(*keys, F.col(version).alias("_old"))
+    change = F.when(F.col("_old").isNull(), "added").otherwise("corrected").alias("change")
+    changed = current.join(old, keys, "left").where(~F.col("_old").eqNullSafe(F.col(version)))
+    return changed.select(change, *current.columns)
+
+
+def merge_changes(copy: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The copy brought up to date: changed rows in place of those with the same key.
+    Merging the same changes again alters nothing."""
+    return copy.join(changes.select(*keys), keys, "left_anti").select(*copy.columns).unionByName(changes.select(*copy.columns))
 
 
 def _merge_runs(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from motionlake.functions.text import epoch_millis_of_timestamp, integer_text, utc_day_of_millis
 from motionlake.operators import profile
 from motionlake.operators.gaps import largest_gap
+from motionlake.operators.history import DAY_MS
 from motionlake.operators import records as rec
+from motionlake.operators.trend import median_slope
 from motionlake.plans import inputs
 from motionlake.plans.sql_parts import FEED_CTES, SILVER_CTES, durations_cte, integer_of
 from motionlake.schemas import AMBULATORY, CONTINUOUS, CONTINUOUS_FEED, CONTINUOUS_TASK_COLUMNS, COMMON_TASK_FIELDS, KEY_FIELDS
@@ -93,6 +95,15 @@ def subject_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duration_stats(_slim_durations(spark, tables_dir), ["subject_id", "task_id"])
 
 
+def task_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and activity, by how many milliseconds a day its tasks become longer: the
+    median over all pairs of tasks, which single odd recordings do not disturb."""
+    tasks = _slim_durations(spark, tables_dir).where("task_id IS NOT NULL AND duration_ms > 0")
+    starts = tasks.select("subject_id", "task_id", integer_text(F.col("starts_at")).alias("start"), "duration_ms")
+    trend = median_slope(starts, ["subject_id", "task_id"], "start", "duration_ms", DAY_MS)
+    return trend.select("subject_id", "task_id", F.col("n").alias("n_tasks"), F.col("slope").alias("ms_per_day"))
+
+
 def record_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and record type: distinct records with an integer record
     time and the longest time between consecutive ones, to spot devices that
@@ -262,3 +273,17 @@ ordered AS (
 SELECT subject_id, record_type, count(*) AS n_records, CASE WHEN count(*) >= 2 THEN max(g) END AS max_gap_ms
 FROM ordered GROUP BY ALL
 """
+
+TASK_DURATION_TREND_SQL = FEED_CTES + durations_cte() + f""",
+points AS (
+  SELECT subject_id, task_id, {integer_of('starts_at')} AS t, duration_ms AS d, row_number() OVER () AS i
+  FROM durations WHERE task_id IS NOT NULL AND duration_ms > 0
+),
+slopes AS (
+  SELECT a.subject_id, a.task_id, (b.d - a.d) / ((b.t - a.t) / 86400000) AS slope
+  FROM points a JOIN points b ON a.subject_id = b.subject_id AND a.task_id = b.task_id AND a.t < b.t
+),
+sizes AS (SELECT subject_id, task_id, count(*) AS n_tasks FROM points GROUP BY ALL)
+SELECT subject_id, task_id, any_value(n_tasks) AS n_tasks, median(slope) AS ms_per_day
+FROM slopes JOIN sizes USING (subject_id, task_id) GROUP BY ALL
+"""

@@ -6,24 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.records import task_count
-from motionlake.functions.text import integer_text
+from motionlake.functions.text import epoch_millis_of_timestamp, integer_text
 from motionlake.operators import history
 from motionlake.operators import records as rec
 from motionlake.plans import inputs
 from motionlake.plans.sql_parts import FEED_CTES, SCALARS, SILVER_CTES, durations_cte, integer_of
 from motionlake.schemas import CONTINUOUS, CONTINUOUS_FEED, SCALAR_FIELDS
+from motionlake.session import new_work_dir
 
 
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of each record: a correction sent under the same record
-    ID replaces what it corrects, a late redelivery of an old version does not."""
+RECORD_KEYS = ["record_type", "subject_id", "record_id"]
+
+
+def _latest_records(spark: SparkSession, tables_dir: str, before_ms: int | None = None, keep_version: bool = False) -> DataFrame:
+    """The latest version of each record among the messages sent before a moment."""
     frames = []
     for feed in inputs.FEEDS:
         valid = inputs.valid(spark, tables_dir, feed, keep=("feed_ts", "feed_offset"))
+        if before_ms is not None:
+            valid = valid.where(epoch_millis_of_timestamp(F.col("feed_ts")) < before_ms)
         n_tasks, arrival = task_count(F.col("recorded_tasks")).alias("n_tasks"), F.struct("feed_ts", "feed_offset").alias("arrival")
         frames.append(valid.select("record_type", *SCALAR_FIELDS, n_tasks, rec.record_digest(valid).alias("version"), arrival))
-    latest = history.latest_versions(rec.union_records(*frames), ["record_type", "subject_id", "record_id"], "version", "arrival")
-    return latest.select("record_type", *SCALAR_FIELDS, "n_tasks", F.col("arrival.feed_ts").alias("arrived_at"), "n_versions")
+    latest = history.latest_versions(rec.union_records(*frames), RECORD_KEYS, "version", "arrival", keep_version)
+    version = ["version"] if keep_version else []
+    return latest.select("record_type", *SCALAR_FIELDS, "n_tasks", F.col("arrival.feed_ts").alias("arrived_at"), "n_versions", *version)
+
+
+def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each record: a correction sent under the same record
+    ID replaces what it corrects, a late redelivery of an old version does not."""
+    return _latest_records(spark, tables_dir)
+
+
+# The copy that is brought up to date holds the messages sent before 10 March 2026, UTC.
+COPIED_BEFORE_MS = 1_773_100_800_000
+
+
+def update_copy(spark: SparkSession, tables_dir: str, folder: str, copied_before_ms: int = COPIED_BEFORE_MS) -> DataFrame:
+    """Store a copy of the current records as of a moment (``copy`` below ``folder``), then what
+    changed since (``changes``) and the copy with these changes merged (``merged``).
+
+    Returns the changes.  All later steps read stored tables."""
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    copy = stored(_latest_records(spark, tables_dir, copied_before_ms, keep_version=True), "copy")
+    current = _latest_records(spark, tables_dir, keep_version=True)
+    changes = stored(history.changes_since(copy, current, RECORD_KEYS, "version"), "changes")
+    stored(history.merge_changes(copy, changes, RECORD_KEYS), "merged")
+    return changes
+
+
+def record_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which current records were added or corrected since an earlier copy was made, so that
+    the copy can be brought up to date without copying everything."""
+    return update_copy(spark, tables_dir, new_work_dir(spark, "record-copy")).drop("version")
 
 
 def subject_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +91,7 @@ def _versions(prefix: str) -> str:
   FROM {prefix}_valid GROUP BY record_type, {SCALARS}, recorded_tasks"""
 
 
-CURRENT_RECORDS_SQL = FEED_CTES + f""",
+_RANKED_CTES = FEED_CTES + f""",
 versions AS (
   {_versions('c')}
   UNION ALL
@@ -62,10 +101,21 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY record_type, subject_id, record_id ORDER BY arrival DESC) AS rk,
          count(*) OVER (PARTITION BY record_type, subject_id, record_id) AS n_versions
   FROM versions
-)
+)"""
+
+CURRENT_RECORDS_SQL = _RANKED_CTES + f"""
 SELECT record_type, {SCALARS}, n_tasks, arrival.t AS arrived_at, n_versions FROM ranked WHERE rk = 1
 """
 
+# A current version that first arrived after the copy was made is a change.
+RECORD_CHANGE_FEED_SQL = _RANKED_CTES + f""",
+first_seen AS (SELECT record_type, subject_id, record_id, min(arrival.t) AS since FROM versions GROUP BY ALL)
+SELECT CASE WHEN epoch_ms(since) < {COPIED_BEFORE_MS} THEN 'corrected' ELSE 'added' END AS change,
+       record_type, {SCALARS}, n_tasks, arrival.t AS arrived_at, n_versions
+FROM ranked JOIN first_seen USING (record_type, subject_id, record_id)
+WHERE rk = 1 AND epoch_ms(arrival.t) >= {COPIED_BEFORE_MS}
+"""
+
 SUBJECT_HISTORY_SQL = SILVER_CTES + f""",
 timed AS (SELECT subject_id, name, diagnosis, {integer_of('record_added_on')} AS ms FROM records),
 flagged AS (

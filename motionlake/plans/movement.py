@@ -11,11 +11,12 @@ from motionlake.operators import records as rec
 from motionlake.operators.grid import evenly_spaced
 from motionlake.operators.recognition import recognise, task_features
 from motionlake.operators.samples import TASK_KEYS, inline_samples
+from motionlake.operators.segments import movement_steps, steady_segments
 from motionlake.operators.similarity import nearest_shapes
 from motionlake.operators.spectrum import dominant_frequency
 from motionlake.plans import archive, inputs
 from motionlake.plans.sql_parts import ARCHIVE_CTES, integer_of, number_of
-from motionlake.schemas import RECORD_TYPE_OF_FEED
+from motionlake.schemas import CONTINUOUS, CONTINUOUS_FEED, RECORD_TYPE_OF_FEED
 from motionlake.sources.archive import read_archive_table
 
 
@@ -32,6 +33,15 @@ def evenly_spaced_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evenly_spaced(archive.sensor_trace(spark, tables_dir), ["source_key", "axis"])
 
 
+def movement_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's continuous monitoring cut into stretches of steady movement, to see
+    when it became stronger, weaker or stopped."""
+    # Repeated samples count once, so repeated records need no deduplication.
+    tasks = rec.explode_tasks(inputs.valid(spark, tables_dir, CONTINUOUS_FEED, keep=()), CONTINUOUS)
+    recording = ["subject_id", "sensor"]
+    return steady_segments(movement_steps(inline_samples(tasks, ["subject_id"]), recording), recording)
+
+
 def activity_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity of every labelled task as recognised from its sensor signals, by a
     model that has never seen the subject."""

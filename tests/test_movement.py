@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from motionlake.operators.grid import evenly_spaced
 from motionlake.operators.recognition import recognise, task_features
+from motionlake.operators.segments import movement_steps, steady_segments
 from motionlake.operators.similarity import nearest_shapes
 from motionlake.operators.spectrum import dominant_frequency
+from motionlake.operators.trend import median_slope
 from motionlake.plans import movement
 
 TRACE = "k string, timestamp long, value double"
@@ -120,3 +122,60 @@ def test_recognised_tasks_of_the_feeds(spark, data_root):
     rows = movement.activity_recognition(spark, f"{data_root}/odd")
     tasks = {r.task_id for r in rows.select("task_id").distinct().collect()}
     assert rows.where(F.col("predicted").isNull()).count() == 0 and {r.predicted for r in rows.collect()} <= tasks
+
+
+def best_cut(steps):
+    """The best segments of a few steps, from all ways to cut them."""
+    n, spread = len(steps), lambda part: sum((v - np.mean(part)) ** 2 for v in part)
+    penalty, ways = 2 * spread(steps) * np.log(n) / n, []
+    for cuts in range(2 ** (n - 1)):
+        bounds = [0, *[i for i in range(1, n) if cuts >> (i - 1) & 1], n]
+        parts = [steps[i:j] for i, j in zip(bounds, bounds[1:])]
+        ways.append((round(sum(map(spread, parts)) + penalty * len(parts), 9), len(parts), bounds))
+    return min(ways)[2]
+
+
+def test_segments_are_the_best_cut(spark):
+    rng = random.Random(8)
+    series = {f"s{i}": [float(rng.choice([0, 0, 1, 5, 9])) for _ in range(rng.randint(1, 10))] for i in range(60)}
+    series |= {"even": [0.1] * 9, "huge": [1e200, 1.0, 1.0]}
+    rows = [(k, t * 10, t, v) for k, own in series.items() for t, v in enumerate(own)]
+    out = {}
+    for r in steady_segments(spark.createDataFrame(rows, "k string, timestamp long, place int, step double"), ["k"]).orderBy("k", "segment").collect():
+        assert r.segment == len(out.setdefault(r.k, []))
+        out[r.k].append((r.from_ms // 10, r.to_ms // 10, r.n_steps, pytest.approx(r.mean_step)))
+    assert len(out.pop("huge")) == 1
+    for k, own in out.items():
+        bounds = best_cut(series[k])
+        assert [(i, j - 1, j - i, np.mean(series[k][i:j])) for i, j in zip(bounds, bounds[1:])] == own
+
+
+def test_segments_of_a_long_recording_do_not_depend_on_batches(spark):
+    rng = np.random.default_rng(3)
+    steps = np.concatenate([rng.normal(level, 1, n) for level, n in ((10, 3000), (30, 40), (12, 5000), (5, 2000))])
+    rows = spark.createDataFrame([("k", i, i, float(v)) for i, v in enumerate(steps)], "k string, timestamp long, place int, step double")
+    key, found = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(key)
+    for size in ("10000", "77"):
+        spark.conf.set(key, size)
+        found.append(sorted(map(tuple, steady_segments(rows, ["k"]).collect())))
+    spark.conf.set(key, before)
+    assert found[0] == found[1] and [r[4] for r in found[0]] == pytest.approx([3000, 40, 5000, 2000], abs=3)
+
+
+def test_steps_between_near_samples(spark):
+    rows = [("k", 0, 0.0, 0.0, 0.0), ("k", 0, 0.0, 0.0, 0.0), ("k", 300, 3.0, 4.0, 0.0), ("k", 601, 9.0, 9.0, 9.0), ("k", 601, 9.0, 9.0, 10.0), ("k", 650, None, 1.0, 1.0), ("k", None, 1.0, 1.0, 1.0)]
+    out = movement_steps(spark.createDataFrame(rows, "k string, timestamp long, x double, y double, z double"), ["k"])
+    assert sorted((r.timestamp, r.step) for r in out.collect()) == [(300, 5.0), (601, 1.0)]
+
+
+@pytest.mark.parametrize("held", [50, 1 << 20])
+def test_median_of_all_slopes(spark, held):
+    rng = random.Random(2)
+    series = {f"s{i}": [(rng.randrange(1 + i * 3), rng.randrange(1, 50)) for _ in range(rng.randint(1, 120))] for i in range(30)}
+    series |= {"flat": [(i, 7) for i in range(100)], "line": [(i * 3, i) for i in range(100)], "far": [(-(2**63), 1), (2**63 - 1, 2**62), (0, 5)], "once": [(4, 1), (4, 9)]}
+    rows = [(k, x, y) for k, own in series.items() for x, y in own]
+    out = {r.k: (r.n, r.slope) for r in median_slope(spark.createDataFrame(rows, "k string, x long, y long"), ["k"], "x", "y", 10, held).collect()}
+    for k, own in series.items():
+        slopes = [(d - b) / ((c - a) / 10) for a, b in own for c, d in own if a < c]
+        assert out.get(k) == ((len(own), pytest.approx(np.median(slopes), rel=1e-12, abs=0)) if slopes else None)
