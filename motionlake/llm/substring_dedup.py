@@ -6,10 +6,12 @@ hashes of what they stand for, so they are global without any exchange, and equa
 passages are parsed alike except near their ends: a symbol also records the words
 that its parse depended on, its support.
 
-A window of n words holds the supports of several symbols; the one with the least
-name stands for it.  Windows with equal words choose equal symbols, so only windows
-whose symbol occurs in two documents can repeat, which one exchange of symbols
-tells.  The windows left are then compared in full.
+A window of n words holds the supports of several symbols; of those from the highest
+round the one with the least name stands for it.  A window of one or two runs holds no
+whole support and is named by its runs as it cuts them.  Windows with equal words choose
+equal symbols, so only windows whose symbol occurs in two documents can repeat: those of
+one chunk are found by its own symbols, others by one exchange of symbols.  The windows
+left are then compared in full, which only verifies what the symbols found.
 
 Texts are dealt into chunks of documents, and names into buckets.  A chunk sends
 each name once however often it has it, and gets answers for its own names, so a
@@ -46,12 +48,14 @@ class Symbols:
     high: np.ndarray
 
 
-def parse(name: np.ndarray, wall: np.ndarray, rounds: int = ROUNDS) -> Symbols:
-    """Parse a row of words; ``wall`` marks places between texts, which join with nothing."""
+def parse(name: np.ndarray, wall: np.ndarray, rounds: int = ROUNDS) -> list[Symbols]:
+    """The symbols of a row of words, first its runs, then those of each round; ``wall``
+    marks places between texts, which join with nothing."""
     first = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | wall[1:] | wall[:-1]]))
     end = np.append(first[1:], len(name))
     symbols, walls = mixed(name[first] * np.uint64(31) + (end - first).astype(np.uint64)), wall[first]
     low, high = np.maximum(first - 1, 0), np.minimum(end + 1, len(name))
+    found = [Symbols(symbols[~walls], low[~walls], high[~walls])]
     for k in range(rounds):
         left = ((symbols >> np.uint64(k)) & np.uint64(1)).astype(bool) & ~walls
         right = ~left & ~walls
@@ -64,12 +68,13 @@ def parse(name: np.ndarray, wall: np.ndarray, rounds: int = ROUNDS) -> Symbols:
         follower = np.append(symbols[1:], symbols[-1:])
         symbols = np.where(joined, mixed(symbols * np.uint64(0x9E3779B97F4A7C15) + follower + np.uint64(k + 1)), symbols)
         symbols, walls, low, high = (x[~second] for x in (symbols, walls, new_low, new_high))
-    return Symbols(symbols[~walls], low[~walls], high[~walls])
+        found.append(Symbols(symbols[~walls], low[~walls], high[~walls]))
+    return found
 
 
 @dataclass
 class Windows:
-    """All windows of some texts: text, first word in the text, name of the whole
+    """The windows of some texts: text, first word in the text, name of the whole
     window, and name of the support that stands for it."""
 
     text: np.ndarray
@@ -78,7 +83,7 @@ class Windows:
     anchor: np.ndarray
 
 
-def windows(name: np.ndarray, first: np.ndarray, size: int = WINDOW, anchors: bool = True) -> Windows:
+def windows(name: np.ndarray, first: np.ndarray, size: int = WINDOW) -> Windows:
     """The windows of texts given by their words and each text's first word."""
     count = np.diff(first)
     # A wall before each text and after the last.
@@ -88,29 +93,35 @@ def windows(name: np.ndarray, first: np.ndarray, size: int = WINDOW, anchors: bo
     row[at], wall[at] = name, False
     inside = np.flatnonzero(text[: len(text) - size + 1] == text[size - 1 :]) if len(text) >= size else np.zeros(0, np.int64)
     start, whole = at[inside], sequences(name, size)[inside]
-    anchor = whole.copy()
-    if anchors and len(inside):
-        s = parse(row, wall)
-        a, b = np.searchsorted(s.low, start, "left"), np.searchsorted(s.high, start + size, "right")
-        some = np.flatnonzero(b > a)
-        order = (mixed(s.name) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(s.name), dtype=np.uint64)
-        bounds = np.stack([a[some], b[some]], 1).ravel()
-        least = np.minimum.reduceat(np.append(order, np.uint64(2**64 - 1)), bounds)[::2] if len(some) else order[:0]
-        chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        power, inverse = powers_to(len(row))
-        total = np.zeros(len(row) + 1, np.uint64)
-        np.cumsum(row * power[: len(row)], out=total[1:])
-        low, high = s.low[chosen], s.high[chosen]
-        anchor[some] = mixed((total[high] - total[low]) * inverse[low] + (high - low).astype(np.uint64))
+    changes = np.concatenate([[0], np.cumsum(row[1:] != row[:-1])])
+    few_runs = changes[start + size - 1] - changes[start] < 2
+    anchor, left = np.where(few_runs, whole, np.uint64(0)), np.flatnonzero(~few_runs)
+    power, inverse = powers_to(len(row))
+    total = np.zeros(len(row) + 1, np.uint64)
+    np.cumsum(row * power[: len(row)], out=total[1:])
+    for s in reversed(parse(row, wall)):
+        a, b = np.searchsorted(s.low, start[left], "left"), np.searchsorted(s.high, start[left] + size, "right")
+        holds = b > a
+        if holds.any():
+            order = (mixed(s.name) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(s.name), dtype=np.uint64)
+            bounds = np.stack([a[holds], b[holds]], 1).ravel()
+            least = np.minimum.reduceat(np.append(order, np.uint64(2**64 - 1)), bounds)[::2]
+            chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            low, high = s.low[chosen], s.high[chosen]
+            anchor[left[holds]] = mixed((total[high] - total[low]) * inverse[low] + (high - low).astype(np.uint64))
+        left = left[~holds]
+    # Only what a symbol stands for can be found.
+    if len(left):
+        inside, whole, anchor = (np.delete(x, left) for x in (inside, whole, anchor))
     return Windows(text[inside], inside - first[text[inside]], whole, anchor)
 
 
-def _by_slice(chunk: pa.Table, anchors: bool) -> Iterator[tuple[pa.Array, np.ndarray, Windows]]:
+def _by_slice(chunk: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, Windows]]:
     """(texts, document ids, windows) of a chunk, part by part."""
     text, ids = chunk.column("text").combine_chunks(), chunk.column("doc_id").to_numpy()
     for i, j in slices(text):
         found = words(*text_bytes(text.slice(i, j - i)))
-        yield text.slice(i, j - i), ids[i:j], windows(found.name, found.first, anchors=anchors)
+        yield text.slice(i, j - i), ids[i:j], windows(found.name, found.first)
 
 
 def _firsts(name: np.ndarray) -> np.ndarray:
@@ -147,7 +158,7 @@ def _read(mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _send_anchors(chunk: pa.Table, buckets: int) -> pa.Table:
     """Every anchor of a chunk once."""
     # Neighbouring windows mostly share theirs.
-    names = [w.anchor[_firsts(w.anchor)] for _, _, w in _by_slice(chunk, True)]
+    names = [w.anchor[_firsts(w.anchor)] for _, _, w in _by_slice(chunk)]
     return _to_buckets(chunk, distinct(np.concatenate(names)), np.zeros(0, np.int64), buckets)
 
 
@@ -174,22 +185,27 @@ def _answers(mail: pa.Table) -> pa.Table:
     return _mail([(int(chunk[k[0]]), -1, name[k], doc[k] if len(doc) else doc) for k in parts if len(k)])
 
 
+def _repeated(found: list[tuple[np.ndarray, Windows]], elsewhere: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Names and documents of the windows whose symbol occurs in two documents of a chunk
+    or ``elsewhere``."""
+    name, least, most = _least([(w.anchor, doc) for doc, w in found])
+    shared = np.union1d(name[least < most], elsewhere)
+    kept = [np.isin(w.anchor, shared) for _, w in found]
+    return [(w.name[k], doc[k]) for (doc, w), k in zip(found, kept, strict=True)]
+
+
 def _send_windows(chunk: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """Every window whose anchor occurs in two documents, once with its least document."""
-    found = [(ids[w.text], w) for _, ids, w in _by_slice(chunk, True)]
-    name, least, most = _least([(w.anchor, doc) for doc, w in found])
-    shared = np.union1d(name[least < most], _read(answers)[0])
-    repeated = [np.isin(w.anchor, shared) for _, w in found]
-    name, least, _ = _least([(w.name[r], doc[r]) for (doc, w), r in zip(found, repeated, strict=True)])
+    found = [(ids[w.text], w) for _, ids, w in _by_slice(chunk)]
+    name, least, _ = _least(_repeated(found, _read(answers)[0]))
     return _to_buckets(chunk, name, least, buckets)
 
 
 def _removed(chunk: pa.Table, answers: pa.Table, size: int = WINDOW) -> pa.Table:
     """Each document of a chunk without the words of windows that an earlier document has."""
-    found = [(text, ids, w) for text, ids, w in _by_slice(chunk, False)]
-    name, least, most = _least([(w.name, ids[w.text]) for _, ids, w in found])
-    inner = least < most
-    name, least, _ = _least([(name[inner], least[inner]), _read(answers)])
+    found = list(_by_slice(chunk))
+    within = _repeated([(ids[w.text], w) for _, ids, w in found], np.zeros(0, np.uint64))
+    name, least, _ = _least([*within, _read(answers)])
     rows = []
     for text, ids, w in found:
         at = np.minimum(np.searchsorted(name, w.name), max(len(name) - 1, 0))

@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pyarrow as pa
+import pytest
+
 from motionlake.llm import queries, substring_dedup
 from tests.llm import plain
 
@@ -20,9 +23,8 @@ def expected(texts, size=13):
     return out
 
 
-def test_repeats_of_every_kind(spark, monkeypatch):
-    """Made-up documents: few distinct words, long runs, shared passages of 10 to 40 words, copies."""
-    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 4000)
+def made_up_texts():
+    """Few distinct words, long runs, shared passages of 10 to 40 words, copies."""
     rng = random.Random(11)
     passages = [[f"p{rng.randrange(9)}" if rng.random() < 0.7 else "r" for _ in range(rng.randint(10, 40))] for _ in range(30)]
     texts = dict(enumerate(plain.ODD_TEXTS))
@@ -32,12 +34,29 @@ def test_repeats_of_every_kind(spark, monkeypatch):
             own += rng.choice(passages) if rng.random() < 0.6 else rng.choices(["a", "b", "r"], k=rng.randint(1, 30))
             own += ["r"] * rng.choice([0, 0, 12, 13, 25])
         texts[doc] = " ".join(own)
+    return texts
+
+
+@pytest.mark.parametrize("chunk_bytes", [4000, 16 << 20])
+def test_repeats_of_every_kind(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk_bytes)
+    texts = made_up_texts()
     rows = spark.createDataFrame([(d, t, 0) for d, t in texts.items()], "doc_id long, text string, chunk int")
     out = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect()}
     assert out == expected(texts)
     assert substring_dedup.remove_repeats(rows.limit(0)).count() == 0
 
 
+def test_symbols_find_the_repeats(monkeypatch):
+    """Without symbols no repeat is found but in windows of one or two runs."""
+    passage = " ".join(f"w{i}" for i in range(20))
+    chunk = pa.table({"chunk": [0, 0, 0], "doc_id": [1, 2, 3], "text": [passage, "x " + passage, "r " * 14]})
+    removed = lambda: substring_dedup._removed(chunk, substring_dedup._mail([])).column("n_removed").to_pylist()
+    assert removed() == [0, 20, 0]
+    monkeypatch.setattr(substring_dedup, "parse", lambda name, wall: [])
+    assert removed() == [0, 0, 0]
+
+
 def test_whole_tables(spark, data_root, monkeypatch):
     monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 300_000)
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
