@@ -136,8 +136,8 @@ def level_sketches(sketches: DataFrame) -> DataFrame:
 def thresholds(levels: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
     """Limits per (lang, source) group, from the smallest level with enough documents."""
     g, l, c = (levels.where(F.col("level") == k).alias(name) for k, name in enumerate("glc"))
-    # A corpus has one row at its level, which every group matches.
-    both = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(c, F.col("g.level") + 2 == F.col("c.level"))
+    # A corpus has one row at its level, which every group matches: it is sent to the groups.
+    both = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(c), F.col("g.level") + 2 == F.col("c.level"))
     out = [F.col("g.lang").alias("lang"), F.col("g.source").alias("source")]
     for r in rules():
         sketch = F.when(F.col("g.n") >= min_documents, F.col(f"g.{r.name}")).when(F.col("l.n") >= min_documents, F.col(f"l.{r.name}")).otherwise(F.col(f"c.{r.name}"))
@@ -156,8 +156,7 @@ def quality_verdicts(documents: DataFrame, reach: float = 3.0, min_documents: in
     gives an empty result.
     """
     measured = written(measures(documents).withColumn("base_failed", base_failed()), "quality-measures")
-    # One row a group and level: stored in one file, and read without a shuffle.
-    levels = written(level_sketches(group_sketches(measured.where(~F.col("base_failed")))).coalesce(1), "quality-sketches")
+    levels = written(level_sketches(group_sketches(measured.where(~F.col("base_failed")))), "quality-sketches")
     limits = thresholds(levels, reach, min_documents)
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
