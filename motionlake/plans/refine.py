@@ -2,8 +2,9 @@
 
 Layout below ``silver_dir``:
 
-* ``_current``                      -- the committed state: generation, last
-  refresh number and the last bronze load of each feed it consumed
+* ``_commits/<n>``                  -- the committed states, the last of which
+  holds: generation, last refresh number and the last bronze load of each feed
+  it consumed
 * ``gen=<g>/subjects/_refresh=k``   -- per-refresh subject aggregates; readers
   merge them (smallest birth year per key), so an upsert rewrites no old file
 * ``gen=<g>/records/_refresh=k/record_type=t/bucket=b`` -- distinct records
@@ -17,11 +18,11 @@ reads only that folder.  Rows are range-partitioned before the write, so a
 subject holding a large share of all rows is split over several tasks
 instead of landing whole in one.
 
-A rebuild writes refresh 0 of a new generation and then switches
-``_current`` to it; nothing of an older generation is touched.  A refresh
+A rebuild writes refresh 0 of a new generation and then commits
+it; nothing of an older generation is touched.  A refresh
 k+1 reads only the bronze loads newer than those consumed by refresh k,
 inserts the records not seen before and their tasks, and commits by
-rewriting ``_current``.  Readers only see committed refreshes, and a
+writing a new file.  Readers only see committed refreshes, and a
 refresh that stopped half-way is redone over its own partitions, so
 repeating it gives the same tables.
 """
@@ -106,19 +107,21 @@ def _write(df: DataFrame, path: str, partitions: list[str], order: list[str]) ->
     )
 
 
-def _current_path(silver_dir: str) -> str:
-    return f"{silver_dir}/_current"
+def _commits(spark: SparkSession, silver_dir: str) -> list[int]:
+    """The numbers of all commits, oldest first."""
+    return sorted(int(n) for n in fs.list_names(spark, f"{silver_dir}/_commits") if n.isdigit())
 
 
 def current_state(spark: SparkSession, silver_dir: str) -> dict | None:
-    """The committed state, or None before the first rebuild."""
-    text = fs.read_text(spark, _current_path(silver_dir))
-    return None if text is None else json.loads(text)
+    """The state that was committed last, or None before the first rebuild."""
+    commits = _commits(spark, silver_dir)
+    return json.loads(fs.read_text(spark, f"{silver_dir}/_commits/{commits[-1]}")) if commits else None
 
 
 def _commit(spark: SparkSession, silver_dir: str, generation: str, refresh: int, consumed: dict[str, int], buckets: int) -> None:
     state = {"generation": generation, "refresh": refresh, "consumed": consumed, "buckets": buckets}
-    fs.write_text(spark, _current_path(silver_dir), json.dumps(state))
+    number = max(_commits(spark, silver_dir), default=0) + 1
+    fs.write_text(spark, f"{silver_dir}/_commits/{number}", json.dumps(state))
 
 
 def _gen_dir(silver_dir: str, generation: str) -> str:

@@ -3,6 +3,8 @@ storage the cluster can reach (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -45,13 +47,17 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing an older one."""
+    """Write a small new marker file.  It gets its name once it is complete, so a reader
+    never meets half of it."""
     fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -98,3 +98,13 @@ def test_later_refreshes_and_lookups_use_the_stored_bucket_count(spark, tmp_path
     assert refine.read_records(spark, f"{base}/silver").count() == before == 3
     assert [r.record_id for r in refine.subject_records(spark, f"{base}/silver", "s2").collect()] == ["r2"]
     assert refine.record_tasks(spark, f"{base}/silver", "s2", "r2").count() == 1
+
+
+def test_a_commit_under_way_is_not_seen(spark, tmp_path):
+    """A draft that a stopped job left behind changes nothing."""
+    silver = str(tmp_path / "silver")
+    assert refine.current_state(spark, silver) is None
+    for n in range(11):
+        refine._commit(spark, silver, f"g{n}", n, {}, 4)
+    (tmp_path / "silver" / "_commits" / "12.made-up.draft").write_text('{"gener')
+    assert refine.current_state(spark, silver)["generation"] == "g10"
