@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlake.functions.samples import inline_sample_texts
+from motionlake.functions.samples import inline_sample_texts, is_complete_sample, plain_sample_count, sample_count
 from motionlake.functions.text import finite_number, integer_text
 from motionlake.schemas import SENSOR_VALUE_FIELDS
 
@@ -30,17 +30,18 @@ def inline_samples(tasks: DataFrame, keys: list[str] = TASK_KEYS) -> DataFrame:
     null and ``timestamp`` an integer or null.  Samples stay with the task
     whose string holds them."""
     strings = _sensor_strings(tasks, keys)
-    exploded = strings.select(*keys, "sensor", F.posexplode(inline_sample_texts(F.col("text"))).alias("sample_idx", "e"))
-    f = F.split(F.col("e"), ",", -1)
-    return exploded.select(
-        *keys,
-        "sensor",
-        "sample_idx",
-        finite_number(F.get(f, 0)).alias("x"),
-        finite_number(F.get(f, 1)).alias("y"),
-        finite_number(F.get(f, 2)).alias("z"),
-        integer_text(F.get(f, 3)).alias("timestamp"),
-    )
+    # Each sample is split before it becomes a row, so once and not for every value.
+    split = F.transform(inline_sample_texts(F.col("text")), lambda e: F.split(e, ",", -1))
+    exploded = strings.select(*keys, "sensor", F.posexplode(split).alias("sample_idx", "f"))
+    f = F.col("f")
+    values = {
+        "x": finite_number(F.get(f, 0)),
+        "y": finite_number(F.get(f, 1)),
+        "z": finite_number(F.get(f, 2)),
+        "timestamp": integer_text(F.get(f, 3)),
+    }
+    # The generator keeps the parsing in one place: filters and aggregates on the values don't repeat it.
+    return exploded.select(*keys, "sensor", "sample_idx", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
 
 
 def inline_sensor_trace(samples: DataFrame, keys: list[str] = TASK_KEYS) -> DataFrame:
@@ -108,31 +109,26 @@ def paired_samples(tasks: DataFrame, identity: str, within_ms: int = 15, keys: l
 def sensor_string_quality(tasks: DataFrame) -> DataFrame:
     """Per record type, sensor and string state ('null', 'empty',
     'header_only', 'samples'): task rows, samples, and samples with a missing
-    or non-numeric field.  Samples are exploded where the task row lies and
-    counted with partial aggregation."""
+    or non-numeric field.
+
+    Each string is split once and gives one row of counts.  Were its samples
+    exploded here, Spark would work out the state again for every one of them."""
     pairs = F.array(
         *[F.struct(F.lit(sensor).alias("sensor"), F.col(field).alias("text")) for sensor, field in SENSOR_VALUE_FIELDS.items()]
     )
     strings = tasks.select("record_type", F.explode(pairs).alias("s")).select("record_type", "s.sensor", "s.text")
-    texts = inline_sample_texts(F.col("text"))
+    text, none = F.col("text"), F.lit(0)
+    # The generator keeps the counting in one place; only strings with other than plain samples are looked at closer.
+    counted = strings.select("record_type", "sensor", "text", F.inline(F.array(F.struct(sample_count(text).alias("n"), plain_sample_count(text).alias("plain")))))
+    complete = F.when(F.col("n") == F.col("plain"), F.col("n")).otherwise(F.size(F.filter(inline_sample_texts(text), is_complete_sample)))
     state = (
-        F.when(F.col("text").isNull(), "null")
-        .when(F.col("text") == "", "empty")
-        .when(F.size(texts) == 0, "header_only")
+        F.when(text.isNull(), "null")
+        .when(text == "", "empty")
+        .when(F.col("n") == 0, "header_only")
         .otherwise("samples")
     )
-    exploded = strings.select(
-        "record_type", "sensor", state.alias("state"), F.posexplode_outer(texts).alias("sample_idx", "e")
-    )
-    f = F.split(F.col("e"), ",", -1)
-    incomplete = (
-        finite_number(F.get(f, 0)).isNull()
-        | finite_number(F.get(f, 1)).isNull()
-        | finite_number(F.get(f, 2)).isNull()
-        | integer_text(F.get(f, 3)).isNull()
-    )
-    return exploded.groupBy("record_type", "sensor", "state").agg(
-        F.count(F.when(F.col("sample_idx").isNull() | (F.col("sample_idx") == 0), 1)).alias("tasks"),
-        F.count("e").alias("samples"),
-        F.count(F.when(F.col("e").isNotNull() & incomplete, 1)).alias("incomplete_samples"),
+    return counted.groupBy("record_type", "sensor", state.alias("state")).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum(F.coalesce("n", none)).alias("samples"),
+        F.sum(F.when(text.isNull(), none).otherwise(F.col("n") - complete)).alias("incomplete_samples"),
     )

@@ -65,3 +65,19 @@ def test_repeated_task_rows_keep_their_own_stats(spark):
     )
     stats = sorted(r.sum_x for r in samples.inline_sample_stats(tasks, "rid").collect())
     assert stats == [1.0, 1.0]
+
+
+def test_sensor_strings_are_counted_without_a_row_for_each_sample(spark):
+    strings = ["h 1,2,3,4 -1.5,.5,+2,7  1e2,0,0,9", "h 1,2,3,4 1,2,3 1,2,3,4.5 1e999,2,3,4 NaN,2,3,4", "h", "h  ", "", None, "h 1,2,3,4,5 1,2,3,-4"]
+    tasks = spark.createDataFrame([("t", s, None) for s in strings], "record_type string, accelerometer_values string, gyroscope_values string")
+    quality = samples.sensor_string_quality(tasks)
+    rows = {(r.sensor, r.state): (r.tasks, r.samples, r.incomplete_samples) for r in quality.collect()}
+    assert rows == {
+        ("accelerometer", "samples"): (3, 10, 4),
+        ("accelerometer", "header_only"): (2, 0, 0),
+        ("accelerometer", "empty"): (1, 0, 0),
+        ("accelerometer", "null"): (1, 0, 0),
+        ("gyroscope", "null"): (7, 0, 0),
+    }
+    plan = quality._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Generate" in line and "explode(" in line and "split(" in line]
