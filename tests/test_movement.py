@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from motionlake.operators import segments
 from motionlake.operators.grid import evenly_spaced
 from motionlake.operators.recognition import recognise, task_features
 from motionlake.operators.segments import movement_steps, steady_segments
@@ -163,6 +164,15 @@ def test_segments_of_a_long_recording_do_not_depend_on_batches(spark):
     assert found[0] == found[1] and [r[4] for r in found[0]] == pytest.approx([3000, 40, 5000, 2000], abs=3)
 
 
+def test_few_places_stay_open_in_a_long_steady_stretch():
+    steps = np.random.default_rng(5).normal(20, 3, 20_000)
+    cut = segments._series_cut()(len(steps), steps.mean(), steps.var() * len(steps))
+    for start in range(0, len(steps), 1000):
+        cut.add(np.arange(len(steps) - start, len(steps) - start - 1000, -1), steps[start : start + 1000])
+        assert len(cut.chains) < 400
+    assert [s[:4] for s in cut.segments()] == [(0, 1, len(steps), len(steps))]
+
+
 def test_steps_between_near_samples(spark):
     rows = [("k", 0, 0.0, 0.0, 0.0), ("k", 0, 0.0, 0.0, 0.0), ("k", 300, 3.0, 4.0, 0.0), ("k", 601, 9.0, 9.0, 9.0), ("k", 601, 9.0, 9.0, 10.0), ("k", 650, None, 1.0, 1.0), ("k", None, 1.0, 1.0, 1.0)]
     out = movement_steps(spark.createDataFrame(rows, "k string, timestamp long, x double, y double, z double"), ["k"])
