@@ -8,10 +8,13 @@ their own, so one pass over the data trains a model for everybody.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 AXES = ("x", "y", "z")
 # Readings beyond this are cut to it, so that squares stay finite.
@@ -51,34 +54,38 @@ def recognise(tasks: DataFrame, person: str, label: str, n_features: int = 12) -
     names = [name for name, _ in activities]
     everybody = [own for _, own in activities]
 
-    @F.pandas_udf("string")
-    def predict(who: pd.Series, features: pd.Series, own: pd.Series) -> pd.Series:
+    given = tasks.columns
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, whole = {name: k for k, name in enumerate(names)}, np.array(everybody, np.float64).reshape(len(names), -1)
-        known, model, out = None, None, []
-        for person_id, values, mine in zip(who, features, own):
-            if model is None or person_id != known:
+        for batch in batches:
+            out = np.full(batch.num_rows, None, object)
+            values = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, 1, n_features)
+            people = batch.column(person).to_pandas()
+            # One model serves all tasks of a person in the batch.
+            for rows in people.groupby(people).indices.values():
                 left = whole.copy()
-                for part in mine:
+                for part in batch.column("_own")[int(rows[0])].as_py():
                     left[place[part["label"]]] -= part["sums"]
                 left = np.maximum(left, [0.0] * (1 + n_features) + [-np.inf] * n_features + [0.0] * n_features)
                 kept = np.flatnonzero(left[:, 0] > 0.5)
+                if not len(kept):
+                    continue
                 number, n, s, q = np.split(left[kept], [1, 1 + n_features, 1 + 2 * n_features], axis=1)
                 mean = s / np.maximum(n, 1)
                 # How far tasks are from their activity's mean; a trace of the distance between activities keeps it above 0.
                 within = np.maximum(q - s * mean, 0).sum(0) / np.maximum(n.sum(0) - len(kept), 1)
                 overall = np.maximum(q.sum(0) / np.maximum(n.sum(0), 1) - (s.sum(0) / np.maximum(n.sum(0), 1)) ** 2, 0)
-                known, model = person_id, (kept, np.log(number[:, 0] / max(number.sum(), 1)), n, mean, within + 1e-6 * overall + 1e-12)
-            kept, often, n, mean, spread = model
-            if not len(kept):
-                out.append(None)
-                continue
-            x = np.array([np.nan if v is None else v for v in values], np.float64)
-            # The mean of few tasks is uncertain itself.
-            unsure = (n + 1) / np.maximum(n, 1)
-            cost = np.where(n > 0, (x - mean) ** 2 / (spread * unsure) + np.log(unsure), 1.0)
-            out.append(names[kept[int(np.argmax(often - np.where(np.isnan(x), 0, cost).sum(1) / 2))]])
-        return pd.Series(out, dtype="object")
+                often, spread = np.log(number[:, 0] / max(number.sum(), 1)), within + 1e-6 * overall + 1e-12
+                # The mean of few tasks is uncertain itself.
+                unsure = (n + 1) / np.maximum(n, 1)
+                x = values[rows]
+                cost = np.where(n > 0, (x - mean) ** 2 / (spread * unsure) + np.log(unsure), 1.0)
+                likeliest = np.argmax(often - np.where(np.isnan(x), 0, cost).sum(2) / 2, axis=1)
+                out[rows] = np.array(names, object)[kept[likeliest]]
+            columns = [batch.column(c) for c in given]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(out, pa.string())], [*given, "predicted"])
 
     mine = by_person.groupBy(person).agg(F.collect_list(F.struct(F.col(label).alias("label"), "sums")).alias("_own"))
-    joined = tasks.join(mine, person)
-    return joined.select(*tasks.columns, predict(person, "features", "_own").alias("predicted"))
+    schema = T.StructType([*tasks.schema.fields, T.StructField("predicted", T.StringType())])
+    return tasks.join(mine, person).select(*tasks.columns, "_own").mapInArrow(predict, schema)

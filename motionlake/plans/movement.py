@@ -17,6 +17,7 @@ from motionlake.operators.spectrum import dominant_frequency
 from motionlake.plans import archive, inputs
 from motionlake.plans.sql_parts import ARCHIVE_CTES, integer_of, number_of
 from motionlake.schemas import CONTINUOUS, CONTINUOUS_FEED, RECORD_TYPE_OF_FEED
+from motionlake.session import new_work_dir
 from motionlake.sources.archive import read_archive_table
 
 
@@ -54,7 +55,10 @@ def activity_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
     task = [*TASK_KEYS, "task_id", "_record"]
     # Redelivered records are told apart here, so that their few features are deduplicated instead of their samples.
     features = task_features(inline_samples(tasks, [*task, "feed_offset"]), [*task, "feed_offset"]).dropDuplicates(task)
-    return recognise(features, "subject_id", "task_id").select(*TASK_KEYS, "task_id", "predicted")
+    # Training and recognition both read the features, which are few next to the samples: they are stored in between.
+    path = f"{new_work_dir(spark, 'task-features')}/features"
+    features.write.parquet(path)
+    return recognise(spark.read.parquet(path), "subject_id", "task_id").select(*TASK_KEYS, "task_id", "predicted")
 
 
 def similar_trials(spark: SparkSession, tables_dir: str, source_key: str = "lab_sequences/lab1/sn/lab1-sn-accelerometer-3", most: int = 10) -> DataFrame:

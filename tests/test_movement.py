@@ -125,6 +125,11 @@ def test_recognised_tasks_of_the_feeds(spark, data_root):
     assert rows.where(F.col("predicted").isNull()).count() == 0 and {r.predicted for r in rows.collect()} <= tasks
 
 
+def test_sensor_signals_are_read_once_for_training_and_recognition(spark, data_root):
+    rows = movement.activity_recognition(spark, f"{data_root}/odd")
+    assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def best_cut(steps):
     """The best segments of a few steps, from all ways to cut them."""
     n, spread = len(steps), lambda part: sum((v - np.mean(part)) ** 2 for v in part)
