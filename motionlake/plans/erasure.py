@@ -52,8 +52,17 @@ def build_lake(spark: SparkSession, tables_dir: str) -> str:
     return lake
 
 
+def _generation(spark: SparkSession, lake: str) -> str:
+    return f"{lake}/silver/gen={refine.current_state(spark, f'{lake}/silver')['generation']}"
+
+
+def record_headers(spark: SparkSession, lake: str) -> StoredTable:
+    """The silver records' headers, which refreshes read; not counted, as each repeats a record."""
+    return StoredTable("record_headers", f"{_generation(spark, lake)}/record_headers", refine.RECORD_HEADERS_SCHEMA, ("_refresh",))
+
+
 def stored_tables(spark: SparkSession, lake: str) -> list[StoredTable]:
-    generation = f"{lake}/silver/gen={refine.current_state(spark, f'{lake}/silver')['generation']}"
+    generation = _generation(spark, lake)
     by_subject = ("_refresh", "record_type", "bucket")
     return [
         StoredTable("bronze_continuous", f"{lake}/bronze_{CONTINUOUS.lower()}", bronze_schema(CONTINUOUS), ("_version",)),
@@ -95,6 +104,8 @@ def erase_from(spark: SparkSession, lake: str, subject_id: str) -> DataFrame:
         raise PermissionError(f"{lake} was not built by this process; its files are not removed")
     staging = new_work_dir(spark, "kept-rows")
     counts = [_erase(spark, table, subject_id, f"{staging}/{table.name}") for table in stored_tables(spark, lake)]
+    headers = record_headers(spark, lake)
+    _erase(spark, headers, subject_id, f"{staging}/{headers.name}")
     return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
 
 

@@ -10,7 +10,9 @@ Layout below ``silver_dir``:
 * ``gen=<g>/records/_refresh=k/record_type=t/bucket=b`` -- distinct records
   with task arrays and a content digest
 * ``gen=<g>/tasks/_refresh=k/record_type=t/bucket=b``   -- one flat row per task
-* ``gen=<g>/dual_mode_records/_refresh=k``              -- recomputed per refresh
+* ``gen=<g>/record_headers/_refresh=k``  -- the records again without their tasks,
+  in few files: all that later refreshes read of the stored records
+* ``gen=<g>/dual_mode_records/_refresh=k``  -- the headers that refresh k added
 
 ``bucket`` is ``pmod(xxhash64(subject_id), buckets)``: one subject's records
 and tasks sit in one folder per refresh and type, so a lookup by subject
@@ -22,9 +24,11 @@ A rebuild writes refresh 0 of a new generation and then commits
 it; nothing of an older generation is touched.  A refresh
 k+1 reads only the bronze loads newer than those consumed by refresh k,
 inserts the records not seen before and their tasks, and commits by
-writing a new file.  Readers only see committed refreshes, and a
-refresh that stopped half-way is redone over its own partitions, so
-repeating it gives the same tables.
+writing a new file.  It opens none of the many record and task folders of
+earlier refreshes, so it takes as long as its loads and the stored headers are
+large, however many refreshes went before.  Readers only see committed
+refreshes, and a refresh that stopped half-way is redone over its own
+partitions, so repeating it gives the same tables.
 """
 
 from __future__ import annotations
@@ -45,6 +49,9 @@ from motionlake.sources.tables import subject_bucket, write_by_subject
 
 TABLES = ("subjects", "records", "tasks", "dual_mode_records")
 DEFAULT_BUCKETS = 64
+# Stored with each commit.  Tables of layout 1 have no record headers, and all
+# dual-mode headers in each refresh.
+LAYOUT = 2
 
 UNIFIED_TASK = (
     "struct<accelerometer_filename:string,gyroscope_filename:string,accelerometer_values:string,"
@@ -65,6 +72,7 @@ HEADERS_SCHEMA = (
     "record_type string, subject_id string, record_id string, name string, birth_year int, "
     "illness_start_year int, diagnosis string, gender string, dominant_hand string, record_added_on string"
 )
+RECORD_HEADERS_SCHEMA = HEADERS_SCHEMA + ", digest binary, _refresh bigint"
 
 
 def _unified_tasks(record_type: str) -> F.Column:
@@ -119,7 +127,7 @@ def current_state(spark: SparkSession, silver_dir: str) -> dict | None:
 
 
 def _commit(spark: SparkSession, silver_dir: str, generation: str, refresh: int, consumed: dict[str, int], buckets: int) -> None:
-    state = {"generation": generation, "refresh": refresh, "consumed": consumed, "buckets": buckets}
+    state = {"generation": generation, "refresh": refresh, "consumed": consumed, "buckets": buckets, "layout": LAYOUT}
     number = max(_commits(spark, silver_dir), default=0) + 1
     fs.write_text(spark, f"{silver_dir}/_commits/{number}", json.dumps(state))
 
@@ -157,9 +165,8 @@ def _apply(
     records = rec.union_records(*new_records)
     if refresh > 0:
         # Only the digests of the stored records are read.
-        seen = _records(spark, gen, refresh - 1).select("record_type", "bucket", "digest")
-        keyed = records.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
-        records = keyed.join(seen, ["record_type", "bucket", "digest"], "left_anti").drop("bucket")
+        seen = _record_headers(spark, gen, refresh - 1).select("record_type", "digest")
+        records = records.join(seen, ["record_type", "digest"], "left_anti")
     _write_records_and_tasks(spark, gen, refresh, records, buckets)
     _write_dual_mode(spark, gen, refresh)
     _commit(spark, silver_dir, generation, refresh, consumed, buckets)
@@ -179,13 +186,13 @@ def _write_subjects(subjects: DataFrame, gen: str, refresh: int) -> None:
 
 
 def _write_records_and_tasks(spark: SparkSession, gen: str, refresh: int, records: DataFrame, buckets: int) -> None:
-    """Write records as refresh ``refresh``, then their tasks from the
-    written records (reading them back cuts the lineage)."""
+    """Write records as refresh ``refresh``, then their tasks and headers from
+    the written records (reading them back cuts the lineage)."""
     records = records.withColumn("_refresh", F.lit(refresh).cast("bigint")).withColumn("_tie", F.col("digest"))
     keys = ["subject_id", "record_id"]
     write_by_subject(records, f"{gen}/records", buckets, keys, ["_refresh", "record_type"], tie_break=["_tie"])
 
-    written = _records(spark, gen, refresh).where(F.col("_refresh") == F.lit(refresh))
+    written = _records_of(spark, gen, refresh)
     tasks = written.select(
         "_refresh", "record_type", "subject_id", "record_id", F.col("digest").alias("_tie"),
         F.posexplode("recorded_tasks").alias("task_pos", "task"),
@@ -193,11 +200,18 @@ def _write_records_and_tasks(spark: SparkSession, gen: str, refresh: int, record
     write_by_subject(
         tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"], tie_break=["_tie"]
     )
+    headers = written.select("record_type", *SCALAR_FIELDS, "digest", "_refresh")
+    _write(headers, f"{gen}/record_headers", ["_refresh"], ["record_type", *keys, "digest"])
 
 
 def _write_dual_mode(spark: SparkSession, gen: str, refresh: int) -> None:
-    all_records = _records(spark, gen, refresh)
-    dual = rec.dual_mode_records(rec.record_headers(all_records), all_records.select("record_type", "subject_id"))
+    """Write the dual-mode headers that refresh ``refresh`` adds: those of its own
+    records, and the earlier ones of subjects that had one record type before."""
+    headers = _record_headers(spark, gen, refresh)
+    dual = rec.dual_mode_records(headers.drop("digest"), headers)
+    if refresh > 0:
+        before = rec.types_per_subject(_record_headers(spark, gen, refresh - 1)).withColumnRenamed("subject_id", "known")
+        dual = dual.join(before, (F.col("subject_id") == F.col("known")) & (F.col("_refresh") < F.lit(refresh)), "left_anti")
     _write(dual.withColumn("_refresh", F.lit(refresh).cast("bigint")), f"{gen}/dual_mode_records", ["_refresh"], ["subject_id", "record_id"])
 
 
@@ -229,21 +243,41 @@ def rebuild_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir
     return table_counts(spark, silver_dir)
 
 
-def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def refresh_silver(
+    spark: SparkSession, bronze: dict[str, DataFrame], silver_dir: str, buckets: int = DEFAULT_BUCKETS, count: bool = True
+) -> DataFrame | None:
     """Bring silver up to date with the bronze loads added since the last
     committed refresh; the first refresh is a rebuild, and only then does
-    ``buckets`` matter: later ones keep the number stored with the tables."""
+    ``buckets`` matter: later ones keep the number stored with the tables.
+
+    Returns the row count of each table.  Counting lists the folders of all
+    refreshes, which ``count=False`` saves where more refreshes follow."""
     state = current_state(spark, silver_dir)
     if state is None:
         return rebuild_silver(spark, bronze, silver_dir, buckets)
+    if state.get("layout") != LAYOUT:
+        compact_silver(spark, silver_dir, state["buckets"])
+        state = current_state(spark, silver_dir)
     _apply(spark, bronze, silver_dir, state["generation"], state["refresh"] + 1, state["consumed"], state["buckets"])
-    return table_counts(spark, silver_dir)
+    return table_counts(spark, silver_dir) if count else None
 
 
 def _records(spark: SparkSession, gen: str, upto: int) -> DataFrame:
     return spark.read.schema(RECORDS_SCHEMA).parquet(f"{gen}/records").where(F.col("_refresh") <= F.lit(upto))
 
 
+def _records_of(spark: SparkSession, gen: str, refresh: int) -> DataFrame:
+    """The records of one refresh; the folders of others are not even listed."""
+    path = f"{gen}/records/_refresh={refresh}"
+    if not fs.exists(spark, path):  # it brought no new record
+        return spark.createDataFrame([], RECORDS_SCHEMA)
+    return spark.read.schema(RECORDS_SCHEMA).option("basePath", f"{gen}/records").parquet(path)
+
+
+def _record_headers(spark: SparkSession, gen: str, upto: int) -> DataFrame:
+    return spark.read.schema(RECORD_HEADERS_SCHEMA).parquet(f"{gen}/record_headers").where(F.col("_refresh") <= F.lit(upto))
+
+
 def _committed(spark: SparkSession, silver_dir: str) -> tuple[str, int]:
     state = current_state(spark, silver_dir)
     if state is None:
@@ -272,7 +306,8 @@ def read_tasks(spark: SparkSession, silver_dir: str) -> DataFrame:
 def read_dual_mode(spark: SparkSession, silver_dir: str) -> DataFrame:
     gen, k = _committed(spark, silver_dir)
     schema = HEADERS_SCHEMA + ", _refresh bigint"
-    return spark.read.schema(schema).parquet(f"{gen}/dual_mode_records").where(F.col("_refresh") == F.lit(k)).drop("_refresh")
+    first = 0 if current_state(spark, silver_dir).get("layout") == LAYOUT else k
+    return spark.read.schema(schema).parquet(f"{gen}/dual_mode_records").where(F.col("_refresh").between(first, k)).drop("_refresh")
 
 
 def subject_records(spark: SparkSession, silver_dir: str, subject_id: str) -> DataFrame:

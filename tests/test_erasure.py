@@ -36,6 +36,8 @@ def test_partitions_that_held_only_the_subject_are_emptied(spark, data_root):
     alone = records.groupBy("record_type", "bucket").agg(F.count_distinct("subject_id").alias("n"), F.min("subject_id").alias("s")).where("n = 1").first()
     erasure.erase_from(spark, lake, alone.s)
     assert refine.read_records(spark, f"{lake}/silver").where(F.col("subject_id") == alone.s).count() == 0
+    headers = spark.read.parquet(erasure.record_headers(spark, lake).path)
+    assert headers.count() > 0 and headers.where(F.col("subject_id") == alone.s).count() == 0
 
 
 def test_lakes_of_others_are_refused(spark):

@@ -1,10 +1,13 @@
 """Silver rebuild and incremental refresh on made-up bronze loads."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from motionlake.operators import records as rec
 from motionlake.plans import refine
 from motionlake.schemas import AMBULATORY, CONTINUOUS
+from motionlake.sources import fs
 from motionlake.streaming.bronze import read_bronze, write_load
 from tests.builders import feed, record, task
 
@@ -108,3 +111,47 @@ def test_a_commit_under_way_is_not_seen(spark, tmp_path):
         refine._commit(spark, silver, f"g{n}", n, {}, 4)
     (tmp_path / "silver" / "_commits" / "12.made-up.draft").write_text('{"gener')
     assert refine.current_state(spark, silver)["generation"] == "g10"
+
+
+def _rows(df):
+    return sorted(map(repr, df.select(sorted(df.columns)).collect()))
+
+
+def test_a_refresh_opens_no_stored_record_or_task(spark, tmp_path):
+    base = str(tmp_path)
+    refine.rebuild_silver(spark, _write_loads(spark, base, 0), f"{base}/inc")
+    stored = [p for table in ("records", "tasks") for p in tmp_path.glob(f"inc/gen=*/{table}/_refresh=0/**/*.parquet")]
+    kept = {p: p.read_bytes() for p in stored}
+    assert kept
+    for p in stored:
+        p.write_bytes(b"made up for this test: not a Parquet file")
+    bronze = _write_loads(spark, base, 2)
+    refine.refresh_silver(spark, bronze, f"{base}/inc")
+    for p, data in kept.items():
+        p.write_bytes(data)
+    refine.rebuild_silver(spark, bronze, f"{base}/full")
+    for read in (refine.read_subjects, refine.read_tasks, refine.read_dual_mode):
+        assert _rows(read(spark, f"{base}/inc")) == _rows(read(spark, f"{base}/full"))
+
+
+def test_each_dual_mode_header_is_stored_by_one_refresh(spark, tmp_path):
+    base = str(tmp_path)
+    for upto in (0, 1, 2, 2):  # the last one brings nothing new
+        refine.refresh_silver(spark, _write_loads(spark, base, upto), f"{base}/inc", count=False)
+    generation = refine.current_state(spark, f"{base}/inc")["generation"]
+    stored = spark.read.parquet(f"{base}/inc/gen={generation}/dual_mode_records")
+    assert {r["_refresh"]: r["count"] for r in stored.groupBy("_refresh").count().collect()} == {0: 2, 2: 3}
+    refine.rebuild_silver(spark, _write_loads(spark, base, 2), f"{base}/full")
+    assert _rows(refine.read_dual_mode(spark, f"{base}/inc")) == _rows(refine.read_dual_mode(spark, f"{base}/full"))
+
+
+def test_tables_without_record_headers_are_folded_before_a_refresh(spark, tmp_path):
+    base = str(tmp_path)
+    refine.rebuild_silver(spark, _write_loads(spark, base, 0), f"{base}/inc")
+    state = refine.current_state(spark, f"{base}/inc")
+    fs.write_text(spark, f"{base}/inc/_commits/2", json.dumps({k: v for k, v in state.items() if k != "layout"}))
+    assert refine.read_dual_mode(spark, f"{base}/inc").count() == 2
+    bronze = _write_loads(spark, base, 2)
+    incremental = _counts(refine.refresh_silver(spark, bronze, f"{base}/inc"))
+    assert refine.current_state(spark, f"{base}/inc")["generation"] != state["generation"]
+    assert incremental == _counts(refine.rebuild_silver(spark, bronze, f"{base}/full"))
