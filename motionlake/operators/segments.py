movement_segments: steps are measured in time slices, and a recording is sorted once

Symptom: The job spills to disk, because tasks hold all samples of a recording in several hash tables, sorts and window buffers.
Evidence: On ten times the sf0.1 feeds with a 2 GB heap for 8 local cores, 319 MB spilled: 215 MB while samples were deduplicated before the shuffle, 104 MB in the sorts around the join of each recording's totals.
Fix: Samples are dealt by recording and minute, and repeated ones are dropped as they meet their equals in the window. Only the short steps go to one task for each recording, with its totals as a row ahead of them instead of a join. Repeated samples are no longer dropped before the shuffle.
Effect: at 1 GB of input CPU 2331 -> 1334 s, shuffle 4.12 -> 2.01 GB, spill 1.32 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 78 -> 49 s, peak JVM execution memory of a task 1511 -> 705 MB; at 6 GB of input CPU 11972 -> 6740 s, shuffle 32.40 -> 12.38 GB, spill 15.22 -> 0.59 GB, read 3.30 -> 3.30 GB, longest task 438 -> 205 s, peak JVM execution memory of a task 3054 -> 1040 MB; with hot keys, at 1 GB of input CPU 1889 -> 1292 s, shuffle 4.11 -> 2.01 GB, spill 1.39 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 1511 -> 705 MB.

@@ -4,25 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.functions.text import floor_div
 
-def movement_steps(samples: DataFrame, keys: list[str], longest_gap_ms: int = 300) -> DataFrame:
+
+def movement_steps(samples: DataFrame, keys: list[str], longest_gap_ms: int = 300, slice_ms: int = 60_000) -> DataFrame:
     """Keys, timestamp and ``step``, the distance of each sample from the one before, if at
     most ``longest_gap_ms`` lie between them.
 
     Samples with a null are left out and repeated ones count once.  ``place`` orders the
-    steps of one timestamp."""
+    steps of one timestamp.
+
+    Windows hold one time slice of a series.  A sample late in a slice also opens the next
+    one, so no step between neighbours is lost, and the slice length doesn't matter."""
     point = ["timestamp", "x", "y", "z"]
-    distinct = samples.select(*keys, *point).dropna(subset=point).dropDuplicates()
-    order = Window.partitionBy(*keys).orderBy(*point)
+    own = floor_div(F.col("timestamp"), slice_ms)
+    opens = F.pmod("timestamp", F.lit(slice_ms)) >= slice_ms - longest_gap_ms
+    place = lambda number, opening: F.struct(number.alias("slice"), F.lit(opening).alias("opening"))
+    places = F.when(opens, F.array(place(own, False), place(own + 1, True))).otherwise(F.array(place(own, False)))
+    dealt = samples.dropna(subset=point).select(*keys, *point, F.inline(places))
+    order = Window.partitionBy(*keys, "slice").orderBy(*point)
     before = {f"_{c}": F.lag(c).over(order) for c in point}
-    placed = distinct.withColumns(before | {"place": F.row_number().over(order)})
-    near = placed.where(F.try_subtract("timestamp", "_timestamp") <= longest_gap_ms)
+    placed = dealt.withColumns(before | {"place": F.row_number().over(order)}).where("NOT opening")
+    repeated = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_{c}") for c in point])
+    near = placed.where((F.try_subtract("timestamp", "_timestamp") <= longest_gap_ms) & ~repeated)
     distance = F.hypot(F.hypot(F.col("x") - F.col("_x"), F.col("y") - F.col("_y")), F.col("z") - F.col("_z"))
     return near.select(*keys, "timestamp", "place", distance.alias("step"))
 
@@ -141,8 +152,12 @@ def steady_segments(steps: DataFrame, keys: list[str]) -> DataFrame:
     kept are only the places at which the best cut may still continue, which stay few however
     long the recording and its segments are, and slices change nothing."""
     spread = F.var_pop("step") * F.count("step")
+    steps = steps.dropna(subset=keys)
     whole = steps.groupBy(*keys).agg(F.count("step").alias("_n"), F.avg("step").alias("_mean"), spread.alias("_spread"))
-    backwards = steps.join(whole, keys).repartition(*keys).sortWithinPartitions(*keys, F.desc("timestamp"), F.desc("place"))
+    # What holds for a whole series is a row ahead of its steps, so they are sorted once and not joined.
+    ahead = whole.withColumns({f.name: F.lit(0).cast(f.dataType) for f in steps.schema if f.name not in keys})
+    series = steps.unionByName(ahead, allowMissingColumns=True).repartition(*keys)
+    backwards = series.sortWithinPartitions(*keys, F.desc("_n"), F.desc("timestamp"), F.desc("place"))
     names = [*keys, "segment", "from_ms", "to_ms", "n_steps", "mean_step"]
 
     Cut = _series_cut()
@@ -156,6 +171,7 @@ def steady_segments(steps: DataFrame, keys: list[str]) -> DataFrame:
                 if series is None:
                     first = batch.iloc[start]
                     key, series = [first[k] for k in keys], Cut(int(first["_n"]), first["_mean"], first["_spread"])
+                    start += 1
                 end = min(start + series.left, len(batch))
                 series.add(ms[start:end], steps[start:end])
                 start = end

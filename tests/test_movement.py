@@ -184,6 +184,37 @@ def test_steps_between_near_samples(spark):
     assert sorted((r.timestamp, r.step) for r in out.collect()) == [(300, 5.0), (601, 1.0)]
 
 
+def test_steps_do_not_depend_on_slices(spark):
+    rng, point = random.Random(6), "k string, timestamp long, x double, y double, z double"
+    rows = [("edge", t, 1.0, 1.0, v) for t in (-(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1) for v in (0.0, -0.0, 2.0)]
+    for k in ("a", "b", None):
+        t = -5000
+        for _ in range(400):
+            t += rng.choice([0, 7, 30, 299, 300, 301, 900])
+            rows += [(k, t, *[float(rng.randrange(3)) for _ in "xyz"])] * rng.choice([1, 1, 2])
+    expected = []
+    for k in {r[0] for r in rows}:
+        own = sorted({r[1:] for r in rows if r[0] == k})
+        expected += [(str(k), b[0], pytest.approx(np.linalg.norm(np.subtract(b[1:], a[1:])))) for a, b in zip(own, own[1:]) if b[0] - a[0] <= 300]
+    for ms in (300, 1000, 60_000, 10**9):
+        steps = movement_steps(spark.createDataFrame(rows, point), ["k"], slice_ms=ms).orderBy("k", "timestamp", "place").collect()
+        assert [(str(r.k), r.timestamp, r.step) for r in steps] == sorted(expected, key=lambda e: (e[0] != "None", *e[:2])), ms
+
+
+def test_no_window_or_join_holds_a_whole_recording(spark, data_root):
+    plan = movement.movement_segments(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "- Window " in line]
+    assert windows and all("slice#" in line.split("windowspecdefinition(")[1].split(" ASC")[0] for line in windows)
+    assert "Join" not in plan
+
+
+def test_series_without_a_key_are_not_cut(spark):
+    rows = [(k, t, t, float(t % 5)) for k in ("a", None) for t in range(9)]
+    steps = spark.createDataFrame(rows, "k string, timestamp long, place int, step double")
+    assert {r.k for r in steady_segments(steps, ["k"]).collect()} == {"a"}
+    assert steady_segments(steps.where("k IS NULL"), ["k"]).count() == 0
+
+
 @pytest.mark.parametrize("held", [50, 1 << 20])
 def test_median_of_all_slopes(spark, held):
     rng = random.Random(2)
