@@ -49,10 +49,12 @@ def research_release(spark: SparkSession, tables_dir: str, folder: str | None =
         records = records.withColumn("_record", F.hex(rec.record_digest(records)))
         frames.append(rec.explode_tasks(records, RECORD_TYPE_OF_FEED[feed], carry=("_record",)))
     recording = pseudonym(secret, F.lit("recording"), F.col("record_type"), F.col("_record"), F.col("task_pos"))
-    tasks = rec.union_records(*frames).withColumns({"recording": recording, "_first": _first_moment()})
-    samples = inline_samples(tasks, ["subject_id", "recording", "task_id", "_first"]).where("timestamp IS NOT NULL")
+    # People are joined to whole tasks, whose sensor strings are far smaller than their samples as rows.  They are
+    # the side that is held: one short row each, while the tasks only pass by.
+    tasks = rec.union_records(*frames).join(people.hint("shuffle_hash"), "subject_id").withColumns({"recording": recording, "_first": _first_moment()})
+    samples = inline_samples(tasks, ["participant", *TRAITS, "recording", "task_id", "_first"]).where("timestamp IS NOT NULL")
     elapsed = F.try_subtract("timestamp", "_first").alias("elapsed_ms")
-    shared = samples.join(people, "subject_id").select("participant", *TRAITS, "recording", "task_id", "sensor", elapsed, "x", "y", "z")
+    shared = samples.select("participant", *TRAITS, "recording", "task_id", "sensor", elapsed, "x", "y", "z")
     path = folder or new_work_dir(spark, "release")
     shared.write.parquet(path)
     return spark.read.schema(shared.schema).parquet(path)

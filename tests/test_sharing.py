@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motionlake.operators import history
 from motionlake.operators.release import blend_in, pseudonym
+from motionlake.operators.samples import inline_samples
 from motionlake.plans import followup, release
 from tests.compare import duckdb_rows, normalized, spark_rows
 
@@ -75,3 +76,12 @@ def test_release_holds_the_right_samples(spark, data_root, table_set, tmp_path):
         assert sorted(Counter(r[name] for r in own).values()) == sorted(Counter(r[name] for r in rows).values())
     people = {r[names[0]] for r in rows}
     assert not people & {v for r in own for v in r if isinstance(v, str)}
+
+
+def test_people_are_joined_to_tasks_before_samples_become_rows(spark, data_root, tmp_path, monkeypatch):
+    taken = []
+    monkeypatch.setattr(release, "inline_samples", lambda tasks, keys: taken.append(tasks) or inline_samples(tasks, keys))
+    release.research_release(spark, f"{data_root}/odd", str(tmp_path / "release"), SECRET)
+    assert "participant" in taken[0].columns
+    # Only the people are held in memory, not the tasks with their sensor strings.
+    assert "ShuffledHashJoin" in taken[0]._jdf.queryExecution().executedPlan().toString()
