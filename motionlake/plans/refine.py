@@ -103,10 +103,13 @@ def distinct_records(bronze: DataFrame, record_type: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partitions: list[str], order: list[str]) -> None:
-    """Write rows of one refresh; only that refresh's partitions are replaced,
-    which matters only when an interrupted refresh is redone."""
+    """Write headers of one refresh in few files; only that refresh's partitions are
+    replaced, which matters only when an interrupted refresh is redone.
+
+    Headers are dealt by hash: dealing by range would work out all rows once more
+    to find the ranges, and headers are always read whole."""
     (
-        df.repartitionByRange(*partitions, *order)
+        df.repartition(*partitions, *order)
         .sortWithinPartitions(*partitions, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -154,20 +157,15 @@ def _apply(
         *[loads.agg(F.max("_version").alias("top")).select(F.lit(rt).alias("rt"), "top") for rt, loads in new_loads.items()]
     ).collect()
     consumed = {r.rt: (since.get(r.rt, -1) if r.top is None else int(r.top)) for r in tops}
-    new_subjects, new_records = [], []
-    for record_type, loads in new_loads.items():
-        valid = rec.valid_records(loads.select(*RECORD_FIELDS), record_type)
-        new_subjects.append(valid.select("subject_id", "name", "diagnosis", "birth_year"))
-        new_records.append(distinct_records(loads, record_type))
-
-    _write_subjects(rec.subjects_table(rec.union_records(*new_subjects)), gen, refresh)
-
-    records = rec.union_records(*new_records)
+    records = rec.union_records(*[distinct_records(loads, record_type) for record_type, loads in new_loads.items()])
     if refresh > 0:
         # Only the digests of the stored records are read.
         seen = _record_headers(spark, gen, refresh - 1).select("record_type", "digest")
         records = records.join(seen, ["record_type", "digest"], "left_anti")
     _write_records_and_tasks(spark, gen, refresh, records, buckets)
+    # The subjects of records stored earlier are stored as well, so new headers hold all that is new about subjects.
+    new_headers = _record_headers(spark, gen, refresh).where(F.col("_refresh") == F.lit(refresh))
+    _write_subjects(rec.subjects_table(new_headers), gen, refresh)
     _write_dual_mode(spark, gen, refresh)
     _commit(spark, silver_dir, generation, refresh, consumed, buckets)
 
@@ -197,8 +195,9 @@ def _write_records_and_tasks(spark: SparkSession, gen: str, refresh: int, record
         "_refresh", "record_type", "subject_id", "record_id", F.col("digest").alias("_tie"),
         F.posexplode("recorded_tasks").alias("task_pos", "task"),
     ).select("_refresh", "record_type", "subject_id", "record_id", "_tie", "task_pos", "task.*")
+    # The files of the records are dealt by subject already, and tasks stay with their records.
     write_by_subject(
-        tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"], tie_break=["_tie"]
+        tasks, f"{gen}/tasks", buckets, keys + ["task_pos"], ["_refresh", "record_type"], tie_break=["_tie"], dealt=True
     )
     headers = written.select("record_type", *SCALAR_FIELDS, "digest", "_refresh")
     _write(headers, f"{gen}/record_headers", ["_refresh"], ["record_type", *keys, "digest"])
@@ -208,9 +207,11 @@ def _write_dual_mode(spark: SparkSession, gen: str, refresh: int) -> None:
     """Write the dual-mode headers that refresh ``refresh`` adds: those of its own
     records, and the earlier ones of subjects that had one record type before."""
     headers = _record_headers(spark, gen, refresh)
-    dual = rec.dual_mode_records(headers.drop("digest"), headers)
+    # Since when a subject has records of a type: read once for the subjects of now and of before.
+    types = headers.groupBy("subject_id", "record_type").agg(F.min("_refresh").alias("since"))
+    dual = rec.dual_mode_records(headers.drop("digest"), types.where(F.col("since") <= F.lit(refresh)))
     if refresh > 0:
-        before = rec.types_per_subject(_record_headers(spark, gen, refresh - 1)).withColumnRenamed("subject_id", "known")
+        before = rec.types_per_subject(types.where(F.col("since") < F.lit(refresh))).withColumnRenamed("subject_id", "known")
         dual = dual.join(before, (F.col("subject_id") == F.col("known")) & (F.col("_refresh") < F.lit(refresh)), "left_anti")
     _write(dual.withColumn("_refresh", F.lit(refresh).cast("bigint")), f"{gen}/dual_mode_records", ["_refresh"], ["subject_id", "record_id"])
 

@@ -56,6 +56,7 @@ def write_by_subject(
     partitions: list[str] | None = None,
     mode: str = "overwrite",
     tie_break: list[str] | None = None,
+    dealt: bool = False,
 ) -> None:
     """Store rows so that one subject (or one record) can be read alone.
 
@@ -65,12 +66,15 @@ def write_by_subject(
     holding a large share of the rows over several writers; ``tie_break``
     columns (used for the split and the sort, not stored) keep even one
     heavily repeated key splittable.  Only the partitions present in ``df``
-    are replaced."""
+    are replaced.
+
+    ``dealt`` rows were read from files written like this, so each task already
+    holds few folders: they are written where they are, without a shuffle."""
     parts = list(partitions or ["record_type"]) + ["bucket"]
     ties = list(tie_break or [])
     out = df.withColumn("bucket", subject_bucket(F.col("subject_id"), buckets))
     (
-        out.repartitionByRange(*parts, *order, *ties)
+        (out if dealt else out.repartitionByRange(*parts, *order, *ties))
         .sortWithinPartitions(*parts, *order, *ties)
         .drop(*ties)
         .write.mode(mode)

@@ -134,6 +134,41 @@ def test_a_refresh_opens_no_stored_record_or_task(spark, tmp_path):
         assert _rows(read(spark, f"{base}/inc")) == _rows(read(spark, f"{base}/full"))
 
 
+def test_new_loads_and_records_are_not_read_again_for_smaller_tables(spark, tmp_path, monkeypatch):
+    read, own = {}, {name: getattr(refine, name) for name in ("_write_subjects", "_write", "write_by_subject")}
+
+    def watched(name):
+        def write(df, path, *args, **kwargs):
+            plan = df._jdf.queryExecution().optimizedPlan().toString()
+            read.setdefault(path.rpartition("/")[2] if name != "_write_subjects" else "subjects", []).append((df.inputFiles(), plan, kwargs))
+            return own[name](df, path, *args, **kwargs)
+
+        return write
+
+    for name in own:
+        monkeypatch.setattr(refine, name, watched(name))
+    bronze = _write_loads(spark, str(tmp_path), 2)
+    refine.refresh_silver(spark, {rt: df.where("_version = 0") for rt, df in bronze.items()}, f"{tmp_path}/inc")
+    refine.refresh_silver(spark, bronze, f"{tmp_path}/inc")
+    assert len(read["subjects"]) == len(read["tasks"]) == 2
+    assert all("/record_headers/" in file for files, *_ in read["subjects"] for file in files)
+    # Tasks are written where their records are read: nothing is dealt out by range first.
+    assert all(kwargs["dealt"] for *_, kwargs in read["tasks"])
+
+
+def test_a_repeated_record_alone_changes_no_table(spark, tmp_path):
+    first = record("s1", "r1", birth_year=None, diagnosis=None)
+    for version, values in enumerate(([first, record("s1", "r2")], [first, first, "not json", None])):
+        _bronze(spark, f"{tmp_path}/bronze", values, CONTINUOUS, version)
+    bronze = {CONTINUOUS: read_bronze(spark, f"{tmp_path}/bronze", CONTINUOUS)}
+    tables = (refine.read_subjects, refine.read_records, refine.read_tasks, refine.read_dual_mode)
+    refine.refresh_silver(spark, {CONTINUOUS: bronze[CONTINUOUS].where("_version = 0")}, f"{tmp_path}/silver")
+    before = [_rows(read(spark, f"{tmp_path}/silver")) for read in tables]
+    refine.refresh_silver(spark, bronze, f"{tmp_path}/silver")
+    assert [_rows(read(spark, f"{tmp_path}/silver")) for read in tables] == before and before[0]
+    assert refine.current_state(spark, f"{tmp_path}/silver")["consumed"] == {CONTINUOUS: 1}
+
+
 def test_each_dual_mode_header_is_stored_by_one_refresh(spark, tmp_path):
     base = str(tmp_path)
     for upto in (0, 1, 2, 2):  # the last one brings nothing new
